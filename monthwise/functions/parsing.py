@@ -53,7 +53,7 @@ def parse_decimal(c) -> Column:
 
 def clean_measure(c) -> Column:
     """A numeric measure with NaN read as missing."""
-    v = _col(c).cast("double")
+    v = _col(c).try_cast("double")
     return F.nanvl(v, F.lit(None).cast("double"))
 
 
@@ -69,9 +69,10 @@ def normalise_flag(c, default: str = "NA") -> Column:
 
 def seeded_flag(key, seed: int = 42) -> Column:
     """A reproducible fair 'Y'/'N' draw from the seed and the key text alone,
-    independent of partitioning and of the other keys."""
-    h = F.xxhash64(F.lit(int(seed)), _col(key))
-    return F.when(F.pmod(h, F.lit(2)) == 0, F.lit("Y")).otherwise(F.lit("N"))
+    independent of partitioning and of the other keys: 'Y' when the MD5 of
+    '<seed>:<key>' ends in an even hex digit."""
+    digest = F.md5(F.concat(F.lit(f"{int(seed)}:"), _col(key)))
+    return F.when(F.substring(digest, 32, 1).isin(*"02468ace"), F.lit("Y")).otherwise(F.lit("N"))
 
 
 def split_key_spec(c) -> Column:

@@ -216,7 +216,7 @@ FROM panel p JOIN k USING (key)
 
 # Split sizes, Naive values, window means and predictions, written as plain
 # joins of each target month against the panel rows a model may see.
-SIMPLE_BACKTEST_CTE = PREPARED_PANEL_CTE + """
+SIMPLE_BACKTEST_BODY = """
 , origins AS (
   SELECT * FROM (VALUES ('validation', DATE '2024-06-01', 3), ('testing', DATE '2024-09-01', 3),
                         ('forecasting', DATE '2024-12-01', 3)) t(period, origin, steps)
@@ -329,6 +329,8 @@ SIMPLE_BACKTEST_CTE = PREPARED_PANEL_CTE + """
 )
 """
 
+SIMPLE_BACKTEST_CTE = PREPARED_PANEL_CTE + SIMPLE_BACKTEST_BODY
+
 NAIVE_FORECAST_SQL = PREPARED_PANEL_CTE + """
 , last AS (SELECT key, arg_max(y, date) AS naive FROM panel WHERE date <= DATE '2024-12-01' GROUP BY key)
 SELECT key, CAST(DATE '2024-12-01' + to_months(CAST(h AS INTEGER)) AS DATE) AS date, CAST(h AS INTEGER) AS h,
