@@ -63,6 +63,8 @@ def series_state(panel: DataFrame, value: str = "y", scope: list[str] | None = N
         F.count_if(d <= fc).alias("n_hist"),
         F.map_from_entries(F.collect_list(F.struct(d, y))).alias("series"),
     ]
+    if "candidates" in panel.columns:
+        aggs.append(F.first("candidates").alias("candidates"))
     for period, oc in PERIODS:
         o = F.col(oc)
         back = month_index(o) - month_index(d)
@@ -103,10 +105,12 @@ def simple_predictions(state: DataFrame, scope: list[str] | None = None,
         for p, oc in PERIODS
     ])
     fallback = F.col("fallback") if honour_fallback else F.lit(False)
-    o = state.select(*scope, "key", fallback.alias("fallback"), F.explode(per_origin).alias("o"))
+    o = state.select(*scope, "key", fallback.alias("fallback"), F.explode(per_origin).alias("o"),
+                     *(["candidates"] if "candidates" in state.columns else []))
     o = o.where(F.col("o.period").isin(*periods))
     o = o.where(~F.col("fallback") | (F.col("o.period") == "forecasting"))
-    steps = o.select(*scope, "key", "fallback", "o",
+    extra = ["candidates"] if "candidates" in state.columns else []
+    steps = o.select(*scope, "key", "fallback", "o", *extra,
                      F.explode(F.sequence(F.lit(1), F.col("o.steps"))).alias("h"))
     h = F.col("h")
     naive = F.col("o.naive")
@@ -119,11 +123,18 @@ def simple_predictions(state: DataFrame, scope: list[str] | None = None,
                                formulas[m].cast("double").alias("pred"))
                       for i, m in enumerate(models)])
     rows = steps.select(
-        *scope, "key", "fallback", F.col("o.period").alias("period"), F.col("o.origin").alias("origin"), "h",
+        *scope, "key", "fallback", *extra, F.col("o.period").alias("period"), F.col("o.origin").alias("origin"), "h",
         F.add_months(F.col("o.origin"), h).alias("date"), F.explode(cands).alias("c"),
     )
     rows = rows.where(~F.col("fallback") | (F.col("c.model") == "Naive"))
-    return rows.select(*scope, "key", F.col("c.model").alias("model"), F.col("c.priority").alias("priority"),
+    priority = F.col("c.priority")
+    if "candidates" in state.columns:
+        # routed run: keep the key's candidates (and the fallback's Naive),
+        # with the priority its rule gives them
+        routed = F.try_element_at(F.map_from_entries(F.col("candidates")), F.col("c.model"))
+        rows = rows.withColumn("_prio", routed).where(F.col("_prio").isNotNull() | F.col("fallback"))
+        priority = F.coalesce(F.col("_prio"), F.col("c.priority"))
+    return rows.select(*scope, "key", F.col("c.model").alias("model"), priority.cast("int").alias("priority"),
                        "period", "origin", "h", "date", F.col("c.pred").alias("pred"))
 
 
@@ -180,14 +191,16 @@ def model_errors(preds: DataFrame, state: DataFrame, scope: list[str] | None = N
 def champions(errors: DataFrame, scope: list[str] | None = None, fallback_model: str = "Naive") -> DataFrame:
     """Per key, the model with the smallest total error (rounded to 6
     decimals; ties to the lower priority), raw and bias-adjusted, with their
-    bias factors. Only models with complete predictions and a finite error
-    compete; a key with none falls back to ``fallback_model``."""
+    bias factors. Models with complete predictions win over incomplete
+    ones; a key without any scored model gets ``fallback_model``."""
     scope = list(scope or [])
-    ok = errors.where(F.col("complete") & F.col("total_error_raw").isNotNull()
-                      & F.col("total_error_adj").isNotNull())
+    ok = errors.where(F.col("total_error_raw").isNotNull() & F.col("total_error_adj").isNotNull())
 
     def pick(err: Column) -> Column:
-        return F.min_by(F.struct("model", "bias_factor"), F.struct(F.round(err, 6), F.col("priority")))
+        # complete candidates first; a model that left months unpredicted
+        # can only win when no candidate is complete
+        return F.min_by(F.struct("model", "bias_factor"),
+                        F.struct(~F.col("complete"), F.round(err, 6), F.col("priority")))
 
     c = ok.groupBy(*scope, "key").agg(
         pick(F.col("total_error_raw")).alias("_raw"), pick(F.col("total_error_adj")).alias("_adj"))

@@ -28,12 +28,15 @@ def output_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint when a shared checkpoint folder is configured.
+    """Materialise an expensive intermediate (e.g. grouped-fit output) once.
 
-    Without one, the plan is returned unchanged (Spark recomputes lost
-    partitions from the source); never a node-local checkpoint.
+    With a shared checkpoint folder configured this is a reliable
+    checkpoint, which also survives the loss of the executors that computed
+    it; without one the DataFrame is persisted to memory and disk and lost
+    blocks are recomputed from lineage. Never a node-local checkpoint.
     """
     spark = df.sparkSession
     if checkpoint_dir(spark):
         return df.checkpoint(eager=True)
-    return df
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
