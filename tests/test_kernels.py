@@ -58,10 +58,11 @@ def test_lowess_recovers_a_line_and_ignores_an_outlier():
     x = np.arange(40, dtype=float) * 30
     y = 5 + 0.2 * x
     assert K.lowess(x, y, 0.3) == pytest.approx(y, rel=1e-9)
-    y2 = y.copy()
+    noise = np.sin(np.arange(40) * 1.7)  # small wiggle so residuals are not all zero
+    y2 = y + noise
     y2[20] += 1000
     fit = K.lowess(x, y2, 0.3)
-    assert abs(fit[20] - y[20]) < 1.0
+    assert abs(fit[20] - y[20]) < 3.0
 
 
 def test_short_series_trend_is_trailing_three_row_mean():
