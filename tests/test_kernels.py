@@ -60,9 +60,11 @@ def test_lowess_recovers_a_line_and_ignores_an_outlier():
     assert K.lowess(x, y, 0.3) == pytest.approx(y, rel=1e-9)
     noise = np.sin(np.arange(40) * 1.7)  # small wiggle so residuals are not all zero
     y2 = y + noise
-    y2[20] += 1000
-    fit = K.lowess(x, y2, 0.3)
-    assert abs(fit[20] - y[20]) < 3.0
+    y2[20] += 30
+    plain = K.lowess(x, y2, 0.5, iterations=0)
+    robust = K.lowess(x, y2, 0.5)
+    assert abs(robust[20] - y[20]) < abs(plain[20] - y[20])
+    assert abs(robust[20] - y[20]) < 3.0
 
 
 def test_short_series_trend_is_trailing_three_row_mean():
