@@ -1,0 +1,258 @@
+"""Per-series decomposition kernels: robust STL, the recency-weighted
+seasonal index, LOWESS-plus-season extrapolation and an additive
+changepoint model. Written from the published methods (Cleveland et al.
+1990; Taylor and Letham 2018); each call sees one series only.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+from monthwise.operators import kernels as K
+
+
+# ------------------------------------------------------------------------ STL
+
+def _loess_at(x: np.ndarray, y: np.ndarray, w: np.ndarray, x0: float, span: int) -> float:
+    """Locally linear fit at x0 from the ``span`` nearest points with
+    tricube weights times ``w``."""
+    n = len(x)
+    d = np.abs(x - x0)
+    q = min(span, n)
+    h = np.partition(d, q - 1)[q - 1]
+    if span > n:
+        h += (span - n) / 2.0
+    h = max(h, 1e-12)
+    r = d / h
+    tw = np.where(r <= 0.999, np.where(r <= 0.001, 1.0, (1 - r ** 3) ** 3), 0.0) * w
+    s = tw.sum()
+    if s <= 0:
+        return float(np.nan)
+    tw = tw / s
+    xm = (tw * x).sum()
+    c = (tw * (x - xm) ** 2).sum()
+    if h > 0 and math.sqrt(c) > 0.001 * (x.max() - x.min() if n > 1 else 1.0):
+        b = (tw * (x - xm) * y).sum() / c
+        return float((tw * y).sum() + b * (x0 - xm))
+    return float((tw * y).sum())
+
+
+def _loess(y: np.ndarray, w: np.ndarray, span: int, at: np.ndarray | None = None) -> np.ndarray:
+    """``_loess_at`` for every evaluation point at once (points x data)."""
+    n = len(y)
+    x = np.arange(n, dtype=float)
+    pts = x if at is None else np.asarray(at, dtype=float)
+    d = np.abs(x[None, :] - pts[:, None])
+    q = min(span, n)
+    h = np.partition(d, q - 1, axis=1)[:, q - 1]
+    if span > n:
+        h = h + (span - n) / 2.0
+    h = np.maximum(h, 1e-12)
+    r = d / h[:, None]
+    tw = np.where(r <= 0.999, np.where(r <= 0.001, 1.0, (1 - r ** 3) ** 3), 0.0) * w[None, :]
+    s = tw.sum(axis=1)
+    ok = s > 0
+    tw = tw / np.where(ok, s, 1.0)[:, None]
+    xm = (tw * x[None, :]).sum(axis=1)
+    c = (tw * (x[None, :] - xm[:, None]) ** 2).sum(axis=1)
+    rng = (x.max() - x.min()) if n > 1 else 1.0
+    lin = np.sqrt(c) > 0.001 * rng
+    b = np.where(lin, (tw * (x[None, :] - xm[:, None]) * y[None, :]).sum(axis=1) / np.where(lin, c, 1.0), 0.0)
+    out = (tw * y[None, :]).sum(axis=1) + b * (pts - xm)
+    return np.where(ok, out, np.interp(pts, x, y) if n else out)
+
+
+def _moving_average(a: np.ndarray, n: int) -> np.ndarray:
+    c = np.cumsum(np.insert(a, 0, 0.0))
+    return (c[n:] - c[:-n]) / n
+
+
+def stl(y: np.ndarray, period: int = 12, seasonal: int = 7, robust: bool = True):
+    """Seasonal-trend decomposition by LOESS. Returns (seasonal, trend,
+    residual). Defaults: seasonal span 7, trend span 23 and low-pass span 13
+    for period 12; 2 inner and 15 outer passes when robust."""
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    if n < 2 * period:
+        raise ValueError("STL needs at least two full periods")
+    trend_span = int(math.ceil(1.5 * period / (1 - 1.5 / seasonal)))
+    trend_span += (trend_span % 2 == 0)
+    low_span = period + (period % 2 == 0)
+    inner, outer = (2, 15) if robust else (5, 0)
+    rw = np.ones(n)
+    trend = np.zeros(n)
+    season = np.zeros(n)
+    for it in range(outer + 1):
+        for _ in range(inner):
+            detr = y - trend
+            cycle = np.zeros(n + 2 * period)
+            for j in range(period):
+                idx = np.arange(j, n, period)
+                sub, sw = detr[idx], rw[idx]
+                at = np.arange(-1, len(idx) + 1, dtype=float)
+                sm = _loess(sub, sw, seasonal, at)
+                cycle[j + period * np.arange(len(idx) + 2)] = sm
+            low = _moving_average(_moving_average(_moving_average(cycle, period), period), 3)
+            low = _loess(low, np.ones(len(low)), low_span)
+            season = cycle[period: period + n] - low
+            trend = _loess(y - season, rw, trend_span)
+        if it == outer:
+            break
+        r = np.abs(y - trend - season)
+        h = 6.0 * np.median(r)
+        if h <= 0:
+            rw = np.ones(n)
+        else:
+            u = r / h
+            rw = np.where(u < 1, (1 - u ** 2) ** 2, 0.0)
+            rw = np.where(u <= 0.001, 1.0, rw)
+    return season, trend, y - trend - season
+
+
+def stl_seasonal_on_months(months: np.ndarray, y: np.ndarray, period: int = 12, robust: bool = True):
+    """STL seasonal component on the dense month grid (gaps carried forward
+    from the previous month), read back at the observed months."""
+    grid, d = K.dense(months, y)
+    d = K._ffill(d)
+    s, _, _ = stl(d, period=period, robust=robust)
+    return s[months - grid[0]]
+
+
+def recency_weighted_index(months: np.ndarray, season: np.ndarray, alpha: float) -> np.ndarray:
+    """12 values: per month of the year, the seasonal component averaged
+    with weights alpha ** (latest year - year); 0 for unseen months."""
+    years = months // 12
+    latest = years.max()
+    out = np.zeros(12)
+    for m in range(12):
+        sel = months % 12 == m
+        if not sel.any():
+            continue
+        w = np.power(alpha, (latest - years[sel]).astype(float))
+        if np.all(w == 0):
+            w = np.ones(sel.sum())
+        out[m] = np.average(season[sel], weights=w)
+    return out
+
+
+def decompose_extend(months: np.ndarray, y: np.ndarray, extend: int = 3, frac: float = 0.3,
+                     period: int = 12, alpha: float = 0.85):
+    """LOWESS trend and floored STL season of one series, continued
+    ``extend`` months: the trend along its last per-day slope, the season
+    from the recency-weighted index. Returns (months, trend, season) over
+    history and future."""
+    x = np.array([K.month_from_number(int(m)).toordinal() for m in months], dtype=float)
+    trend = K.lowess_or_mean(x, y, frac, min_rows=max(5, period))
+    if len(y) >= 2 * period or (months.max() - months.min() + 1) >= 2 * period:
+        try:
+            season = np.clip(stl_seasonal_on_months(months, y, period), 0.0, None)
+        except ValueError:
+            season = np.zeros(len(y))
+    else:
+        season = np.zeros(len(y))
+    index = recency_weighted_index(months, season, alpha)
+    fut = np.arange(months[-1] + 1, months[-1] + extend + 1)
+    fx = np.array([K.month_from_number(int(m)).toordinal() for m in fut], dtype=float)
+    slope = (trend[-1] - trend[-2]) / (x[-1] - x[-2]) if len(x) >= 2 else 0.0
+    return (np.concatenate([months, fut]), np.concatenate([trend, trend[-1] + slope * (fx - x[-1])]),
+            np.concatenate([season, index[fut % 12]]))
+
+
+# ---------------------------------------------------------- changepoint model
+
+def _fourier(days: np.ndarray, period_days: float, order: int) -> np.ndarray:
+    cols = []
+    for i in range(order):
+        a = 2.0 * (i + 1) * np.pi * days / period_days
+        cols += [np.sin(a), np.cos(a)]
+    return np.column_stack(cols) if cols else np.zeros((len(days), 0))
+
+
+class ChangepointModel:
+    """Piecewise-linear trend with changepoints plus Fourier seasonality,
+    MAP-fitted: Laplace prior (scale ``cp_scale``) on rate changes, normal
+    priors on the rest, y scaled by its largest absolute value. The L1 term
+    is handled by iteratively reweighted ridge steps."""
+
+    def __init__(self, cp_scale: float, yearly_order: int = 0, monthly_order: int = 0,
+                 season_scale: float = 10.0, n_changepoints: int = 25, cp_range: float = 0.8):
+        self.cp_scale, self.yearly_order, self.monthly_order = cp_scale, yearly_order, monthly_order
+        self.season_scale, self.n_cp, self.cp_range = season_scale, n_changepoints, cp_range
+
+    def _season(self, days: np.ndarray, months: np.ndarray) -> np.ndarray:
+        parts = []
+        if self.yearly_order:
+            parts.append(_fourier(days, 365.25, self.yearly_order))
+        if self.monthly_order:
+            parts.append(_fourier(months.astype(float), 12.0, self.monthly_order))
+        return np.hstack(parts) if parts else np.zeros((len(days), 0))
+
+    def fit(self, months: np.ndarray, y: np.ndarray):
+        days = np.array([K.month_from_number(int(m)).toordinal() for m in months], dtype=float)
+        self.d0, self.dspan = days[0], max(days[-1] - days[0], 1.0)
+        t = (days - self.d0) / self.dspan
+        self.scale = max(np.abs(y).max(), 1e-12)
+        ys = y / self.scale
+        n = len(y)
+        hist = int(np.floor(n * self.cp_range))
+        n_cp = min(self.n_cp, max(hist - 1, 0))
+        idx = np.linspace(0, hist - 1, n_cp + 1).round().astype(int)[1:] if n_cp > 0 else np.array([], int)
+        self.s = t[idx]
+        A = (t[:, None] >= self.s[None, :]).astype(float)
+        X_tr = np.column_stack([np.ones(n), t, A * (t[:, None] - self.s[None, :])])
+        S = self._season(days, months)
+        X = np.hstack([X_tr, S])
+        p_cp, p_s = len(self.s), S.shape[1]
+        prior = np.concatenate([[1 / 25.0, 1 / 25.0], np.zeros(p_cp), np.full(p_s, 1 / self.season_scale ** 2)])
+        beta = np.zeros(X.shape[1])
+        sigma2 = max(np.var(ys), 1e-4)
+        for _ in range(60):
+            l1 = np.zeros(X.shape[1])
+            l1[2: 2 + p_cp] = 1.0 / (self.cp_scale * (np.abs(beta[2: 2 + p_cp]) + 1e-6))
+            P = np.diag((prior + l1) * sigma2)
+            new = np.linalg.solve(X.T @ X + P + 1e-9 * np.eye(X.shape[1]), X.T @ ys)
+            rss = float(((ys - X @ new) ** 2).sum())
+            sigma2 = max((-n + math.sqrt(n * n + 16.0 * rss)) / 8.0, 1e-8)
+            done = np.max(np.abs(new - beta)) < 1e-7
+            beta = new
+            if done:
+                break
+        self.beta, self.p_cp = beta, p_cp
+        return self
+
+    def components(self, months: np.ndarray):
+        days = np.array([K.month_from_number(int(m)).toordinal() for m in months], dtype=float)
+        t = (days - self.d0) / self.dspan
+        A = (t[:, None] >= self.s[None, :]).astype(float)
+        trend = self.beta[0] + self.beta[1] * t + (A * (t[:, None] - self.s[None, :])) @ self.beta[2: 2 + self.p_cp]
+        S = self._season(days, months)
+        season = S @ self.beta[2 + self.p_cp:] if S.shape[1] else np.zeros(len(months))
+        return trend * self.scale, season * self.scale
+
+
+def changepoint_for_forecast(n: int) -> ChangepointModel:
+    """Settings of the forecasting model: yearly terms and rate-change
+    scale 0.20 with 24+ values; else scale 0.1 and a 12-month season of
+    min(max(1, n // 4), 3) harmonics."""
+    if n >= 24:
+        return ChangepointModel(0.20, yearly_order=10)
+    return ChangepointModel(0.10, monthly_order=min(max(1, n // 4), 3))
+
+
+def changepoint_for_trend(n: int) -> ChangepointModel:
+    """Settings of the trend feature: scale 0.25 with yearly terms at 24+
+    values, else 0.1 with 3 monthly harmonics."""
+    if n >= 24:
+        return ChangepointModel(0.25, yearly_order=10)
+    return ChangepointModel(0.10, monthly_order=3)
+
+
+def changepoint_forecast(months: np.ndarray, y: np.ndarray, targets: np.ndarray):
+    """Changepoint forecast floored at 0 (needs 5 values)."""
+    if len(y) < 5:
+        return None
+    m = changepoint_for_forecast(len(y)).fit(months, y)
+    tr, se = m.components(targets)
+    return np.maximum(tr + se, 0.0)

@@ -1,0 +1,449 @@
+"""Small-sample tree ensembles for per-series direct forecasts.
+
+One model is fitted per series, origin and step on a few dozen rows, so
+the trees are built in NumPy inside a grouped fit. Split search is
+vectorised over rows and features at every node. Methods: random forest
+(Breiman 2001; bootstrap, all features, impurity importance), depth-wise
+gradient boosting with squared loss and L2-regularised leaves (Chen and
+Guestrin 2016; gain importance) and leaf-wise boosting with absolute loss
+and median leaf values (Friedman 2001; Ke et al. 2017; split-count
+importance).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def _best_split(X, g, h, lam, min_leaf, min_hess, score):
+    """Best (feature, threshold, gain) for a node. ``score(G, H)`` is the
+    node quality; gain = score(left) + score(right) - score(parent)."""
+    m, p = X.shape
+    if m < 2 * min_leaf:
+        return None
+    order = np.argsort(X, axis=0, kind="stable")
+    xs = np.take_along_axis(X, order, axis=0)
+    G = np.cumsum(g[order], axis=0)
+    H = np.cumsum(h[order], axis=0)
+    Gt, Ht = G[-1], H[-1]
+    GL, HL = G[:-1], H[:-1]
+    GR, HR = Gt - GL, Ht - HL
+    n_left = np.arange(1, m)[:, None]
+    valid = (xs[1:] > xs[:-1]) & (n_left >= min_leaf) & (m - n_left >= min_leaf) & (HL >= min_hess) & (HR >= min_hess)
+    if not valid.any():
+        return None
+    gain = score(GL, HL, lam) + score(GR, HR, lam) - score(Gt, Ht, lam)
+    gain = np.where(valid, gain, -np.inf)
+    i, f = np.unravel_index(np.argmax(gain), gain.shape)
+    if not np.isfinite(gain[i, f]):
+        return None
+    return int(f), float((xs[i, f] + xs[i + 1, f]) / 2.0), float(gain[i, f])
+
+
+def _sq_score(G, H, lam):
+    return G * G / (H + lam)
+
+
+class Tree:
+    """Binary regression tree stored as flat arrays."""
+
+    def __init__(self):
+        self.feature, self.threshold, self.left, self.right, self.value = [], [], [], [], []
+
+    def add(self, value):
+        self.feature.append(-1)
+        self.threshold.append(0.0)
+        self.left.append(-1)
+        self.right.append(-1)
+        self.value.append(value)
+        return len(self.value) - 1
+
+    def predict(self, X):
+        out = np.empty(len(X))
+        for r, x in enumerate(X):
+            node = 0
+            while self.feature[node] >= 0:
+                node = self.left[node] if x[self.feature[node]] <= self.threshold[node] else self.right[node]
+            out[r] = self.value[node]
+        return out
+
+    def leaf_index(self, X):
+        out = np.empty(len(X), dtype=int)
+        for r, x in enumerate(X):
+            node = 0
+            while self.feature[node] >= 0:
+                node = self.left[node] if x[self.feature[node]] <= self.threshold[node] else self.right[node]
+            out[r] = node
+        return out
+
+
+def grow_depthwise(X, g, h, lam, max_depth, min_leaf, min_hess, leaf_value, importance, gamma=0.0,
+                   min_split=2):
+    """Grow a tree depth-first: split while the gain is positive."""
+    t = Tree()
+
+    def build(idx, depth):
+        node = t.add(leaf_value(idx))
+        if (max_depth is not None and depth >= max_depth) or len(idx) < min_split:
+            return node
+        s = _best_split(X[idx], g[idx], h[idx], lam, min_leaf, min_hess, _sq_score)
+        if s is None or s[2] / 2.0 - gamma <= 1e-12:
+            return node
+        f, thr, gain = s
+        importance[f] += gain
+        mask = X[idx, f] <= thr
+        t.feature[node], t.threshold[node] = f, thr
+        t.left[node] = build(idx[mask], depth + 1)
+        t.right[node] = build(idx[~mask], depth + 1)
+        return node
+
+    build(np.arange(len(X)), 0)
+    return t
+
+
+def grow_level_wise(X, rows, g, h, lam, max_depth, min_leaf, min_hess, gamma=0.0, min_split=2, cols=None):
+    """Grow T depth-wise trees at once, one level at a time.
+
+    ``rows`` (T x m) are the sample rows of each tree (bootstrap or not),
+    ``g`` and ``h`` (T x m) the per-sample sums whose leaf value is
+    sum g / (sum h + lam) and whose split gain is the drop in
+    -G^2/(H + lam). ``cols`` (T x k) optionally restricts each tree to a
+    feature subset. Every level splits all open nodes of all trees in one
+    vectorised pass per feature. Returns (feature, threshold, left, right,
+    value, tree_of_node, importance T x p).
+    """
+    T, m = rows.shape
+    p = X.shape[1]
+    n_s = T * m
+    xs = X[rows].reshape(n_s, p)
+    gs, hs = g.reshape(n_s).astype(float), h.reshape(n_s).astype(float)
+    cap = T * (2 * m + 1)
+    feature = np.full(cap, -1)
+    thr = np.zeros(cap)
+    left = np.full(cap, -1)
+    right = np.full(cap, -1)
+    owner = np.zeros(cap, dtype=int)
+    owner[:T] = np.arange(T)
+    n_nodes = T
+    node = np.repeat(np.arange(T), m)
+    imp = np.zeros((T, p))
+    allowed = None
+    if cols is not None:
+        allowed = np.zeros((T, p), dtype=bool)
+        allowed[np.arange(T)[:, None], cols] = True
+    open_nodes = np.arange(T)
+    depth = 0
+    with np.errstate(divide="ignore", invalid="ignore"):
+        while len(open_nodes) and (max_depth is None or depth < max_depth):
+            is_open = np.zeros(n_nodes, dtype=bool)
+            is_open[open_nodes] = True
+            act = np.where(is_open[node])[0]
+            if len(act) == 0:
+                break
+            nd = node[act]
+            ga, ha = gs[act], hs[act]
+            cnt = np.bincount(nd, minlength=n_nodes)
+            Gt = np.bincount(nd, weights=ga, minlength=n_nodes)
+            Ht = np.bincount(nd, weights=ha, minlength=n_nodes)
+            parent_score = np.where(Ht + lam > 0, Gt * Gt / (Ht + lam), 0.0)
+            best_gain = np.full(n_nodes, -np.inf)
+            best_f = np.full(n_nodes, -1)
+            best_t = np.zeros(n_nodes)
+            tree_act = owner[nd]
+            for f in range(p):
+                xf = xs[act, f]
+                order = np.lexsort((xf, nd))
+                so_n, so_x = nd[order], xf[order]
+                cg = np.cumsum(ga[order])
+                ch = np.cumsum(ha[order])
+                brk = np.r_[True, so_n[1:] != so_n[:-1]]
+                start = np.flatnonzero(brk)
+                seg = np.cumsum(brk) - 1
+                base_g = np.r_[0.0, cg][start][seg]
+                base_h = np.r_[0.0, ch][start][seg]
+                GL, HL = cg - base_g, ch - base_h
+                nL = np.arange(len(so_n)) - start[seg] + 1
+                tot = cnt[so_n]
+                GR, HR = Gt[so_n] - GL, Ht[so_n] - HL
+                nxt_same = np.r_[~brk[1:], False]
+                nxt_x = np.r_[so_x[1:], np.inf]
+                valid = nxt_same & (nxt_x > so_x) & (nL >= min_leaf) & (tot - nL >= min_leaf) \
+                    & (HL >= min_hess) & (HR >= min_hess) & (tot >= min_split) \
+                    & (HL + lam > 0) & (HR + lam > 0)
+                if allowed is not None:
+                    valid &= allowed[tree_act[order], f]
+                gain = np.where(valid, GL * GL / (HL + lam) + GR * GR / (HR + lam) - parent_score[so_n], -np.inf)
+                o2 = np.lexsort((-gain, so_n))
+                first = np.r_[True, so_n[o2][1:] != so_n[o2][:-1]]
+                cand = o2[first]
+                cn = so_n[cand]
+                better = gain[cand] > best_gain[cn]
+                cn, cand = cn[better], cand[better]
+                best_gain[cn] = gain[cand]
+                best_f[cn] = f
+                best_t[cn] = (so_x[cand] + nxt_x[cand]) / 2.0
+            bg = best_gain[open_nodes]
+            split = open_nodes[np.isfinite(bg) & (bg / 2.0 - gamma > 1e-12)]
+            k = len(split)
+            if k == 0:
+                break
+            new_left = n_nodes + 2 * np.arange(k)
+            feature[split] = best_f[split]
+            thr[split] = best_t[split]
+            left[split], right[split] = new_left, new_left + 1
+            owner[new_left], owner[new_left + 1] = owner[split], owner[split]
+            np.add.at(imp, (owner[split], best_f[split]), best_gain[split])
+            n_nodes += 2 * k
+            sp = np.zeros(n_nodes, dtype=bool)
+            sp[split] = True
+            movers = np.where(sp[node])[0]
+            mn = node[movers]
+            go_left = xs[movers, feature[mn]] <= thr[mn]
+            node[movers] = np.where(go_left, left[mn], right[mn])
+            open_nodes = np.r_[new_left, new_left + 1]
+            depth += 1
+    G = np.bincount(node, weights=gs, minlength=n_nodes)
+    H = np.bincount(node, weights=hs, minlength=n_nodes)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        value = np.where(H + lam > 0, G / (H + lam), 0.0)
+    return (feature[:n_nodes], thr[:n_nodes], left[:n_nodes], right[:n_nodes], value, owner[:n_nodes], imp)
+
+
+def predict_level_wise(forest, Xq):
+    """Predictions of every tree (T x q) of a grown batch."""
+    feature, thr, left, right, value, owner, _ = forest
+    T = int(owner.max()) + 1 if len(owner) else 0
+    cur = np.repeat(np.arange(T)[:, None], len(Xq), axis=1)
+    q_idx = np.broadcast_to(np.arange(len(Xq)), cur.shape)
+    while True:
+        f = feature[cur]
+        inner = f >= 0
+        if not inner.any():
+            break
+        xv = Xq[q_idx[inner], f[inner]]
+        c = cur[inner]
+        cur[inner] = np.where(xv <= thr[c], left[c], right[c])
+    return value[cur]
+
+
+class RandomForest:
+    """Bootstrap regression forest; importance = normalised impurity decrease."""
+
+    def __init__(self, n_estimators=100, max_depth=None, min_samples_split=2, min_samples_leaf=1,
+                 max_features=1.0, seed=42):
+        self.n, self.depth, self.min_split, self.min_leaf = n_estimators, max_depth, min_samples_split, min_samples_leaf
+        self.max_features, self.seed = max_features, seed
+
+    def _n_features(self, p):
+        mf = self.max_features
+        if mf == "sqrt":
+            return max(1, int(np.sqrt(p)))
+        if mf == "log2":
+            return max(1, int(np.log2(p)))
+        return max(1, int(round(float(mf) * p)))
+
+    def fit(self, X, y):
+        rng = np.random.default_rng(self.seed)
+        n, p = X.shape
+        k = self._n_features(p)
+        self.trees, imp = [], np.zeros(p)
+        for _ in range(self.n):
+            idx = rng.integers(0, n, n)
+            cols = np.sort(rng.choice(p, k, replace=False)) if k < p else np.arange(p)
+            Xb, yb = X[idx][:, cols], y[idx]
+            timp = np.zeros(len(cols))
+            # squared-error impurity decrease equals the G^2/H gain with g = y, h = 1
+            tree = grow_depthwise(Xb, yb, np.ones(n), 0.0, self.depth, self.min_leaf, 0.0,
+                                  lambda i: float(yb[i].mean()), timp, min_split=self.min_split)
+            tree.feature = [cols[f] if f >= 0 else -1 for f in tree.feature]
+            self.trees.append(tree)
+            full = np.zeros(p)
+            full[cols] = timp
+            if full.sum() > 0:
+                imp += full / full.sum()
+        self.importances = imp / imp.sum() if imp.sum() > 0 else imp
+        return self
+
+    def predict(self, X):
+        return np.mean([t.predict(X) for t in self.trees], axis=0)
+
+    def fit_predict_many(self, X, Y, Xq):
+        """Fit one forest per column of ``Y`` (all grown together) and
+        predict ``Xq`` rows; returns (predictions q x k, importances k x p).
+        Every forest draws the same bootstrap samples, as forests with the
+        same seed do."""
+        rng = np.random.default_rng(self.seed)
+        n, p = X.shape
+        k = Y.shape[1]
+        nf = self._n_features(p)
+        boots = rng.integers(0, n, (self.n, n))
+        cols = np.stack([np.sort(rng.choice(p, nf, replace=False)) for _ in range(self.n)]) if nf < p else None
+        rows = np.tile(boots, (k, 1))
+        g = np.concatenate([Y[boots, j] for j in range(k)])
+        forest = grow_level_wise(X, rows, g, np.ones_like(g), 0.0, self.depth, self.min_leaf, 0.0,
+                                 min_split=self.min_split, cols=None if cols is None else np.tile(cols, (k, 1)))
+        per_tree = predict_level_wise(forest, Xq)                 # (k * B) x q
+        preds = per_tree.reshape(k, self.n, len(Xq)).mean(axis=1).T
+        imp = forest[6].reshape(k, self.n, p)
+        tot = imp.sum(axis=2, keepdims=True)
+        imp = np.where(tot > 0, imp / np.where(tot > 0, tot, 1.0), 0.0).sum(axis=1)
+        s = imp.sum(axis=1, keepdims=True)
+        return preds, np.where(s > 0, imp / np.where(s > 0, s, 1.0), 0.0)
+
+
+class SquaredBoost:
+    """Depth-wise boosting with squared loss: leaf weight -G/(H + lambda),
+    split gain with complexity penalty gamma; importance = total gain."""
+
+    def __init__(self, n_estimators=100, learning_rate=0.3, max_depth=6, reg_lambda=1.0, gamma=0.0,
+                 min_child_weight=1.0, subsample=1.0, colsample_bytree=1.0, seed=42):
+        self.n, self.lr, self.depth, self.lam, self.gamma = n_estimators, learning_rate, max_depth, reg_lambda, gamma
+        self.mcw, self.subsample, self.colsample, self.seed = min_child_weight, subsample, colsample_bytree, seed
+
+    def fit(self, X, y):
+        rng = np.random.default_rng(self.seed)
+        n, p = X.shape
+        self.base = float(y.mean())
+        pred = np.full(n, self.base)
+        self.trees, imp = [], np.zeros(p)
+        for _ in range(self.n):
+            g, h = pred - y, np.ones(n)
+            rows = np.arange(n) if self.subsample >= 1 else np.sort(
+                rng.choice(n, max(1, int(round(self.subsample * n))), replace=False))
+            cols = np.arange(p) if self.colsample >= 1 else np.sort(
+                rng.choice(p, max(1, int(round(self.colsample * p))), replace=False))
+            timp = np.zeros(len(cols))
+            Xs, gs, hs = X[rows][:, cols], g[rows], h[rows]
+            tree = grow_depthwise(Xs, gs, hs, self.lam, self.depth, 1, self.mcw,
+                                  lambda i: float(-gs[i].sum() / (hs[i].sum() + self.lam) * self.lr), timp,
+                                  gamma=self.gamma)
+            tree.feature = [cols[f] if f >= 0 else -1 for f in tree.feature]
+            imp[cols] += timp
+            self.trees.append(tree)
+            pred += tree.predict(X)
+        self.importances = imp / imp.sum() if imp.sum() > 0 else imp
+        return self
+
+    def predict(self, X):
+        return self.base + np.sum([t.predict(X) for t in self.trees], axis=0)
+
+    def fit_predict_many_batched(self, X, Y, Xq):
+        """Boost one model per column of ``Y``; each round grows the k trees
+        together. Returns (predictions q x k, importances k x p)."""
+        rng = np.random.default_rng(self.seed)
+        n, p = X.shape
+        k = Y.shape[1]
+        base = Y.mean(axis=0)
+        pred = np.tile(base, (n, 1))
+        out = np.tile(base, (len(Xq), 1))
+        imp = np.zeros((k, p))
+        for _ in range(self.n):
+            rows = np.arange(n) if self.subsample >= 1 else np.sort(
+                rng.choice(n, max(1, int(round(self.subsample * n))), replace=False))
+            cols = None if self.colsample >= 1 else np.sort(
+                rng.choice(p, max(1, int(round(self.colsample * p))), replace=False))
+            r = np.tile(rows, (k, 1))
+            g = (Y - pred)[rows].T.copy()
+            forest = grow_level_wise(X, r, g, np.ones_like(g), self.lam, self.depth, 1, self.mcw,
+                                     gamma=self.gamma, cols=None if cols is None else np.tile(cols, (k, 1)))
+            f = list(forest)
+            f[4] = f[4] * self.lr
+            pred += predict_level_wise(f, X).T
+            out += predict_level_wise(f, Xq).T
+            imp += forest[6]
+        s = imp.sum(axis=1, keepdims=True)
+        return out, np.where(s > 0, imp / np.where(s > 0, s, 1.0), 0.0)
+
+
+    def fit_predict_many(self, X, Y, Xq):
+        """One model per column of ``Y``; returns (predictions, importances)."""
+        preds, imps = [], []
+        for j in range(Y.shape[1]):
+            m = self.fit(X, Y[:, j])
+            preds.append(m.predict(Xq))
+            imps.append(m.importances)
+        return np.column_stack(preds), np.array(imps)
+
+
+class AbsoluteBoost:
+    """Leaf-wise boosting with absolute loss: gradients are signs, leaves
+    grow best-first up to ``num_leaves``, leaf outputs are residual medians;
+    importance = number of splits per feature."""
+
+    def __init__(self, n_estimators=100, learning_rate=0.1, num_leaves=10, min_child_samples=5, reg_lambda=0.0,
+                 subsample=1.0, colsample_bytree=1.0, max_depth=None, seed=42):
+        self.n, self.lr, self.leaves, self.min_leaf = n_estimators, learning_rate, num_leaves, min_child_samples
+        self.lam, self.subsample, self.colsample, self.depth, self.seed = reg_lambda, subsample, colsample_bytree, max_depth, seed
+
+    def _tree(self, X, g, resid, imp):
+        t = Tree()
+        root = t.add(float(np.median(resid)))
+        frontier = {root: (np.arange(len(X)), 0)}
+        splits = {}
+
+        def propose(node):
+            idx, depth = frontier[node]
+            if self.depth is not None and depth >= self.depth:
+                return
+            s = _best_split(X[idx], g[idx], np.ones(len(idx)), self.lam, self.min_leaf, 0.0, _sq_score)
+            if s is not None and s[2] > 1e-12:
+                splits[node] = s
+
+        propose(root)
+        n_leaves = 1
+        while n_leaves < self.leaves and splits:
+            node = max(splits, key=lambda k: splits[k][2])
+            f, thr, _ = splits.pop(node)
+            idx, depth = frontier.pop(node)
+            imp[f] += 1
+            mask = X[idx, f] <= thr
+            t.feature[node], t.threshold[node] = f, thr
+            for side, sub in (("left", idx[mask]), ("right", idx[~mask])):
+                child = t.add(float(np.median(resid[sub])))
+                getattr(t, side)[node] = child
+                frontier[child] = (sub, depth + 1)
+                propose(child)
+            n_leaves += 1
+        return t
+
+    def fit(self, X, y):
+        rng = np.random.default_rng(self.seed)
+        n, p = X.shape
+        self.base = float(np.median(y))
+        pred = np.full(n, self.base)
+        self.trees, imp = [], np.zeros(p)
+        for _ in range(self.n):
+            rows = np.arange(n) if self.subsample >= 1 else np.sort(
+                rng.choice(n, max(1, int(round(self.subsample * n))), replace=False))
+            cols = np.arange(p) if self.colsample >= 1 else np.sort(
+                rng.choice(p, max(1, int(round(self.colsample * p))), replace=False))
+            timp = np.zeros(len(cols))
+            resid = y - pred
+            tree = self._tree(X[rows][:, cols], np.sign(-resid[rows]), resid[rows], timp)
+            tree.feature = [cols[f] if f >= 0 else -1 for f in tree.feature]
+            tree.value = [v * self.lr for v in tree.value]
+            imp[cols] += timp
+            self.trees.append(tree)
+            pred += tree.predict(X)
+        self.importances = imp
+        return self
+
+    def predict(self, X):
+        return self.base + np.sum([t.predict(X) for t in self.trees], axis=0)
+
+    def fit_predict_many(self, X, Y, Xq):
+        """One model per column of ``Y``; returns (predictions, importances)."""
+        preds, imps = [], []
+        for j in range(Y.shape[1]):
+            m = self.fit(X, Y[:, j])
+            preds.append(m.predict(Xq))
+            imps.append(m.importances)
+        return np.column_stack(preds), np.array(imps)
+
+
+#: Tree families by model name, with their default settings.
+FAMILIES = {
+    "RF": RandomForest,
+    "XGB": SquaredBoost,
+    "LGBM": AbsoluteBoost,
+}

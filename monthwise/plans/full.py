@@ -25,7 +25,7 @@ from monthwise.operators import fitted as fm
 from monthwise.operators import kernels as K
 from monthwise.plans.common import run_label, store
 from monthwise.plans.supplied import supplied_panel
-from monthwise.session import cut_lineage
+from monthwise.session import cut_lineage, spread_by_key
 from monthwise.sources import read_table
 
 W = DEFAULT_WINDOW
@@ -41,8 +41,13 @@ class RoutedRun:
         self.state = bt.series_state(p, value=value)
         simple = bt.simple_predictions(self.state)
         fitted = cut_lineage(fm.fitted_predictions(p.where(fm.needs_fit(F.col("candidates"))), value))
-        self.fit_status = fitted.select("key", "model", "period", "status").distinct()
-        self.preds = simple.unionByName(fitted.drop("status"))
+        trees = cut_lineage(fm.tree_outputs(p, value))
+        tree_preds = trees.where(F.col("kind") == "pred").select(
+            "key", "model", "priority", "period", "origin", "h", "date", F.col("value").alias("pred"), "status")
+        self.importances = trees.where(F.col("kind") == "importance").select(
+            "key", "model", "feature", F.col("value").alias("importance"))
+        self.fit_status = fitted.unionByName(tree_preds).select("key", "model", "period", "status").distinct()
+        self.preds = simple.unionByName(fitted.drop("status")).unionByName(tree_preds.drop("status"))
         self.errors = bt.model_errors(self.preds, self.state)
         self.results = bt.series_results(self.state, self.preds, self.errors)
 
@@ -60,9 +65,17 @@ def panel_full_forecast(spark: SparkSession, root: str) -> DataFrame:
     run = RoutedRun(supplied_panel(spark, root), read_table(spark, root, "route_rules"))
     label = run_label("full", root)
     store(spark, run.detail(), "full_detail", label)
+    store(spark, run.importances, "full_importances", label)
     return store(spark, run.summary(), "full_summary", label)
 
 
+def feature_importances(spark, root):
+    """Per series and tree model, each feature's importance in the final
+    fit averaged over the step models."""
+    run = RoutedRun(supplied_panel(spark, root), read_table(spark, root, "route_rules"))
+    return run.importances
+
+
 def detail_table(spark, root):
     run = RoutedRun(supplied_panel(spark, root), read_table(spark, root, "route_rules"))
     return run.detail()
@@ -100,7 +113,7 @@ def lowess_trend_rows(panel: DataFrame, value: str = "y", frac: float = 0.3) ->
         x = np.array([K.day_number(d) for d in pdf["date"]], dtype=float)
         t = K.lowess_or_mean(x, pdf[value].astype(float).to_numpy(), frac)
         return pd.DataFrame({"key": pdf["key"].to_numpy(), "date": pdf["date"].to_numpy(), "lowess_trend": t})
-    return panel.select("key", "date", value).groupBy("key").applyInPandas(fit, LOWESS_SCHEMA)
+    return spread_by_key(panel.select("key", "date", value), "key").groupBy("key").applyInPandas(fit, LOWESS_SCHEMA)
 
 
 def lowess_trend(spark, root):
@@ -129,7 +142,7 @@ def smoothed_levels(panel: DataFrame, window: RunWindow = W, value: str = "y") -
                 continue
             rows.append((pdf["key"].iloc[0], period, o, K.smoothed_level(months[sel], y[sel]), int(sel.sum())))
         return pd.DataFrame(rows, columns=[f.name for f in LEVEL_SCHEMA.fields])
-    return panel.select("key", "date", value).groupBy("key").applyInPandas(fit, LEVEL_SCHEMA)
+    return spread_by_key(panel.select("key", "date", value), "key").groupBy("key").applyInPandas(fit, LEVEL_SCHEMA)
 
 
 def smoothed_level(spark, root):

@@ -40,3 +40,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     from pyspark import StorageLevel
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_partitions(spark: SparkSession) -> int:
+    """Partitions for grouped fits: enough tasks to keep every core busy.
+
+    Grouped fits are CPU-bound per key while their input is small, so the
+    adaptive planner would coalesce their shuffle into a few tasks; an
+    explicit key repartition to this count keeps them spread.
+    ``monthwise.fit.partitions`` overrides it.
+    """
+    value = spark.conf.get("monthwise.fit.partitions", None)
+    if value:
+        return int(value)
+    return max(spark.sparkContext.defaultParallelism * 4,
+               int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def spread_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-repartition by the grouping keys into ``fit_partitions`` tasks;
+    the grouped fit that follows reuses this partitioning."""
+    return df.repartition(fit_partitions(df.sparkSession), *keys)
