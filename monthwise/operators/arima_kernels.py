@@ -1,0 +1,179 @@
+"""Automatic seasonal ARIMA for one monthly series.
+
+Following Hyndman and Khandakar (2008): the seasonal difference is taken
+when the STL seasonal strength exceeds 0.64, ordinary differences while a
+KPSS test rejects stationarity (at most 2), and the orders are found by a
+stepwise search on AIC starting from (1, d, 1)(0, D, 0). Each candidate is
+fitted by the two-step Hannan-Rissanen regression (a long autoregression
+supplies the innovations, then one least-squares fit on lagged values and
+lagged innovations), scored on its conditional sum of squares.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from monthwise.operators import decompose_kernels as D
+
+KPSS_CRITICAL_5PCT = 0.463
+SEASONAL_STRENGTH_THRESHOLD = 0.64
+
+
+def kpss_statistic(x: np.ndarray) -> float:
+    """Level-stationarity KPSS statistic with a Bartlett long-run variance."""
+    n = len(x)
+    e = x - x.mean()
+    s = np.cumsum(e)
+    lags = int(np.trunc(3.0 * np.sqrt(n) / 13.0))
+    lrv = (e @ e) / n
+    for k in range(1, lags + 1):
+        lrv += 2.0 * (1 - k / (lags + 1.0)) * (e[k:] @ e[:-k]) / n
+    return float((s @ s) / (n * n * max(lrv, 1e-12)))
+
+
+def seasonal_strength(y: np.ndarray, period: int) -> float:
+    s, t, r = D.stl(y, period=period)
+    v = np.var(s + r)
+    return 0.0 if v <= 0 else max(0.0, 1.0 - np.var(r) / v)
+
+
+def choose_differences(y: np.ndarray, period: int = 12):
+    sd = 0
+    if len(y) >= 2 * period + 1:
+        try:
+            if seasonal_strength(y, period) > SEASONAL_STRENGTH_THRESHOLD:
+                sd = 1
+        except ValueError:
+            sd = 0
+    w = y[period:] - y[:-period] if sd else y.copy()
+    d = 0
+    while d < 2 and len(w) > 3 and np.ptp(w) > 0 and kpss_statistic(w) > KPSS_CRITICAL_5PCT:
+        w = np.diff(w)
+        d += 1
+    return d, sd, w
+
+
+def _lags(p, q, P, Q, m):
+    ar = list(range(1, p + 1)) + [m * k for k in range(1, P + 1)]
+    ma = list(range(1, q + 1)) + [m * k for k in range(1, Q + 1)]
+    return sorted(set(ar)), sorted(set(ma))
+
+
+def _innovations(w: np.ndarray, order: int) -> np.ndarray:
+    """Residuals of a long autoregression (zeros where undefined)."""
+    n = len(w)
+    e = np.zeros(n)
+    k = min(order, max(1, n // 3))
+    if n <= k + 2:
+        return w - w.mean()
+    X = np.column_stack([np.ones(n - k)] + [w[k - i: n - i] for i in range(1, k + 1)])
+    beta, *_ = np.linalg.lstsq(X, w[k:], rcond=None)
+    e[k:] = w[k:] - X @ beta
+    return e
+
+
+def fit_arma(w: np.ndarray, p, q, P, Q, m, intercept: bool):
+    """Hannan-Rissanen fit; returns (aic, params) or None when too short."""
+    ar, ma = _lags(p, q, P, Q, m)
+    start = max(ar + ma + [0])
+    n = len(w)
+    k = len(ar) + len(ma) + int(intercept)
+    if n - start < k + 3:
+        return None
+    e0 = _innovations(w, max(start, 2 * m if (P or Q) else 8))
+    rows = np.arange(start, n)
+    cols = ([np.ones(len(rows))] if intercept else []) + [w[rows - L] for L in ar] + [e0[rows - L] for L in ma]
+    X = np.column_stack(cols) if cols else np.zeros((len(rows), 0))
+    if X.shape[1]:
+        beta, *_ = np.linalg.lstsq(X, w[rows], rcond=None)
+    else:
+        beta = np.zeros(0)
+    c = beta[0] if intercept else 0.0
+    phi = dict(zip(ar, beta[int(intercept): int(intercept) + len(ar)]))
+    theta = dict(zip(ma, beta[int(intercept) + len(ar):]))
+    e = np.zeros(n)
+    for t in range(start, n):
+        pred = c + sum(v * w[t - L] for L, v in phi.items()) + sum(v * e[t - L] for L, v in theta.items())
+        e[t] = w[t] - pred
+    if not np.all(np.isfinite(e)) or np.abs(e).max() > 1e12 * (np.abs(w).max() + 1):
+        return None
+    sse = float(e[start:] @ e[start:])
+    neff = n - start
+    sigma2 = max(sse / neff, 1e-12)
+    aic = neff * np.log(sigma2) + 2 * (k + 1)
+    return aic, (c, phi, theta, e)
+
+
+def auto_sarima(y: np.ndarray, m: int = 12, max_p=5, max_q=5, max_P=2, max_Q=2):
+    """Stepwise order search; returns a fitted model dict."""
+    y = np.asarray(y, dtype=float)
+    d, sd, w = choose_differences(y, m)
+    intercept = (d + sd) <= 1
+    fitted = {}
+
+    def score(order):
+        if order in fitted:
+            return fitted[order]
+        p, q, P, Q = order
+        r = fit_arma(w, p, q, P, Q, m, intercept)
+        fitted[order] = r
+        return r
+
+    starts = [(1, 1, 0, 0), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]
+    best, best_aic = None, np.inf
+    for o in starts:
+        r = score(o)
+        if r is not None and r[0] < best_aic:
+            best, best_aic = o, r[0]
+    if best is None:
+        best = (0, 0, 0, 0)
+        fitted[best] = fit_arma(w, 0, 0, 0, 0, m, intercept) or (np.inf, (w.mean() if len(w) else 0.0, {}, {}, np.zeros(len(w))))
+    improved = True
+    while improved:
+        improved = False
+        p, q, P, Q = best
+        for dp, dq, dP, dQ in [(1, 0, 0, 0), (-1, 0, 0, 0), (0, 1, 0, 0), (0, -1, 0, 0), (1, 1, 0, 0), (-1, -1, 0, 0),
+                               (0, 0, 1, 0), (0, 0, -1, 0), (0, 0, 0, 1), (0, 0, 0, -1), (0, 0, 1, 1), (0, 0, -1, -1)]:
+            o = (p + dp, q + dq, P + dP, Q + dQ)
+            if not (0 <= o[0] <= max_p and 0 <= o[1] <= max_q and 0 <= o[2] <= max_P and 0 <= o[3] <= max_Q):
+                continue
+            r = score(o)
+            if r is not None and r[0] < best_aic - 1e-9:
+                best, best_aic, improved = o, r[0], True
+                break
+    return {"order": best, "d": d, "D": sd, "m": m, "fit": fitted[best], "w": w, "y": y}
+
+
+def sarima_forecast(y: np.ndarray, steps: int):
+    """Forecast ``steps`` months after the last value (needs 15 values)."""
+    y = np.asarray(y, dtype=float)
+    if len(y) < 15:
+        return None
+    model = auto_sarima(y)
+    _, (c, phi, theta, e) = model["fit"]
+    w = list(model["w"])
+    e = list(e)
+    for _ in range(steps):
+        t = len(w)
+        pred = c + sum(v * w[t - L] for L, v in phi.items() if t - L >= 0) \
+            + sum(v * e[t - L] for L, v in theta.items() if t - L >= 0)
+        w.append(pred)
+        e.append(0.0)
+    fw = np.array(w[len(model["w"]):])
+    # undo the ordinary differences, then the seasonal one
+    m, d, sd = model["m"], model["d"], model["D"]
+    base = y[m:] - y[:-m] if sd else y.copy()
+    levels = [base]
+    for _ in range(d):
+        levels.append(np.diff(levels[-1]))
+    for k in range(d, 0, -1):
+        fw = levels[k - 1][-1] + np.cumsum(fw)
+    if sd:
+        hist = list(y)
+        out = []
+        for v in fw:
+            nxt = v + hist[len(hist) - m]
+            hist.append(nxt)
+            out.append(nxt)
+        fw = np.array(out)
+    return fw

@@ -1,0 +1,99 @@
+"""Grouped-fit operators for the decompositions: STL seasonal component,
+recency-weighted seasonal index, LOWESS-and-season extension and the
+changepoint trend. Each is one ``applyInPandas`` pass over the panel
+grouped by key; rows out are (key, date or month, values)."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from monthwise.operators import decompose_kernels as D
+from monthwise.operators import kernels as K
+from monthwise.session import spread_by_key
+
+
+def _apply(panel: DataFrame, value: str, fn, schema: T.StructType) -> DataFrame:
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        months = np.array([K.month_number(d) for d in pdf["date"]])
+        rows = fn(pdf["key"].iloc[0], months, pdf[value].astype(float).to_numpy())
+        return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+    return spread_by_key(panel.select("key", "date", value), "key").groupBy("key").applyInPandas(run, schema)
+
+
+STL_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("date", T.DateType()),
+                           T.StructField("seasonal", T.DoubleType()), T.StructField("trend", T.DoubleType()),
+                           T.StructField("residual", T.DoubleType())])
+
+
+def stl_rows(panel: DataFrame, value: str = "y", period: int = 12) -> DataFrame:
+    """Robust STL of each series with two or more full periods, on its dense
+    month grid (gaps carried forward), read back at its observed months."""
+    def fn(key, months, y):
+        grid, d = K.dense(months, y)
+        if len(grid) < 2 * period:
+            return []
+        d = K._ffill(d)
+        s, t, r = D.stl(d, period=period)
+        idx = months - grid[0]
+        return [(key, K.month_from_number(int(m)), float(s[i]), float(t[i]), float(r[i])) for m, i in zip(months, idx)]
+    return _apply(panel, value, fn, STL_SCHEMA)
+
+
+INDEX_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("month", T.IntegerType()),
+                             T.StructField("season_index", T.DoubleType())])
+
+
+def recency_index_rows(panel: DataFrame, value: str = "y", alpha: float = 0.85, period: int = 12) -> DataFrame:
+    """Per key and month of the year, the floored STL seasonal component
+    averaged with weights alpha ** (latest year - year); 0 for unseen months
+    and for series shorter than two periods."""
+    def fn(key, months, y):
+        grid, _ = K.dense(months, y)
+        if len(grid) >= 2 * period:
+            s = np.clip(D.stl_seasonal_on_months(months, y, period), 0.0, None)
+        else:
+            s = np.zeros(len(y))
+        idx = D.recency_weighted_index(months, s, alpha)
+        return [(key, m + 1, float(idx[m])) for m in range(12)]
+    return _apply(panel, value, fn, INDEX_SCHEMA)
+
+
+EXTEND_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("date", T.DateType()),
+                              T.StructField("y", T.DoubleType()), T.StructField("lowess_trend", T.DoubleType()),
+                              T.StructField("seasonality", T.DoubleType())])
+
+
+def trend_extrapolation_rows(panel: DataFrame, value: str = "y", extend: int = 3, frac: float = 0.3,
+                             alpha: float = 0.85) -> DataFrame:
+    """LOWESS trend and floored seasonality of every series, extended
+    ``extend`` months past its last month (y NULL there)."""
+    def fn(key, months, y):
+        allm, tr, se = D.decompose_extend(months, y, extend, frac, 12, alpha)
+        ys = list(y) + [None] * extend
+        return [(key, K.month_from_number(int(m)), v, float(a), float(b)) for m, v, a, b in zip(allm, ys, tr, se)]
+    return _apply(panel, value, fn, EXTEND_SCHEMA)
+
+
+TREND_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("date", T.DateType()),
+                             T.StructField("trend", T.DoubleType())])
+
+
+def changepoint_trend_rows(panel: DataFrame, cutoff: dt.date, value: str = "y") -> DataFrame:
+    """Trend of the changepoint model fitted on months up to ``cutoff``,
+    evaluated at every month of the series (NULL with fewer than 5)."""
+    c = K.month_number(cutoff)
+
+    def fn(key, months, y):
+        sel = months <= c
+        if sel.sum() < 5:
+            return [(key, K.month_from_number(int(m)), None) for m in months]
+        m = D.changepoint_for_trend(int(sel.sum())).fit(months[sel], y[sel])
+        tr, _ = m.components(months)
+        return [(key, K.month_from_number(int(mo)), float(v)) for mo, v in zip(months, tr)]
+    return _apply(panel, value, fn, TREND_SCHEMA)

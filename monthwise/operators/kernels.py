@@ -343,3 +343,74 @@ def _ffill(a: np.ndarray) -> np.ndarray:
         else:
             last = v
     return out
+
+
+# ------------------------------------------------------------- Holt-Winters
+
+def _hw_additive_sse(y, a, b, g, m):
+    """Additive Holt-Winters errors are affine in the initial level, trend
+    and m seasonal states, so for fixed (alpha, beta, gamma) one pass and a
+    least-squares solve give the best initial state and its SSE."""
+    k = 2 + m
+    lev = np.zeros(k + 1); lev[1] = 1.0
+    tr = np.zeros(k + 1); tr[2] = 1.0
+    seas = [np.eye(k + 1)[3 + j] for j in range(m)]
+    rows = []
+    for t, yt in enumerate(y):
+        s = seas[t % m]
+        pred = lev + tr + s
+        e = -pred.copy(); e[0] += yt
+        rows.append(e)
+        new_lev = a * (np.eye(k + 1)[0] * yt - s) + (1 - a) * (lev + tr)
+        new_tr = b * (new_lev - lev) + (1 - b) * tr
+        seas[t % m] = g * (np.eye(k + 1)[0] * yt - lev - tr) + (1 - g) * s
+        lev, tr = new_lev, new_tr
+    E = np.array(rows)
+    c, A = E[:, 0], -E[:, 1:]
+    theta, *_ = np.linalg.lstsq(A, c, rcond=None)
+    r = c - A @ theta
+    return float(r @ r), theta
+
+
+def holt_winters_forecast(y: np.ndarray, steps: np.ndarray, m: int = 12, seasonal: str = "add"):
+    """Holt-Winters with additive or multiplicative season of period ``m``,
+    parameters by grid search on one-step squared error. Needs two full
+    seasons."""
+    y = np.asarray(y, dtype=float)
+    if len(y) < 2 * m:
+        return None
+    steps = np.asarray(steps, dtype=int)
+    grid = [(a, b, g) for a in np.arange(0.05, 1.0, 0.15) for b in np.arange(0.0, a + 1e-9, 0.1)
+            for g in np.arange(0.0, 1.0 - a + 1e-9, 0.15)]
+    if seasonal == "add":
+        best = min(((*_hw_additive_sse(y, a, b, g, m), (a, b, g)) for a, b, g in grid), key=lambda r: r[0])
+        _, theta, (a, b, g) = best
+        lev, tr, seas = theta[0], theta[1], list(theta[2:])
+        for t, yt in enumerate(y):
+            s = seas[t % m]
+            new_lev = a * (yt - s) + (1 - a) * (lev + tr)
+            tr = b * (new_lev - lev) + (1 - b) * tr
+            seas[t % m] = g * (yt - lev - tr) + (1 - g) * s
+            lev = new_lev
+        n = len(y)
+        return np.array([lev + h * tr + seas[(n + h - 1) % m] for h in steps])
+    if (y <= 0).any():
+        raise ValueError("multiplicative season needs positive values")
+    first, second = y[:m], y[m:2 * m]
+    l0, b0 = first.mean(), (second.mean() - first.mean()) / m
+    s0 = first / l0
+    best = None
+    for a, b, g in grid:
+        lev, tr, seas, sse = l0, b0, list(s0), 0.0
+        for t, yt in enumerate(y):
+            s = seas[t % m]
+            sse += (yt - (lev + tr) * s) ** 2
+            new_lev = a * yt / s + (1 - a) * (lev + tr)
+            tr = b * (new_lev - lev) + (1 - b) * tr
+            seas[t % m] = g * yt / (lev + tr) + (1 - g) * s
+            lev = new_lev
+        if best is None or sse < best[0]:
+            best = (sse, lev, tr, seas)
+    _, lev, tr, seas = best
+    n = len(y)
+    return np.array([(lev + h * tr) * seas[(n + h - 1) % m] for h in steps])
