@@ -77,8 +77,15 @@ def feature_importances(spark, root):
 
 
 def detail_table(spark, root):
-    run = RoutedRun(supplied_panel(spark, root), read_table(spark, root, "route_rules"))
-    return run.detail()
+    """Wide detail rows of the full routed run: all fourteen model names'
+    raw and adjusted predictions, the flags and the twelve features."""
+    from monthwise.operators import features as ft
+    panel = supplied_panel(spark, root)
+    run = RoutedRun(panel, read_table(spark, root, "route_rules"))
+    detail = run.detail()
+    shares = ft.monthly_share_profile(panel, W.validation_cutoff)
+    feats = detail_features(detail.select("key", "date", "actual_value"), shares=shares)
+    return detail.join(feats, ["key", "date"], "left")
 
 
 def _single_model(spark, root, model: str) -> DataFrame:
@@ -147,3 +154,85 @@ def smoothed_levels(panel: DataFrame, window: RunWindow = W, value: str = "y") -
 
 def smoothed_level(spark, root):
     return smoothed_levels(supplied_panel(spark, root))
+
+
+# ------------------------------------------------------- bands and enrichment
+
+def _zero_filled_grid(spark, root, window: RunWindow = W):
+    """Each series' months from its first month to the last forecast month
+    with its actual values (NULL for missing months), the input of the
+    bands."""
+    from monthwise.operators.panel import output_calendar
+    grid = output_calendar(supplied_panel(spark, root), window.last_month)
+    return grid
+
+
+def monthly_bands(spark, root):
+    """Upper and lower bands of every series from its history up to the
+    forecast cutoff, extended over the forecast months."""
+    from monthwise.operators.adjust import monthly_bands as mb
+    return mb(_zero_filled_grid(spark, root), W.forecast_cutoff)
+
+
+def clip_to_bands(spark, root):
+    """The simple-model champion forecasts of the forecasting months clipped
+    into each series' bands."""
+    from monthwise.operators.adjust import clip_to_bands as clip, monthly_bands as mb
+    from monthwise.plans.supplied import simple_summary
+    bands = mb(_zero_filled_grid(spark, root), W.forecast_cutoff)
+    return clip(simple_summary(spark, root), bands)
+
+
+def detail_features(results_grid: DataFrame, panel_value: str = "actual_value", window: RunWindow = W,
+                    shares: DataFrame | None = None) -> DataFrame:
+    """The twelve feature columns of the detail rows, recomputed on each
+    series' result grid with missing actuals read as 0: trend and
+    seasonality fitted as of the forecast cutoff, lags and rolling
+    statistics over the grid rows, calendar columns, and monthly shares as
+    of the validation cutoff."""
+    from monthwise.operators import features as ft
+    from monthwise.operators import tree_features as tf
+
+    g = results_grid.select("key", "date", F.coalesce(F.col(panel_value), F.lit(0.0)).alias("y"))
+    run = g.select("*", F.lit(window.forecast_cutoff).alias("_vc"), F.lit(window.forecast_cutoff).alias("_tc"),
+                   F.lit(window.forecast_cutoff).alias("_fc"), F.lit(0).alias("_h"))
+    ts = (tf.trend_season_rows(run).where(F.col("origin") == F.lit(window.forecast_cutoff))
+          .dropDuplicates(["key", "date"]).select("key", "date", "trend", "seasonality"))
+    w = ft.by_key_date()
+    base = g.select("key", "date", *[F.lag("y", k).over(w).alias(f"lag{k}") for k in (1, 2, 3)],
+                    *ft.rolling_columns("y"), *ft.calendar_columns())
+    out = base.join(ts, ["key", "date"], "left")
+    if shares is not None:
+        out = out.join(shares.withColumnRenamed("avg_monthly_ratio", "monthly_ratio"), ["key", "month"], "left")
+        out = out.withColumn("monthly_ratio", F.coalesce("monthly_ratio", F.lit(1.0 / 12)))
+    else:
+        out = out.withColumn("monthly_ratio", F.lit(1.0 / 12))
+    from monthwise.config import FEATURE_COLUMNS
+    return out.select("key", "date", *FEATURE_COLUMNS)
+
+
+def detail_feature_enrichment(spark, root):
+    """Detail rows of the simple backtest with the twelve features added."""
+    from monthwise.operators import features as ft
+    from monthwise.plans.supplied import SimpleRun
+    panel = supplied_panel(spark, root)
+    detail = SimpleRun(panel).detail()
+    shares = ft.monthly_share_profile(panel, W.validation_cutoff)
+    feats = detail_features(detail.select("key", "date", "actual_value"), shares=shares)
+    return detail.join(feats, ["key", "date"], "left")
+
+
+def depot_batch_forecast(spark, root):
+    """Batch run over raw depot lines: prepare the panel, route every series
+    by the rules, backtest, bias-correct, pick champions, and write the
+    summary, the detail (with each series' hierarchy) and the importances
+    under this run's label."""
+    from monthwise.operators import prepare as pr
+    raw = read_table(spark, root, "depot_sales")
+    label = run_label("depot-batch", root)
+    hierarchy = store(spark, pr.depot_hierarchy_map(raw), "depot_hierarchy", label)
+    panel = store(spark, pr.prepare_depot_panel(raw), "depot_panel", label)
+    run = RoutedRun(panel, read_table(spark, root, "route_rules"), value="unitssold")
+    store(spark, run.detail().join(hierarchy, "key", "left"), "depot_batch_detail", label)
+    store(spark, run.importances, "depot_batch_importances", label)
+    return store(spark, run.summary(), "depot_batch_summary", label)

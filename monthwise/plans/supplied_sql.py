@@ -420,3 +420,16 @@ SELECT p.key, p.date, p.pred, e.bias_factor, p.pred * e.bias_factor AS adj_pred
 FROM preds p JOIN errors e ON e.key = p.key AND e.model = 'Naive'
 WHERE p.model = 'Naive' AND p.period = 'forecasting'
 """
+
+EXPANDING_WINDOW_FOLDS_SQL = PREPARED_PANEL_CTE + """
+, r AS (
+  SELECT key, date, row_number() OVER (PARTITION BY key ORDER BY date) AS pos,
+         count(*) OVER (PARTITION BY key) - 3 AS n
+  FROM panel WHERE date <= DATE '2024-06-01'
+)
+, u AS (SELECT *, n // 4 AS t FROM r WHERE pos <= n AND n >= 15)
+, f AS (SELECT u.*, CAST(fold AS INTEGER) AS fold FROM u CROSS JOIN (SELECT unnest(range(1, 4)) AS fold))
+SELECT key, fold, date,
+  CASE WHEN pos <= n - (4 - fold) * t THEN 'train' ELSE 'validate' END AS role
+FROM f WHERE pos <= n - (3 - fold) * t
+"""

@@ -3,6 +3,7 @@ tables and on the small copy with nulls, repeats and repeated keys."""
 
 import pytest
 
+from monthwise.plans import models as M
 from monthwise.plans import supplied as S
 from monthwise.plans import supplied_sql as Q
 from tests.compare import assert_same, duck
@@ -46,6 +47,7 @@ CASES = [
     (S.series_run_status, Q.SERIES_RUN_STATUS_SQL, ["key"]),
     (S.champion_error_summary, Q.CHAMPION_ERROR_SUMMARY_SQL, ["period", "champion"]),
     (S.naive_bias_adjusted_forecast, Q.NAIVE_BIAS_ADJUSTED_FORECAST_SQL, ["key", "date"]),
+    (M.expanding_window_folds, Q.EXPANDING_WINDOW_FOLDS_SQL, ["key", "fold", "date"]),
 ]
 
 
