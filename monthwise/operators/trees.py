@@ -15,16 +15,30 @@ from __future__ import annotations
 import numpy as np
 
 
-def _best_split(X, g, h, lam, min_leaf, min_hess, score):
+def _best_split(X, g, h, lam, min_leaf, min_hess, score, order=None, mask=None):
     """Best (feature, threshold, gain) for a node. ``score(G, H)`` is the
-    node quality; gain = score(left) + score(right) - score(parent)."""
-    m, p = X.shape
-    if m < 2 * min_leaf:
-        return None
-    order = np.argsort(X, axis=0, kind="stable")
-    xs = np.take_along_axis(X, order, axis=0)
-    G = np.cumsum(g[order], axis=0)
-    H = np.cumsum(h[order], axis=0)
+    node quality; gain = score(left) + score(right) - score(parent).
+    With ``order`` (each feature's rows presorted once per fit) and the
+    node's row ``mask``, the node's sorted rows are read off the presorted
+    order instead of sorting again."""
+    if order is not None:
+        p = order.shape[1]
+        ot = order.T
+        rows = ot[mask[ot]].reshape(p, -1).T
+        m = rows.shape[0]
+        if m < 2 * min_leaf or m < 2:
+            return None
+        xs = X[rows, np.arange(p)]
+        gs, hs = g[rows], h[rows]
+    else:
+        m, p = X.shape
+        if m < 2 * min_leaf or m < 2:
+            return None
+        o = np.argsort(X, axis=0, kind="stable")
+        xs = np.take_along_axis(X, o, axis=0)
+        gs, hs = g[o], h[o]
+    G = np.cumsum(gs, axis=0)
+    H = np.cumsum(hs, axis=0)
     Gt, Ht = G[-1], H[-1]
     GL, HL = G[:-1], H[:-1]
     GR, HR = Gt - GL, Ht - HL
@@ -32,7 +46,8 @@ def _best_split(X, g, h, lam, min_leaf, min_hess, score):
     valid = (xs[1:] > xs[:-1]) & (n_left >= min_leaf) & (m - n_left >= min_leaf) & (HL >= min_hess) & (HR >= min_hess)
     if not valid.any():
         return None
-    gain = score(GL, HL, lam) + score(GR, HR, lam) - score(Gt, Ht, lam)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = score(GL, HL, lam) + score(GR, HR, lam) - score(Gt, Ht, lam)
     gain = np.where(valid, gain, -np.inf)
     i, f = np.unravel_index(np.argmax(gain), gain.shape)
     if not np.isfinite(gain[i, f]):
@@ -59,13 +74,18 @@ class Tree:
         return len(self.value) - 1
 
     def predict(self, X):
-        out = np.empty(len(X))
-        for r, x in enumerate(X):
-            node = 0
-            while self.feature[node] >= 0:
-                node = self.left[node] if x[self.feature[node]] <= self.threshold[node] else self.right[node]
-            out[r] = self.value[node]
-        return out
+        f, t, lft, rgt = (np.asarray(a) for a in (self.feature, self.threshold, self.left, self.right))
+        cur = np.zeros(len(X), dtype=int)
+        rows = np.arange(len(X))
+        while True:
+            fc = f[cur]
+            inner = fc >= 0
+            if not inner.any():
+                break
+            c = cur[inner]
+            go_left = X[rows[inner], fc[inner]] <= t[c]
+            cur[inner] = np.where(go_left, lft[c], rgt[c])
+        return np.asarray(self.value)[cur]
 
     def leaf_index(self, X):
         out = np.empty(len(X), dtype=int)
@@ -81,12 +101,16 @@ def grow_depthwise(X, g, h, lam, max_depth, min_leaf, min_hess, leaf_value, impo
                    min_split=2):
     """Grow a tree depth-first: split while the gain is positive."""
     t = Tree()
+    order = np.argsort(X, axis=0, kind="stable")
+    n = len(X)
 
     def build(idx, depth):
         node = t.add(leaf_value(idx))
         if (max_depth is not None and depth >= max_depth) or len(idx) < min_split:
             return node
-        s = _best_split(X[idx], g[idx], h[idx], lam, min_leaf, min_hess, _sq_score)
+        mask = np.zeros(n, dtype=bool)
+        mask[idx] = True
+        s = _best_split(X, g, h, lam, min_leaf, min_hess, _sq_score, order, mask)
         if s is None or s[2] / 2.0 - gamma <= 1e-12:
             return node
         f, thr, gain = s
@@ -146,42 +170,42 @@ def grow_level_wise(X, rows, g, h, lam, max_depth, min_leaf, min_hess, gamma=0.0
             Gt = np.bincount(nd, weights=ga, minlength=n_nodes)
             Ht = np.bincount(nd, weights=ha, minlength=n_nodes)
             parent_score = np.where(Ht + lam > 0, Gt * Gt / (Ht + lam), 0.0)
+            # all features at once: sort by (feature, node, value)
+            A = len(act)
+            f_idx = np.repeat(np.arange(p), A)
+            nd_all = np.tile(nd, p)
+            xv = xs[act].T.ravel()
+            order = np.lexsort((xv, nd_all, f_idx))
+            so_f, so_n, so_x = f_idx[order], nd_all[order], xv[order]
+            cg = np.cumsum(np.tile(ga, p)[order])
+            ch = np.cumsum(np.tile(ha, p)[order])
+            brk = np.r_[True, (so_n[1:] != so_n[:-1]) | (so_f[1:] != so_f[:-1])]
+            start = np.flatnonzero(brk)
+            seg = np.cumsum(brk) - 1
+            base_g = np.r_[0.0, cg][start][seg]
+            base_h = np.r_[0.0, ch][start][seg]
+            GL, HL = cg - base_g, ch - base_h
+            nL = np.arange(len(so_n)) - start[seg] + 1
+            tot = cnt[so_n]
+            GR, HR = Gt[so_n] - GL, Ht[so_n] - HL
+            nxt_same = np.r_[~brk[1:], False]
+            nxt_x = np.r_[so_x[1:], np.inf]
+            valid = nxt_same & (nxt_x > so_x) & (nL >= min_leaf) & (tot - nL >= min_leaf) \
+                & (HL >= min_hess) & (HR >= min_hess) & (tot >= min_split) \
+                & (HL + lam > 0) & (HR + lam > 0)
+            if allowed is not None:
+                valid &= allowed[owner[so_n], so_f]
+            gain = np.where(valid, GL * GL / (HL + lam) + GR * GR / (HR + lam) - parent_score[so_n], -np.inf)
+            o2 = np.lexsort((so_f, -gain, so_n))
+            first = np.r_[True, so_n[o2][1:] != so_n[o2][:-1]]
+            cand = o2[first]
+            cn = so_n[cand]
             best_gain = np.full(n_nodes, -np.inf)
             best_f = np.full(n_nodes, -1)
             best_t = np.zeros(n_nodes)
-            tree_act = owner[nd]
-            for f in range(p):
-                xf = xs[act, f]
-                order = np.lexsort((xf, nd))
-                so_n, so_x = nd[order], xf[order]
-                cg = np.cumsum(ga[order])
-                ch = np.cumsum(ha[order])
-                brk = np.r_[True, so_n[1:] != so_n[:-1]]
-                start = np.flatnonzero(brk)
-                seg = np.cumsum(brk) - 1
-                base_g = np.r_[0.0, cg][start][seg]
-                base_h = np.r_[0.0, ch][start][seg]
-                GL, HL = cg - base_g, ch - base_h
-                nL = np.arange(len(so_n)) - start[seg] + 1
-                tot = cnt[so_n]
-                GR, HR = Gt[so_n] - GL, Ht[so_n] - HL
-                nxt_same = np.r_[~brk[1:], False]
-                nxt_x = np.r_[so_x[1:], np.inf]
-                valid = nxt_same & (nxt_x > so_x) & (nL >= min_leaf) & (tot - nL >= min_leaf) \
-                    & (HL >= min_hess) & (HR >= min_hess) & (tot >= min_split) \
-                    & (HL + lam > 0) & (HR + lam > 0)
-                if allowed is not None:
-                    valid &= allowed[tree_act[order], f]
-                gain = np.where(valid, GL * GL / (HL + lam) + GR * GR / (HR + lam) - parent_score[so_n], -np.inf)
-                o2 = np.lexsort((-gain, so_n))
-                first = np.r_[True, so_n[o2][1:] != so_n[o2][:-1]]
-                cand = o2[first]
-                cn = so_n[cand]
-                better = gain[cand] > best_gain[cn]
-                cn, cand = cn[better], cand[better]
-                best_gain[cn] = gain[cand]
-                best_f[cn] = f
-                best_t[cn] = (so_x[cand] + nxt_x[cand]) / 2.0
+            best_gain[cn] = gain[cand]
+            best_f[cn] = so_f[cand]
+            best_t[cn] = (so_x[cand] + nxt_x[cand]) / 2.0
             bg = best_gain[open_nodes]
             split = open_nodes[np.isfinite(bg) & (bg / 2.0 - gamma > 1e-12)]
             k = len(split)
@@ -327,7 +351,7 @@ class SquaredBoost:
     def predict(self, X):
         return self.base + np.sum([t.predict(X) for t in self.trees], axis=0)
 
-    def fit_predict_many_batched(self, X, Y, Xq):
+    def fit_predict_many(self, X, Y, Xq):
         """Boost one model per column of ``Y``; each round grows the k trees
         together. Returns (predictions q x k, importances k x p)."""
         rng = np.random.default_rng(self.seed)
@@ -355,16 +379,6 @@ class SquaredBoost:
         return out, np.where(s > 0, imp / np.where(s > 0, s, 1.0), 0.0)
 
 
-    def fit_predict_many(self, X, Y, Xq):
-        """One model per column of ``Y``; returns (predictions, importances)."""
-        preds, imps = [], []
-        for j in range(Y.shape[1]):
-            m = self.fit(X, Y[:, j])
-            preds.append(m.predict(Xq))
-            imps.append(m.importances)
-        return np.column_stack(preds), np.array(imps)
-
-
 class AbsoluteBoost:
     """Leaf-wise boosting with absolute loss: gradients are signs, leaves
     grow best-first up to ``num_leaves``, leaf outputs are residual medians;
@@ -381,11 +395,16 @@ class AbsoluteBoost:
         frontier = {root: (np.arange(len(X)), 0)}
         splits = {}
 
+        order = np.argsort(X, axis=0, kind="stable")
+        ones = np.ones(len(X))
+
         def propose(node):
             idx, depth = frontier[node]
             if self.depth is not None and depth >= self.depth:
                 return
-            s = _best_split(X[idx], g[idx], np.ones(len(idx)), self.lam, self.min_leaf, 0.0, _sq_score)
+            mask = np.zeros(len(X), dtype=bool)
+            mask[idx] = True
+            s = _best_split(X, g, ones, self.lam, self.min_leaf, 0.0, _sq_score, order, mask)
             if s is not None and s[2] > 1e-12:
                 splits[node] = s
 
