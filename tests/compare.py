@@ -62,7 +62,7 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str] | None = None):
     got = spark_df.toPandas()
     cols = list(got.columns)
     missing = [c for c in cols if c not in expected.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"expected result lacks columns {missing}"
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     if key:
         ki = [cols.index(k) for k in key]
