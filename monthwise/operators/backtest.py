@@ -73,7 +73,11 @@ def series_state(panel: DataFrame, value: str = "y", scope: list[str] | None = N
                               for k in range(LOOKBACK)]).alias(f"{period}_sums"))
         aggs.append(F.array(*[F.count(F.when(back == k, F.lit(1)))
                               for k in range(LOOKBACK)]).alias(f"{period}_cnts"))
-    state = panel.groupBy(*scope, "key", *RUN_COLUMNS).agg(*aggs)
+    # run columns are constant per scope: carry them instead of grouping by
+    # them, so the state is hash-partitioned by (scope, key) alone and every
+    # later per-key step reuses that partitioning
+    aggs += [F.first(c).alias(c) for c in RUN_COLUMNS]
+    state = panel.groupBy(*scope, "key").agg(*aggs)
     fallback = (F.col("n_train") < 3) | (F.col("n_val") == 0)
     return state.withColumn("fallback", fallback)
 
@@ -105,12 +109,12 @@ def simple_predictions(state: DataFrame, scope: list[str] | None = None,
         for p, oc in PERIODS
     ])
     fallback = F.col("fallback") if honour_fallback else F.lit(False)
-    o = state.select(*scope, "key", fallback.alias("fallback"), F.explode(per_origin).alias("o"),
+    o = state.select(*scope, "key", fallback.alias("fallback"), F.explode(per_origin).alias("o"), "series",
                      *(["candidates"] if "candidates" in state.columns else []))
     o = o.where(F.col("o.period").isin(*periods))
     o = o.where(~F.col("fallback") | (F.col("o.period") == "forecasting"))
     extra = ["candidates"] if "candidates" in state.columns else []
-    steps = o.select(*scope, "key", "fallback", "o", *extra,
+    steps = o.select(*scope, "key", "fallback", "o", "series", *extra,
                      F.explode(F.sequence(F.lit(1), F.col("o.steps"))).alias("h"))
     h = F.col("h")
     naive = F.col("o.naive")
@@ -122,9 +126,10 @@ def simple_predictions(state: DataFrame, scope: list[str] | None = None,
     cands = F.array(*[F.struct(F.lit(m).alias("model"), F.lit(i + 1).alias("priority"),
                                formulas[m].cast("double").alias("pred"))
                       for i, m in enumerate(models)])
+    target = F.add_months(F.col("o.origin"), h)
     rows = steps.select(
         *scope, "key", "fallback", *extra, F.col("o.period").alias("period"), F.col("o.origin").alias("origin"), "h",
-        F.add_months(F.col("o.origin"), h).alias("date"), F.explode(cands).alias("c"),
+        target.alias("date"), F.try_element_at("series", target).alias("actual"), F.explode(cands).alias("c"),
     )
     rows = rows.where(~F.col("fallback") | (F.col("c.model") == "Naive"))
     priority = F.col("c.priority")
@@ -135,7 +140,7 @@ def simple_predictions(state: DataFrame, scope: list[str] | None = None,
         rows = rows.withColumn("_prio", routed).where(F.col("_prio").isNotNull() | F.col("fallback"))
         priority = F.coalesce(F.col("_prio"), F.col("c.priority"))
     return rows.select(*scope, "key", F.col("c.model").alias("model"), priority.cast("int").alias("priority"),
-                       "period", "origin", "h", "date", F.col("c.pred").alias("pred"))
+                       "period", "origin", "h", "date", F.col("c.pred").alias("pred"), "actual")
 
 
 def model_errors(preds: DataFrame, state: DataFrame, scope: list[str] | None = None) -> DataFrame:
@@ -148,38 +153,45 @@ def model_errors(preds: DataFrame, state: DataFrame, scope: list[str] | None = N
     (a - f) / a (0 when a = 0); if the non-zero biases share one sign it is
     1 + (sum a / sum f - 1) / 2, else 1; also 1 for a zero sum or a missing
     prediction.
+
+    One aggregation per (scope, key, model): the testing months' (a, f)
+    pairs (a handful per series) are kept as an array so the adjusted error
+    can use the factor computed in the same pass. Predictions that carry
+    their ``actual`` need no lookup; others read it from the state.
     """
     scope = list(scope or [])
-    st = state.where(~F.col("fallback")).select(*scope, "key", "series")
-    p = preds.where(F.col("period").isin("validation", "testing")).join(st, [*scope, "key"])
-    a = F.try_element_at("series", F.col("date"))
-    f = F.col("pred")
-    p = p.select(*scope, "key", "model", "priority", "period", a.alias("a"), f.alias("f"))
+    # fallback series have no validation or testing predictions at all
+    p = preds.where(F.col("period").isin("validation", "testing"))
+    if "actual" not in p.columns:
+        st = state.where(~F.col("fallback")).select(*scope, "key", "series")
+        p = p.join(st, [*scope, "key"]).withColumn("actual", F.try_element_at("series", F.col("date")))
+    a, f = F.col("actual"), F.col("pred")
     is_val = F.col("period") == "validation"
     is_test = F.col("period") == "testing"
-    seen = is_val & F.col("a").isNotNull()
-    bias = F.when(F.col("a") == 0, F.lit(0.0)).otherwise((F.col("a") - F.col("f")) / F.col("a"))
-    w = Window.partitionBy(*scope, "key", "model")
-    sa = F.sum(F.when(seen, F.col("a"))).over(w)
-    sf = F.sum(F.when(seen, F.col("f"))).over(w)
-    npos = F.count(F.when(seen & (bias > 0), F.lit(1))).over(w)
-    nneg = F.count(F.when(seen & (bias < 0), F.lit(1))).over(w)
-    nnull = F.count(F.when(seen & F.col("f").isNull(), F.lit(1))).over(w)
+    seen = is_val & a.isNotNull()
+    bias = F.when(a == 0, F.lit(0.0)).otherwise((a - f) / a)
+    a0, f0 = F.coalesce(a, F.lit(0.0)), F.coalesce(f, F.lit(0.0))
+    e = p.groupBy(*scope, "key", "model", "priority").agg(
+        F.avg(F.when(is_val, F.abs(a0 - f0))).alias("val_error"),
+        F.avg(F.when(is_test, F.abs(a0 - f0))).alias("test_error"),
+        F.collect_list(F.when(is_test, F.struct(a0.alias("a"), f.alias("f")))).alias("_test"),
+        F.sum(F.when(seen, a)).alias("_sa"), F.sum(F.when(seen, f)).alias("_sf"),
+        F.count(F.when(seen & (bias > 0), F.lit(1))).alias("_npos"),
+        F.count(F.when(seen & (bias < 0), F.lit(1))).alias("_nneg"),
+        F.count(F.when(seen & f.isNull(), F.lit(1))).alias("_nnull"),
+        (F.count_if(f.isNull()) == 0).alias("complete"),
+    )
+    sa, sf = F.col("_sa"), F.col("_sf")
     factor = (
-        F.when((nnull > 0) | sa.isNull() | (sa == 0) | (sf == 0) | ((npos > 0) & (nneg > 0)), F.lit(1.0))
+        F.when((F.col("_nnull") > 0) | sa.isNull() | (sa == 0) | (sf == 0)
+               | ((F.col("_npos") > 0) & (F.col("_nneg") > 0)), F.lit(1.0))
         .otherwise(F.lit(1.0) + (sa / sf - F.lit(1.0)) / F.lit(2.0))
     )
-    p = p.withColumn("bias_factor", factor)
-    a0, f0 = F.coalesce("a", F.lit(0.0)), F.coalesce("f", F.lit(0.0))
-    err = F.abs(a0 - f0)
-    adj_err = F.abs(a0 - F.coalesce(F.col("f") * F.col("bias_factor"), F.lit(0.0)))
-    e = p.groupBy(*scope, "key", "model", "priority").agg(
-        F.avg(F.when(is_val, err)).alias("val_error"),
-        F.avg(F.when(is_test, err)).alias("test_error"),
-        F.avg(F.when(is_test, adj_err)).alias("adj_test_error"),
-        F.first("bias_factor").alias("bias_factor"),
-        (F.count_if(F.col("f").isNull()) == 0).alias("complete"),
-    )
+    e = e.withColumn("bias_factor", factor)
+    n_test = F.size("_test")
+    adj_sum = F.aggregate("_test", F.lit(0.0),
+                          lambda acc, x: acc + F.abs(x["a"] - F.coalesce(x["f"] * F.col("bias_factor"), F.lit(0.0))))
+    e = e.withColumn("adj_test_error", F.when(n_test > 0, adj_sum / n_test))
     return e.select(
         *scope, "key", "model", "priority", "val_error", "test_error", "adj_test_error",
         (F.col("val_error") + F.col("test_error")).alias("total_error_raw"),

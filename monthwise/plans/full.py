@@ -38,8 +38,8 @@ class RoutedRun:
                  models: list[str] | None = None):
         p = fm.with_candidates(bt.with_run(panel, window), rules, models)
         self.panel = p
-        self.state = bt.series_state(p, value=value)
-        simple = bt.simple_predictions(self.state)
+        self.state = cut_lineage(bt.series_state(p, value=value))
+        simple = bt.simple_predictions(self.state).drop("actual")
         fitted = cut_lineage(fm.fitted_predictions(p.where(fm.needs_fit(F.col("candidates"))), value))
         trees = cut_lineage(fm.tree_outputs(p, value))
         tree_preds = trees.where(F.col("kind") == "pred").select(

@@ -19,6 +19,7 @@ from monthwise.operators import features as ft
 from monthwise.operators import panel as pn
 from monthwise.operators.prepare import prepare_supplied_panel as _prepare
 from monthwise.plans.common import run_label, store
+from monthwise.session import cut_lineage
 from monthwise.sources import read_table
 
 W = DEFAULT_WINDOW
@@ -163,8 +164,11 @@ class SimpleRun:
                  scope: list[str] | None = None, with_run: bool = True):
         self.scope = list(scope or [])
         p = bt.with_run(panel, window) if with_run else panel
-        self.state = bt.series_state(p, value=value, scope=self.scope)
-        self.preds = bt.simple_predictions(self.state, self.scope)
+        # the state feeds predictions, errors and results: materialise it once
+        self.state = cut_lineage(bt.series_state(p, value=value, scope=self.scope))
+        # one exchange by key; errors, champions and the per-key maps all
+        # aggregate by key and reuse it
+        self.preds = bt.simple_predictions(self.state, self.scope).repartition(*self.scope, "key")
         self.errors = bt.model_errors(self.preds, self.state, self.scope)
         self.results = bt.series_results(self.state, self.preds, self.errors, self.scope)
 
