@@ -140,6 +140,10 @@ def grow_level_wise(X, rows, g, h, lam, max_depth, min_leaf, min_hess, gamma=0.0
     p = X.shape[1]
     n_s = T * m
     xs = X[rows].reshape(n_s, p)
+    # rank of each value within its feature, computed once per fit
+    n_rank = X.shape[0]
+    feature_ranks = np.argsort(np.argsort(X, axis=0, kind="stable"), axis=0, kind="stable")
+    ranks = feature_ranks[rows].reshape(n_s, p).astype(np.int64)
     gs, hs = g.reshape(n_s).astype(float), h.reshape(n_s).astype(float)
     cap = T * (2 * m + 1)
     feature = np.full(cap, -1)
@@ -175,7 +179,9 @@ def grow_level_wise(X, rows, g, h, lam, max_depth, min_leaf, min_hess, gamma=0.0
             f_idx = np.repeat(np.arange(p), A)
             nd_all = np.tile(nd, p)
             xv = xs[act].T.ravel()
-            order = np.lexsort((xv, nd_all, f_idx))
+            # one integer sort key per (feature, node, value rank)
+            sort_key = (f_idx * n_nodes + nd_all) * n_rank + ranks[act].T.ravel()
+            order = np.argsort(sort_key, kind="stable")
             so_f, so_n, so_x = f_idx[order], nd_all[order], xv[order]
             cg = np.cumsum(np.tile(ga, p)[order])
             ch = np.cumsum(np.tile(ha, p)[order])
