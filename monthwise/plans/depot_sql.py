@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the depot-line jobs in ``depot.py``."""
 
-from monthwise.plans.supplied_sql import SIMPLE_BACKTEST_BODY
+from monthwise.plans.supplied_sql import SIMPLE_BACKTEST_BODY, SUMMARY_COLUMNS_SQL
 
 # Depot lines with the parsed day, number and key.
 DEPOT_LINES_CTE = r"""
@@ -62,4 +62,4 @@ DEPOT_PANEL_CTE = DEPOT_LINES_CTE + f"""
 
 PREPARE_DEPOT_PANEL_SQL = DEPOT_PANEL_CTE + "SELECT key, date, y AS unitssold, seasonal, hist_range FROM panel"
 
-DEPOT_SIMPLE_FORECAST_SQL = DEPOT_PANEL_CTE + SIMPLE_BACKTEST_BODY + "SELECT * FROM summary"
+DEPOT_SIMPLE_FORECAST_SQL = DEPOT_PANEL_CTE + SIMPLE_BACKTEST_BODY + f"SELECT {SUMMARY_COLUMNS_SQL} FROM summary"

@@ -95,3 +95,45 @@ SELECT r.request_id, r.user_name, count(q.key) AS series
 FROM ok r LEFT JOIN qualified q USING (request_id)
 GROUP BY r.request_id, r.user_name
 """
+
+_LABEL = ("CASE WHEN n >= 36 THEN '36+' WHEN n >= 25 THEN '25–36' WHEN n >= 13 THEN '13–24' "
+          "WHEN n >= 7 THEN '7–12' ELSE '<6' END")
+
+
+def _node_request_simple_sql() -> str:
+    from monthwise.plans.supplied_sql import SCOPED_BACKTEST_BODY, SUMMARY_COLUMNS_SQL
+    return CHECKED_REQUESTS_CTE + """
+, ok AS (SELECT * FROM checked WHERE reason IS NULL AND source_table = 'node_sales')
+, node AS (SELECT map_from_entries([('date', date), ('platform', Platform), ('business_unit', business_unit),
+                                    ('small_c', small_c), ('brand', brand), ('basepack', CAST(basepack AS VARCHAR)),
+                                    ('sales_actual', CAST(sales_actual AS VARCHAR)), ('node', Node),
+                                    ('loaded_at', CAST(loaded_at AS VARCHAR))]) AS m FROM node_sales)
+, req_rows AS (
+  SELECT r.request_id AS sc, """ + _KEY + """ AS key,
+         CAST(date_trunc('month', """ + _DAY_ISO.format(t="s.m[lower(trim(r.date_col))]") + """) AS DATE) AS date,
+         TRY_CAST(s.m[lower(trim(r.target_col))] AS DOUBLE) AS v
+  FROM ok r CROSS JOIN node s
+)
+, req_monthly AS (
+  SELECT sc, key, date,
+         coalesce(sum(CASE WHEN lower(CAST(v AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE v END), 0.0) AS y
+  FROM req_rows WHERE key IS NOT NULL AND date IS NOT NULL GROUP BY sc, key, date
+)
+, req_counted AS (
+  SELECT *, count(*) OVER (PARTITION BY sc, key) AS n, min(date) OVER (PARTITION BY sc, key) AS first_seen
+  FROM req_monthly
+)
+, spanel AS (
+  SELECT c.sc, c.key, c.date, c.y,
+         CASE WHEN starts_with(trim(upper(coalesce(r.seasonal_default, 'NA'))), 'Y') THEN 'Y' ELSE 'N' END AS seasonal,
+         """ + _LABEL + """ AS hist_range
+  FROM req_counted c JOIN ok r ON r.request_id = c.sc
+  WHERE c.first_seen <= r.fc
+    AND (r.hist_filter IS NULL OR """ + _LABEL + """ = r.hist_filter)
+    AND (r.debug_keys IS NULL OR len(r.debug_keys) = 0 OR list_contains(r.debug_keys, c.key))
+)
+, runs AS (SELECT request_id AS sc, vc, tc, fc, horizon AS h FROM ok)
+""" + SCOPED_BACKTEST_BODY + f"SELECT sc AS request_id, {SUMMARY_COLUMNS_SQL} FROM summary"
+
+
+NODE_SIMPLE_REQUEST_SQL = _node_request_simple_sql()

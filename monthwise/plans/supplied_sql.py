@@ -215,108 +215,115 @@ FROM panel p JOIN k USING (key)
 # ------------------------------------------------------------ simple backtest
 
 # Split sizes, Naive values, window means and predictions, written as plain
-# joins of each target month against the panel rows a model may see.
-SIMPLE_BACKTEST_BODY = """
+# joins of each target month against the panel rows a model may see. The
+# body reads ``spanel(sc, key, date, y, seasonal, hist_range)`` and
+# ``runs(sc, vc, tc, fc, h)``: ``sc`` scopes independent runs (one request
+# each, or a single constant run).
+SCOPED_BACKTEST_BODY = """
 , origins AS (
-  SELECT * FROM (VALUES ('validation', DATE '2024-06-01', 3), ('testing', DATE '2024-09-01', 3),
-                        ('forecasting', DATE '2024-12-01', 3)) t(period, origin, steps)
+  SELECT sc, 'validation' AS period, vc AS origin, CAST(datediff('month', vc, tc) AS INTEGER) AS steps FROM runs
+  UNION ALL SELECT sc, 'testing', tc, CAST(datediff('month', tc, fc) AS INTEGER) FROM runs
+  UNION ALL SELECT sc, 'forecasting', fc, CAST(h AS INTEGER) FROM runs
 )
 , keys AS (
-  SELECT key, min(date) AS first_month, min(seasonal) AS seasonal, min(hist_range) AS hist_range,
-    count(*) FILTER (WHERE date <= DATE '2024-06-01') AS n_train,
-    count(*) FILTER (WHERE date > DATE '2024-06-01' AND date <= DATE '2024-09-01') AS n_val,
-    count(*) FILTER (WHERE date > DATE '2024-09-01' AND date <= DATE '2024-12-01') AS n_test,
-    count(*) FILTER (WHERE date <= DATE '2024-12-01') AS n_hist
-  FROM panel GROUP BY key
+  SELECT p.sc, p.key, min(p.date) AS first_month, min(p.seasonal) AS seasonal, min(p.hist_range) AS hist_range,
+    count(*) FILTER (WHERE p.date <= r.vc) AS n_train,
+    count(*) FILTER (WHERE p.date > r.vc AND p.date <= r.tc) AS n_val,
+    count(*) FILTER (WHERE p.date > r.tc AND p.date <= r.fc) AS n_test,
+    count(*) FILTER (WHERE p.date <= r.fc) AS n_hist
+  FROM spanel p JOIN runs r ON r.sc = p.sc GROUP BY p.sc, p.key
 )
 , fb AS (SELECT *, (n_train < 3 OR n_val = 0) AS fallback FROM keys)
 , targets AS (
-  SELECT k.key, k.fallback, o.period, o.origin, s.h,
+  SELECT k.sc, k.key, k.fallback, o.period, o.origin, s.h,
          CAST(o.origin + to_months(CAST(s.h AS INTEGER)) AS DATE) AS date
-  FROM fb k CROSS JOIN origins o CROSS JOIN (SELECT unnest(range(1, 4)) AS h) s
+  FROM fb k JOIN origins o ON o.sc = k.sc CROSS JOIN (SELECT unnest(range(1, 121)) AS h) s
   WHERE s.h <= o.steps
 )
 , naive AS (
-  SELECT o.key, o.period, arg_max(p.y, p.date) AS naive
-  FROM (SELECT DISTINCT key, period, origin FROM targets) o JOIN panel p ON p.key = o.key AND p.date <= o.origin
-  GROUP BY o.key, o.period
+  SELECT o.sc, o.key, o.period, arg_max(p.y, p.date) AS naive
+  FROM (SELECT DISTINCT sc, key, period, origin FROM targets) o
+  JOIN spanel p ON p.sc = o.sc AND p.key = o.key AND p.date <= o.origin
+  GROUP BY o.sc, o.key, o.period
 )
 , win AS (
-  SELECT t.key, t.period, t.date,
+  SELECT t.sc, t.key, t.period, t.date,
     avg(p.y) FILTER (WHERE p.date >= t.date - INTERVAL 3 MONTH) AS l3m, avg(p.y) AS l6m
-  FROM targets t JOIN panel p ON p.key = t.key AND p.date <= t.origin AND p.date < t.date
-                             AND p.date >= t.date - INTERVAL 6 MONTH
-  GROUP BY t.key, t.period, t.date
+  FROM targets t JOIN spanel p ON p.sc = t.sc AND p.key = t.key AND p.date <= t.origin AND p.date < t.date
+                               AND p.date >= t.date - INTERVAL 6 MONTH
+  GROUP BY t.sc, t.key, t.period, t.date
 )
 , preds AS (
-  SELECT t.key, m.model, m.priority, t.period, t.date,
+  SELECT t.sc, t.key, m.model, m.priority, t.period, t.date,
     CASE m.model WHEN 'L3M' THEN coalesce(w.l3m, n.naive) WHEN 'L6M' THEN coalesce(w.l6m, n.naive)
                  ELSE n.naive END AS pred
   FROM targets t
   CROSS JOIN (VALUES ('L3M', 1), ('L6M', 2), ('Naive', 3)) m(model, priority)
-  LEFT JOIN naive n ON n.key = t.key AND n.period = t.period
-  LEFT JOIN win w ON w.key = t.key AND w.period = t.period AND w.date = t.date
+  LEFT JOIN naive n ON n.sc = t.sc AND n.key = t.key AND n.period = t.period
+  LEFT JOIN win w ON w.sc = t.sc AND w.key = t.key AND w.period = t.period AND w.date = t.date
   WHERE NOT t.fallback OR (t.period = 'forecasting' AND m.model = 'Naive')
 )
 , scored AS (
-  SELECT pr.*, pa.y AS a FROM preds pr LEFT JOIN panel pa ON pa.key = pr.key AND pa.date = pr.date
+  SELECT pr.*, pa.y AS a FROM preds pr LEFT JOIN spanel pa ON pa.sc = pr.sc AND pa.key = pr.key AND pa.date = pr.date
   WHERE pr.period IN ('validation', 'testing')
 )
 , bias AS (
-  SELECT key, model,
+  SELECT sc, key, model,
     sum(a) FILTER (WHERE period = 'validation' AND a IS NOT NULL) AS sa,
     sum(pred) FILTER (WHERE period = 'validation' AND a IS NOT NULL) AS sf,
     count(*) FILTER (WHERE period = 'validation' AND a IS NOT NULL AND a <> 0 AND (a - pred) / a > 0) AS npos,
     count(*) FILTER (WHERE period = 'validation' AND a IS NOT NULL AND a <> 0 AND (a - pred) / a < 0) AS nneg
-  FROM scored GROUP BY key, model
+  FROM scored GROUP BY sc, key, model
 )
 , factor AS (
-  SELECT key, model,
+  SELECT sc, key, model,
     CASE WHEN sa IS NULL OR sa = 0 OR sf = 0 OR (npos > 0 AND nneg > 0) THEN 1.0
          ELSE 1 + (sa / sf - 1) / 2 END AS bias_factor
   FROM bias
 )
 , errs AS (
-  SELECT s.key, s.model, min(s.priority) AS priority,
+  SELECT s.sc, s.key, s.model, min(s.priority) AS priority,
     avg(abs(coalesce(s.a, 0) - coalesce(s.pred, 0))) FILTER (WHERE s.period = 'validation') AS val_error,
     avg(abs(coalesce(s.a, 0) - coalesce(s.pred, 0))) FILTER (WHERE s.period = 'testing') AS test_error,
     avg(abs(coalesce(s.a, 0) - coalesce(s.pred * f.bias_factor, 0))) FILTER (WHERE s.period = 'testing')
       AS adj_test_error,
     min(f.bias_factor) AS bias_factor
-  FROM scored s JOIN factor f ON f.key = s.key AND f.model = s.model
-  GROUP BY s.key, s.model
+  FROM scored s JOIN factor f ON f.sc = s.sc AND f.key = s.key AND f.model = s.model
+  GROUP BY s.sc, s.key, s.model
 )
 , errors AS (
-  SELECT key, model, priority, val_error, test_error, adj_test_error,
+  SELECT sc, key, model, priority, val_error, test_error, adj_test_error,
          val_error + test_error AS total_error_raw, val_error + adj_test_error AS total_error_adj, bias_factor
   FROM errs
 )
 , ranked AS (
   SELECT *,
-    row_number() OVER (PARTITION BY key ORDER BY round(total_error_raw, 6), priority) AS r_raw,
-    row_number() OVER (PARTITION BY key ORDER BY round(total_error_adj, 6), priority) AS r_adj
+    row_number() OVER (PARTITION BY sc, key ORDER BY round(total_error_raw, 6), priority) AS r_raw,
+    row_number() OVER (PARTITION BY sc, key ORDER BY round(total_error_adj, 6), priority) AS r_adj
   FROM errors
 )
 , champs AS (
-  SELECT a.key, a.model AS best_model_raw, b.model AS best_model_bias_adj,
+  SELECT a.sc, a.key, a.model AS best_model_raw, b.model AS best_model_bias_adj,
          a.bias_factor AS raw_factor, b.bias_factor AS adj_factor
-  FROM ranked a JOIN ranked b ON a.key = b.key AND a.r_raw = 1 AND b.r_adj = 1
+  FROM ranked a JOIN ranked b ON a.sc = b.sc AND a.key = b.key AND a.r_raw = 1 AND b.r_adj = 1
 )
 , grid AS (
-  SELECT k.key, k.seasonal, k.hist_range, k.fallback,
-         CAST(unnest(generate_series(k.first_month, DATE '2025-03-01', INTERVAL 1 MONTH)) AS DATE) AS date
-  FROM fb k
+  SELECT k.sc, k.key, k.seasonal, k.hist_range, k.fallback, r.vc, r.tc, r.fc,
+         CAST(unnest(generate_series(k.first_month, CAST(r.fc + to_months(CAST(r.h AS INTEGER)) AS DATE),
+                                     INTERVAL 1 MONTH)) AS DATE) AS date
+  FROM fb k JOIN runs r ON r.sc = k.sc
 )
 , rows AS (
   SELECT g.*, pa.y AS actual_value,
-    CASE WHEN g.date <= DATE '2024-06-01' THEN 'train' WHEN g.date <= DATE '2024-09-01' THEN 'validation'
-         WHEN g.date <= DATE '2024-12-01' THEN 'testing' ELSE 'forecasting' END AS period,
+    CASE WHEN g.date <= g.vc THEN 'train' WHEN g.date <= g.tc THEN 'validation'
+         WHEN g.date <= g.fc THEN 'testing' ELSE 'forecasting' END AS period,
     coalesce(c.best_model_raw, 'Naive') AS best_model_raw, coalesce(c.best_model_bias_adj, 'Naive') AS best_model_bias_adj,
     coalesce(c.raw_factor, 1.0) AS raw_factor, coalesce(c.adj_factor, 1.0) AS adj_factor
-  FROM grid g LEFT JOIN panel pa ON pa.key = g.key AND pa.date = g.date LEFT JOIN champs c ON c.key = g.key
+  FROM grid g LEFT JOIN spanel pa ON pa.sc = g.sc AND pa.key = g.key AND pa.date = g.date
+  LEFT JOIN champs c ON c.sc = g.sc AND c.key = g.key
 )
 , summary AS (
-  SELECT r.date, r.key, r.seasonal, r.hist_range, r.actual_value,
+  SELECT r.sc, r.date, r.key, r.seasonal, r.hist_range, r.actual_value,
     CASE WHEN r.period <> 'train' THEN p1.pred END AS fcst_best_raw_model_unadjusted,
     CASE WHEN r.period IN ('testing', 'forecasting') THEN p1.pred * r.raw_factor
          WHEN r.period = 'validation' THEN p1.pred END AS fcst_best_raw_model_adjusted,
@@ -324,11 +331,19 @@ SIMPLE_BACKTEST_BODY = """
          WHEN r.period = 'validation' THEN p2.pred END AS fcst_best_adj_model_adjusted,
     r.best_model_raw, r.best_model_bias_adj, r.period
   FROM rows r
-  LEFT JOIN preds p1 ON p1.key = r.key AND p1.date = r.date AND p1.model = r.best_model_raw
-  LEFT JOIN preds p2 ON p2.key = r.key AND p2.date = r.date AND p2.model = r.best_model_bias_adj
+  LEFT JOIN preds p1 ON p1.sc = r.sc AND p1.key = r.key AND p1.date = r.date AND p1.model = r.best_model_raw
+  LEFT JOIN preds p2 ON p2.sc = r.sc AND p2.key = r.key AND p2.date = r.date AND p2.model = r.best_model_bias_adj
 )
 """
 
+# The standard run as one scope over the prepared panel.
+STANDARD_RUN_CTE = """
+, spanel AS (SELECT 0 AS sc, key, date, y, seasonal, hist_range FROM panel)
+, runs AS (SELECT 0 AS sc, DATE '2024-06-01' AS vc, DATE '2024-09-01' AS tc, DATE '2024-12-01' AS fc, 3 AS h)
+"""
+
+SIMPLE_BACKTEST_BODY = STANDARD_RUN_CTE + SCOPED_BACKTEST_BODY
+
 SIMPLE_BACKTEST_CTE = PREPARED_PANEL_CTE + SIMPLE_BACKTEST_BODY
 
 NAIVE_FORECAST_SQL = PREPARED_PANEL_CTE + """
@@ -360,9 +375,14 @@ SIMPLE_MODEL_ERRORS_SQL = SIMPLE_BACKTEST_CTE + """
 SELECT key, model, val_error, test_error, adj_test_error, total_error_raw, total_error_adj, bias_factor FROM errors
 """
 
-SIMPLE_CHAMPIONS_SQL = SIMPLE_BACKTEST_CTE + "SELECT * FROM champs"
+SIMPLE_CHAMPIONS_SQL = SIMPLE_BACKTEST_CTE + """
+SELECT key, best_model_raw, best_model_bias_adj, raw_factor, adj_factor FROM champs
+"""
+
+SUMMARY_COLUMNS_SQL = """date, key, seasonal, hist_range, actual_value, fcst_best_raw_model_unadjusted,
+  fcst_best_raw_model_adjusted, fcst_best_adj_model_adjusted, best_model_raw, best_model_bias_adj, period"""
 
-SIMPLE_MODEL_FORECAST_SQL = SIMPLE_BACKTEST_CTE + "SELECT * FROM summary"
+SIMPLE_MODEL_FORECAST_SQL = SIMPLE_BACKTEST_CTE + f"SELECT {SUMMARY_COLUMNS_SQL} FROM summary"
 
 SIMPLE_DETAIL_TABLE_SQL = SIMPLE_BACKTEST_CTE + """
 , f AS (SELECT key, model, bias_factor FROM errors)
