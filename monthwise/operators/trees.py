@@ -125,6 +125,142 @@ def grow_depthwise(X, g, h, lam, max_depth, min_leaf, min_hess, leaf_value, impo
     return t
 
 
+def _split_search(xs, ranks, gs, hs, node, act, n_nodes, n_rank, lam, min_leaf, min_hess, min_split,
+                  allowed=None, owner=None):
+    """Best split of every node that holds one of the samples ``act``, all
+    nodes and features in one pass: samples are sorted by (feature, node,
+    value rank), prefix sums give each candidate's left and right totals,
+    and the best position per node wins. Returns per-node arrays
+    (gain, feature, threshold) of length ``n_nodes``."""
+    p = xs.shape[1]
+    nd = node[act]
+    ga, ha = gs[act], hs[act]
+    Gt = np.bincount(nd, weights=ga, minlength=n_nodes)
+    Ht = np.bincount(nd, weights=ha, minlength=n_nodes)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        parent_score = np.where(Ht + lam > 0, Gt * Gt / (Ht + lam), 0.0)
+    A = len(act)
+    f_idx = np.repeat(np.arange(p), A)
+    nd_all = np.tile(nd, p)
+    xv = xs[act].T.ravel()
+    # one integer sort key per (feature, node, value rank)
+    sort_key = (f_idx * n_nodes + nd_all) * n_rank + ranks[act].T.ravel()
+    order = np.argsort(sort_key, kind="stable")
+    so_f, so_n, so_x = f_idx[order], nd_all[order], xv[order]
+    cg = np.cumsum(np.tile(ga, p)[order])
+    ch = np.cumsum(np.tile(ha, p)[order])
+    brk = np.r_[True, (so_n[1:] != so_n[:-1]) | (so_f[1:] != so_f[:-1])]
+    start = np.flatnonzero(brk)
+    seg = np.cumsum(brk) - 1
+    GL = cg - np.r_[0.0, cg][start][seg]
+    HL = ch - np.r_[0.0, ch][start][seg]
+    GR, HR = Gt[so_n] - GL, Ht[so_n] - HL
+    HT = Ht[so_n]
+    nxt_x = np.r_[so_x[1:], np.inf]
+    # sample counts are Hessian sums (h is 1 for a sample, 0 for a padding
+    # row), so zero-weight rows never make a split valid
+    valid = np.r_[~brk[1:], False] & (nxt_x > so_x) & (HL >= min_leaf) & (HT - HL >= min_leaf) \
+        & (HL >= min_hess) & (HR >= min_hess) & (HT >= min_split) & (HL + lam > 0) & (HR + lam > 0)
+    if allowed is not None:
+        valid &= allowed[owner[so_n], so_f]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(valid, GL * GL / (HL + lam) + GR * GR / (HR + lam) - parent_score[so_n], -np.inf)
+    o2 = np.lexsort((so_f, -gain, so_n))
+    first = np.r_[True, so_n[o2][1:] != so_n[o2][:-1]]
+    cand = o2[first]
+    cn = so_n[cand]
+    best_gain = np.full(n_nodes, -np.inf)
+    best_f = np.full(n_nodes, -1)
+    best_t = np.zeros(n_nodes)
+    best_gain[cn] = gain[cand]
+    best_f[cn] = so_f[cand]
+    best_t[cn] = (so_x[cand] + nxt_x[cand]) / 2.0
+    return best_gain, best_f, best_t
+
+
+def grow_leaf_wise(X, rows, g, h, resid, lam, num_leaves, min_leaf, max_depth=None, cols=None):
+    """Grow T trees best-first at once: at every step each tree splits its
+    open leaf with the largest gain, until it has ``num_leaves`` leaves or
+    no split gains. Leaf values are the medians of ``resid`` over the
+    weighted samples they hold. Returns the same tuple as
+    ``grow_level_wise``, with split counts per (tree, feature) last."""
+    T, m = rows.shape
+    p = X.shape[1]
+    n_s = T * m
+    xs = X[rows].reshape(n_s, p)
+    n_rank = X.shape[0]
+    ranks = np.argsort(np.argsort(X, axis=0, kind="stable"), axis=0, kind="stable")[rows].reshape(n_s, p)
+    gs, hs, rs = g.reshape(n_s).astype(float), h.reshape(n_s).astype(float), resid.reshape(n_s).astype(float)
+    cap = T * (2 * num_leaves + 1)
+    feature = np.full(cap, -1)
+    thr = np.zeros(cap)
+    left = np.full(cap, -1)
+    right = np.full(cap, -1)
+    owner = np.zeros(cap, dtype=int)
+    owner[:T] = np.arange(T)
+    depth = np.zeros(cap, dtype=int)
+    open_gain = np.full(cap, -np.inf)
+    best_f = np.full(cap, -1)
+    best_t = np.zeros(cap)
+    n_nodes = T
+    node = np.repeat(np.arange(T), m)
+    counts = np.zeros((T, p))
+    allowed = None
+    if cols is not None:
+        allowed = np.zeros((T, p), dtype=bool)
+        allowed[np.arange(T)[:, None], cols] = True
+    cand = np.arange(T)
+    n_leaves = np.ones(T, dtype=int)
+    for _ in range(num_leaves):
+        if len(cand):
+            is_cand = np.zeros(n_nodes, dtype=bool)
+            is_cand[cand] = True
+            act = np.flatnonzero(is_cand[node] & (hs > 0))
+            if len(act):
+                bg, bf, bt = _split_search(xs, ranks, gs, hs, node, act, n_nodes, n_rank, lam, min_leaf, 0.0, 2,
+                                           allowed, owner)
+                if max_depth is not None:
+                    bg[cand[depth[cand] >= max_depth]] = -np.inf
+                open_gain[cand] = bg[cand]
+                best_f[cand], best_t[cand] = bf[cand], bt[cand]
+        og = open_gain[:n_nodes]
+        leaves = np.flatnonzero(np.isfinite(og) & (og > 1e-12))
+        leaves = leaves[n_leaves[owner[leaves]] < num_leaves]
+        if len(leaves) == 0:
+            break
+        o = np.lexsort((-og[leaves], owner[leaves]))
+        first = np.r_[True, owner[leaves][o][1:] != owner[leaves][o][:-1]]
+        split = leaves[o][first]
+        k = len(split)
+        new_left = n_nodes + 2 * np.arange(k)
+        feature[split], thr[split] = best_f[split], best_t[split]
+        left[split], right[split] = new_left, new_left + 1
+        owner[new_left], owner[new_left + 1] = owner[split], owner[split]
+        depth[new_left], depth[new_left + 1] = depth[split] + 1, depth[split] + 1
+        np.add.at(counts, (owner[split], best_f[split]), 1.0)
+        n_leaves[owner[split]] += 1
+        open_gain[split] = -np.inf
+        n_nodes += 2 * k
+        sp = np.zeros(n_nodes, dtype=bool)
+        sp[split] = True
+        movers = np.flatnonzero(sp[node])
+        mn = node[movers]
+        go_left = xs[movers, feature[mn]] <= thr[mn]
+        node[movers] = np.where(go_left, left[mn], right[mn])
+        cand = np.r_[new_left, new_left + 1]
+    value = np.zeros(n_nodes)
+    w = hs > 0
+    nd_w, r_w = node[w], rs[w]
+    o = np.lexsort((r_w, nd_w))
+    nd_s, r_s = nd_w[o], r_w[o]
+    if len(nd_s):
+        brk = np.r_[True, nd_s[1:] != nd_s[:-1]]
+        starts = np.flatnonzero(brk)
+        lens = np.diff(np.r_[starts, len(nd_s)])
+        value[nd_s[starts]] = (r_s[starts + (lens - 1) // 2] + r_s[starts + lens // 2]) / 2.0
+    return (feature[:n_nodes], thr[:n_nodes], left[:n_nodes], right[:n_nodes], value, owner[:n_nodes], counts)
+
+
 def grow_level_wise(X, rows, g, h, lam, max_depth, min_leaf, min_hess, gamma=0.0, min_split=2, cols=None):
     """Grow T depth-wise trees at once, one level at a time.
 
@@ -168,50 +304,8 @@ def grow_level_wise(X, rows, g, h, lam, max_depth, min_leaf, min_hess, gamma=0.0
             act = np.where(is_open[node])[0]
             if len(act) == 0:
                 break
-            nd = node[act]
-            ga, ha = gs[act], hs[act]
-            cnt = np.bincount(nd, minlength=n_nodes)
-            Gt = np.bincount(nd, weights=ga, minlength=n_nodes)
-            Ht = np.bincount(nd, weights=ha, minlength=n_nodes)
-            parent_score = np.where(Ht + lam > 0, Gt * Gt / (Ht + lam), 0.0)
-            # all features at once: sort by (feature, node, value)
-            A = len(act)
-            f_idx = np.repeat(np.arange(p), A)
-            nd_all = np.tile(nd, p)
-            xv = xs[act].T.ravel()
-            # one integer sort key per (feature, node, value rank)
-            sort_key = (f_idx * n_nodes + nd_all) * n_rank + ranks[act].T.ravel()
-            order = np.argsort(sort_key, kind="stable")
-            so_f, so_n, so_x = f_idx[order], nd_all[order], xv[order]
-            cg = np.cumsum(np.tile(ga, p)[order])
-            ch = np.cumsum(np.tile(ha, p)[order])
-            brk = np.r_[True, (so_n[1:] != so_n[:-1]) | (so_f[1:] != so_f[:-1])]
-            start = np.flatnonzero(brk)
-            seg = np.cumsum(brk) - 1
-            base_g = np.r_[0.0, cg][start][seg]
-            base_h = np.r_[0.0, ch][start][seg]
-            GL, HL = cg - base_g, ch - base_h
-            nL = np.arange(len(so_n)) - start[seg] + 1
-            tot = cnt[so_n]
-            GR, HR = Gt[so_n] - GL, Ht[so_n] - HL
-            nxt_same = np.r_[~brk[1:], False]
-            nxt_x = np.r_[so_x[1:], np.inf]
-            valid = nxt_same & (nxt_x > so_x) & (nL >= min_leaf) & (tot - nL >= min_leaf) \
-                & (HL >= min_hess) & (HR >= min_hess) & (tot >= min_split) \
-                & (HL + lam > 0) & (HR + lam > 0)
-            if allowed is not None:
-                valid &= allowed[owner[so_n], so_f]
-            gain = np.where(valid, GL * GL / (HL + lam) + GR * GR / (HR + lam) - parent_score[so_n], -np.inf)
-            o2 = np.lexsort((so_f, -gain, so_n))
-            first = np.r_[True, so_n[o2][1:] != so_n[o2][:-1]]
-            cand = o2[first]
-            cn = so_n[cand]
-            best_gain = np.full(n_nodes, -np.inf)
-            best_f = np.full(n_nodes, -1)
-            best_t = np.zeros(n_nodes)
-            best_gain[cn] = gain[cand]
-            best_f[cn] = so_f[cand]
-            best_t[cn] = (so_x[cand] + nxt_x[cand]) / 2.0
+            best_gain, best_f, best_t = _split_search(
+                xs, ranks, gs, hs, node, act, n_nodes, n_rank, lam, min_leaf, min_hess, min_split, allowed, owner)
             bg = best_gain[open_nodes]
             split = open_nodes[np.isfinite(bg) & (bg / 2.0 - gamma > 1e-12)]
             k = len(split)
@@ -385,6 +479,78 @@ class SquaredBoost:
         return out, np.where(s > 0, imp / np.where(s > 0, s, 1.0), 0.0)
 
 
+def _masked_forest(self, X, Y, M, Xq):
+    """Forests for every column of ``Y`` trained on the rows where ``M`` is 1:
+    each tree draws its bootstrap from its model's rows, padded to a common
+    length with zero-weight rows."""
+    rng = np.random.default_rng(self.seed)
+    n, p = X.shape
+    k = Y.shape[1]
+    nf = self._n_features(p)
+    rows = np.zeros((k * self.n, n), dtype=int)
+    w = np.zeros((k * self.n, n))
+    g = np.zeros((k * self.n, n))
+    cols = []
+    for j in range(k):
+        avail = np.flatnonzero(M[:, j] > 0)
+        for b in range(self.n):
+            t = j * self.n + b
+            draw = rng.choice(avail, len(avail), replace=True)
+            rows[t, :len(draw)] = draw
+            w[t, :len(draw)] = 1.0
+            g[t, :len(draw)] = Y[draw, j]
+            if nf < p:
+                cols.append(np.sort(rng.choice(p, nf, replace=False)))
+    forest = grow_level_wise(X, rows, g, w, 0.0, self.depth, self.min_leaf, 0.0, min_split=self.min_split,
+                             cols=np.array(cols) if cols else None)
+    per_tree = predict_level_wise(forest, Xq)
+    return per_tree.reshape(k, self.n, len(Xq)).mean(axis=1).T
+
+
+def _masked_boost(self, X, Y, M, Xq):
+    """Squared-loss boosting for every column of ``Y`` on the rows where
+    ``M`` is 1, all models grown together each round."""
+    rng = np.random.default_rng(self.seed)
+    n, p = X.shape
+    k = Y.shape[1]
+    base = (Y * M).sum(axis=0) / np.maximum(M.sum(axis=0), 1.0)
+    pred = np.tile(base, (n, 1))
+    out = np.tile(base, (len(Xq), 1))
+    rows = np.tile(np.arange(n), (k, 1))
+    for _ in range(self.n):
+        keep = np.ones(n) if self.subsample >= 1 else (rng.random(n) < self.subsample).astype(float)
+        cols = None if self.colsample >= 1 else np.sort(
+            rng.choice(p, max(1, int(round(self.colsample * p))), replace=False))
+        h = (M * keep[:, None]).T.copy()
+        g = ((Y - pred) * M * keep[:, None]).T.copy()
+        forest = list(grow_level_wise(X, rows, g, h, self.lam, self.depth, 1, self.mcw, gamma=self.gamma,
+                                      cols=None if cols is None else np.tile(cols, (k, 1))))
+        forest[4] = forest[4] * self.lr
+        pred += predict_level_wise(forest, X).T
+        out += predict_level_wise(forest, Xq).T
+    return out
+
+
+def _by_mask_groups(self, X, Y, M, Xq):
+    """Models that share a training mask (one fold's steps) are fitted
+    together on just those rows; the folds run one after another."""
+    out = np.zeros((len(Xq), Y.shape[1]))
+    groups = {}
+    for j in range(Y.shape[1]):
+        groups.setdefault(M[:, j].tobytes(), []).append(j)
+    for cols in groups.values():
+        r = M[:, cols[0]] > 0
+        if r.any():
+            pred, _ = self.fit_predict_many(X[r], Y[r][:, cols], Xq)
+            out[:, cols] = pred
+        else:
+            out[:, cols] = np.nan
+    return out
+
+
+RandomForest.fit_predict_masked = _by_mask_groups
+
+
 class AbsoluteBoost:
     """Leaf-wise boosting with absolute loss: gradients are signs, leaves
     grow best-first up to ``num_leaves``, leaf outputs are residual medians;
@@ -466,6 +632,59 @@ class AbsoluteBoost:
         return np.column_stack(preds), np.array(imps)
 
 
+SquaredBoost.fit_predict_masked = _masked_boost
+
+
+def _masked_sequential(self, X, Y, M, Xq):
+    """One model per column of ``Y`` on the rows where ``M`` is 1."""
+    out = []
+    for j in range(Y.shape[1]):
+        r = M[:, j] > 0
+        out.append(self.fit(X[r], Y[r, j]).predict(Xq))
+    return np.column_stack(out)
+
+
+def _absolute_batched(self, X, Y, M, Xq):
+    """Absolute-loss boosting for every column of ``Y`` on the rows where
+    ``M`` is 1; each round grows all models' trees together, best-first.
+    Returns (predictions q x k, split counts k x p)."""
+    rng = np.random.default_rng(self.seed)
+    n, p = X.shape
+    k = Y.shape[1]
+    base = np.array([np.median(Y[M[:, j] > 0, j]) if (M[:, j] > 0).any() else 0.0 for j in range(k)])
+    pred = np.tile(base, (n, 1))
+    out = np.tile(base, (len(Xq), 1))
+    counts = np.zeros((k, p))
+    rows = np.tile(np.arange(n), (k, 1))
+    for _ in range(self.n):
+        keep = np.ones(n) if self.subsample >= 1 else (rng.random(n) < self.subsample).astype(float)
+        cols = None if self.colsample >= 1 else np.sort(
+            rng.choice(p, max(1, int(round(self.colsample * p))), replace=False))
+        resid = Y - pred
+        h = (M * keep[:, None]).T.copy()
+        g = (np.sign(resid) * M * keep[:, None]).T.copy()
+        forest = list(grow_leaf_wise(X, rows, g, h, resid.T.copy(), self.lam, self.leaves, self.min_leaf,
+                                     self.depth, None if cols is None else np.tile(cols, (k, 1))))
+        forest[4] = forest[4] * self.lr
+        pred += predict_level_wise(forest, X).T
+        out += predict_level_wise(forest, Xq).T
+        counts += forest[6]
+    return out, counts
+
+
+def _absolute_masked(self, X, Y, M, Xq):
+    return _absolute_batched(self, X, Y, M, Xq)[0]
+
+
+def _absolute_many(self, X, Y, Xq):
+    """One absolute-loss model per column of ``Y``, grown together."""
+    return _absolute_batched(self, X, Y, np.ones_like(Y), Xq)
+
+
+AbsoluteBoost.fit_predict_masked = _absolute_masked
+AbsoluteBoost.fit_predict_many = _absolute_many
+
+
 #: Tree families by model name, with their default settings.
 FAMILIES = {
     "RF": RandomForest,
