@@ -26,4 +26,4 @@ def store(spark: SparkSession, df: DataFrame, name: str, label: str) -> DataFram
     rows (reading back cuts the lineage of everything upstream)."""
     path = table_path(spark, name)
     write_run(df, path, label)
-    return read_run(spark, path, label)
+    return read_run(spark, path, label, schema=df.schema)

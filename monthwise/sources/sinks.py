@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_run(df: DataFrame, path: str, run_label: str, fmt: str = "parquet") -> None:
@@ -22,11 +23,16 @@ def write_run(df: DataFrame, path: str, run_label: str, fmt: str = "parquet") ->
     )
 
 
-def read_run(spark: SparkSession, path: str, run_label: str, fmt: str = "parquet") -> DataFrame:
-    """Read back one run label of a table written by ``write_run``."""
+def read_run(spark: SparkSession, path: str, run_label: str, fmt: str = "parquet",
+             schema: StructType | None = None) -> DataFrame:
+    """Read back one run label of a table written by ``write_run``. With
+    the written rows' ``schema`` an empty run reads back as a typed empty
+    DataFrame."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
+    if schema is not None:
+        reader = reader.schema(StructType(list(schema.fields) + [StructField("run", StringType())]))
     return reader.load(path).where(F.col("run") == run_label).drop("run")
 
 
