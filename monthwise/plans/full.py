@@ -72,8 +72,11 @@ def panel_full_forecast(spark: SparkSession, root: str) -> DataFrame:
 def feature_importances(spark, root):
     """Per series and tree model, each feature's importance in the final
     fit averaged over the step models."""
-    run = RoutedRun(supplied_panel(spark, root), read_table(spark, root, "route_rules"))
-    return run.importances
+    # importances come from the tree fits alone; no other model is needed
+    p = fm.with_candidates(bt.with_run(supplied_panel(spark, root), W), read_table(spark, root, "route_rules"))
+    trees = fm.tree_outputs(p, "y")
+    return trees.where(F.col("kind") == "importance").select(
+        "key", "model", "feature", F.col("value").alias("importance"))
 
 
 def detail_table(spark, root):
