@@ -74,7 +74,7 @@ def feature_importances(spark, root):
     fit averaged over the step models."""
     # importances come from the tree fits alone; no other model is needed
     p = fm.with_candidates(bt.with_run(supplied_panel(spark, root), W), read_table(spark, root, "route_rules"))
-    trees = fm.tree_outputs(p, "y")
+    trees = fm.tree_outputs(p, "y", periods=["forecasting"])
     return trees.where(F.col("kind") == "importance").select(
         "key", "model", "feature", F.col("value").alias("importance"))
 
