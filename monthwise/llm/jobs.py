@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm import near_duplicates, paragraph_sketches, quality_rules, tokens
+from monthwise.llm import bit_mixing, near_duplicates, paragraph_sketches, quality_rules, repeated_text, tokens
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +50,14 @@ def version_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     compared = paragraph_sketches.compare_with_next(table(spark, root, "documents"))
     return compared.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                            "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document by a model learned from six sevenths of them."""
+    return bit_mixing.score(table(spark, root, "documents"))
+
+
+def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur again."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return repeated_text.without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
