@@ -106,6 +106,7 @@ class BytePairs:
         for i, b in tokens.items():
             sizes[i + 1] = len(b)
         self.ends = np.cumsum(sizes)
+        self.size = size
         self.bytes = np.frombuffer(b"".join(tokens.get(i, b"") for i in range(size)), np.uint8)
         self._empty_cache()
 

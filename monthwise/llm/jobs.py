@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm import bit_mixing, near_duplicates, paragraph_sketches, quality_rules, repeated_text, tokens
+from monthwise.llm import bit_mixing, near_duplicates, packing, paragraph_sketches, personal_data, quality_rules, repeated_text, tokens
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,3 +61,19 @@ def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur again."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return repeated_text.without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 1024 tokens."""
+    return packing.pack(table(spark, root, "documents"), vocabulary("byte_bpe_50k.json")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts and digest of the rule matches, and all spans."""
+    found = personal_data.find(table(spark, root, "documents").select("doc_id", "text"))
+    by_rule = F.filter("spans", lambda s: s["by_rule"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+    kinds = F.transform(by_rule, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(by_rule).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
