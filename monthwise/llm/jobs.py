@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm import bit_mixing, near_duplicates, packing, paragraph_sketches, personal_data, quality_rules, repeated_text, tokens
+from monthwise.llm import bit_mixing, co_training, language_evidence, near_duplicates, packing, paragraph_sketches, personal_data, quality_rules, repeated_text, tokens
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,10 +24,13 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def quality_labels(spark: SparkSession, root: str) -> DataFrame:
+    return table(spark, root, "labels").select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"))
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts of every document and whether it stays in the corpus."""
-    labels = table(spark, root, "labels").select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"))
-    return quality_rules.judge(table(spark, root, "documents"), labels).select(
+    return quality_rules.judge(table(spark, root, "documents"), quality_labels(spark, root)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 
 
@@ -77,3 +80,24 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     kinds = F.transform(by_rule, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(by_rule).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document and every web page.
+
+    Pages bring markup and an address. Documents have only their source, which
+    stands for the host.
+    """
+    docs = table(spark, root, "documents")
+    pages = language_evidence.page_evidence(table(spark, root, "pages").select("page_id", "url", "html"))
+    rows = pages.unionByName(docs.select("doc_id", "text", F.col("source").alias("host")), allowMissingColumns=True)
+    return language_evidence.identify(rows, docs.select(F.col("lang").alias("language"), "text")).select(
+        "doc_id", "page_id", "language", "probability", "text_language")
+
+
+def classified_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each document is good and that it is toxic, and whether it stays."""
+    labels = table(spark, root, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    scored = co_training.score(table(spark, root, "documents"), labels, ["good", "toxic"], ["source", "lang", "n_chars"])
+    fine = F.coalesce((F.col("good") >= 0.5) & (F.col("toxic") < 0.5), F.lit(True))
+    return scored.select("doc_id", F.col("good").alias("good_chance"), F.col("toxic").alias("toxic_chance"), fine.alias("kept"))

@@ -334,14 +334,15 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     return spans.union(_exact(docs, around, length)).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
 
-def without_repeats(docs: DataFrame, length: int = 200, text_column: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, text_column: str = "text", whole_characters: bool = False) -> DataFrame:
     """``docs`` with what is left of each text when repeated strings are removed.
 
     Every byte goes that a string of ``length`` bytes covers which also starts
     elsewhere in the corpus or the same text, first occurrence included. Adds
-    ``kept`` (binary; a cut may fall inside a character), ``n_bytes``,
-    ``n_removed`` and ``n_spans``, in place of columns of these names. A null
-    text counts as empty. Equal rows are repeats of each other.
+    ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``, in place of
+    columns of these names. A cut may fall inside a character; with
+    ``whole_characters`` the rest of such a character goes too. A null text
+    counts as empty. Equal rows are repeats of each other.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
     names = docs.columns
@@ -356,6 +357,9 @@ def without_repeats(docs: DataFrame, length: int = 200, text_column: str = "text
             for field, step in ((0, 1), (1, -1)):
                 np.add.at(change, borders[owner] + listed.flatten().field(field).to_numpy(), step)
             gone = np.cumsum(change[:-1]) > 0
+            if whole_characters:
+                character = np.cumsum((data & 0xC0) != 0x80)
+                gone = np.bincount(character[gone], minlength=len(data) + 1)[character] > 0
             sums = np.concatenate([[0], np.cumsum(gone)])[borders]
             _, _, of = texts.pieces(gone, borders)
             kept = np.concatenate([[0], np.cumsum(~gone)])[borders]
