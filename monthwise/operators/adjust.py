@@ -59,8 +59,8 @@ def monthly_bands(grid: DataFrame, train_till: dt.date, value: str = "actual_val
 
     On rows up to ``train_till``: centred rolling max and min over
     ``window`` rows (full windows only), forward filled; leading rows with
-    no band yet are dropped; a centred 3-row mean with reflected edges
-    smooths them, and a least-squares line on row position extends them over
+    no band yet are dropped; a centred mean over ``window`` rows with mirrored
+    edges smooths them, and a least-squares line on row position extends them over
     the key's remaining months, floored by the recent band minimum and the
     recent actuals (the lower band also at 0). Keys with fewer than
     ``window`` training rows get no bands.
@@ -84,13 +84,23 @@ def monthly_bands(grid: DataFrame, train_till: dt.date, value: str = "actual_val
     t = t.where(F.col("_up").isNotNull() & F.col("_lo").isNotNull())
 
     def smooth(c: str) -> Column:
-        x = F.col(c)
-        return (F.coalesce(F.lag(x).over(by_key_date()), x) + x + F.coalesce(F.lead(x).over(by_key_date()), x)) / 3
+        """Centred mean over ``window`` rows; beyond its ends the series is mirrored."""
+        every = F.collect_list(c).over(by_key_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        row, n = F.row_number().over(by_key_date()) - 1, F.size(every)
 
+        def at(k: int) -> Column:
+            place = row + k
+            place = F.when(place < 0, -place - 1).when(place >= n, 2 * n - place - 1).otherwise(place)
+            return F.get(every, place)
+
+        return sum((at(k) for k in range(lo_off, hi_off + 1)), F.lit(0.0)) / window
+
+    backwards = Window.partitionBy("key").orderBy(F.col("date").desc())
     t = t.select("key", "date", value, smooth("_up").alias("upper_band"), smooth("_lo").alias("lower_band"),
                  (F.row_number().over(by_key_date()) - 1).alias("_pos"),
-                 F.row_number().over(Window.partitionBy("key").orderBy(F.col("date").desc())).alias("_rdesc"))
+                 F.row_number().over(backwards).alias("_rdesc"), F.count(v).over(backwards).alias("_actuals"))
     recent = F.col("_rdesc") <= window
+    recent_actual = F.when(F.col("_actuals") <= window, v)  # NULL where the month has no actual
     fit = t.groupBy("key").agg(
         F.count(F.lit(1)).alias("_m"), F.max("date").alias("_last"),
         F.coalesce(F.regr_slope("upper_band", "_pos"), F.lit(0.0)).alias("_su"),
@@ -99,7 +109,7 @@ def monthly_bands(grid: DataFrame, train_till: dt.date, value: str = "actual_val
         F.coalesce(F.regr_intercept("lower_band", "_pos"), F.avg("lower_band")).alias("_il"),
         F.min(F.when(recent, F.col("upper_band"))).alias("_minu"),
         F.min(F.when(recent, F.col("lower_band"))).alias("_minl"),
-        F.min(F.when(recent, v)).alias("_amin"), F.max(F.when(recent, v)).alias("_amax"),
+        F.min(recent_actual).alias("_amin"), F.max(recent_actual).alias("_amax"),
     ).join(last_month, "key")
     gap = (month_index("_end") - month_index("_last")).cast("int")
     fut = fit.where(gap > 0).select("*", F.explode(F.sequence(F.lit(1), gap)).alias("_k"))

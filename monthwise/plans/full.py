@@ -92,8 +92,8 @@ def detail_table(spark, root):
 
 
 def _single_model(spark, root, model: str) -> DataFrame:
-    run = RoutedRun(supplied_panel(spark, root), None, models=[model])
-    fitted = fm.fitted_predictions(run.panel, "y")
+    candidates = fm.with_candidates(bt.with_run(supplied_panel(spark, root), W), None, [model])
+    fitted = fm.fitted_predictions(candidates, "y")
     return fitted.select("key", "period", "origin", "h", "date", "pred", "status")
 
 

@@ -31,7 +31,7 @@ def streaming_node_monthly(spark, root):
     label = run_label("node-stream", root)
     changes = table_path(spark, f"node_monthly_changes/{label}")
     ckpt_root = checkpoint_dir(spark) or table_path(spark, "_checkpoints")
-    q = start_node_monthly(read_node_stream(spark, root, "node_sales.parquet"), changes,
+    q = start_node_monthly(read_node_stream(spark, f"{root}/{{node_sales.parquet}}"), changes,
                            f"{ckpt_root}/node_monthly/{label}")
     q.awaitTermination()
     return current_node_monthly(spark, changes)

@@ -4,6 +4,8 @@ other runs alone."""
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -11,16 +13,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 def write_run(df: DataFrame, path: str, run_label: str, fmt: str = "parquet") -> None:
     """Write ``df`` as partition ``run=<run_label>`` of the table at ``path``,
-    replacing only that partition."""
-    (
-        df.withColumn("run", F.lit(run_label))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .partitionBy("run")
-        .format(fmt)
-        .save(path)
-    )
+    replacing only that partition, also when ``df`` is empty."""
+    df.write.mode("overwrite").option("header", True).format(fmt).save(run_path(path, run_label))
+
+
+def run_path(path: str, run_label: str) -> str:
+    """Folder of one run label in the table at ``path``."""
+    return f"{path}/run={quote(run_label, safe=' ')}"
 
 
 def read_run(spark: SparkSession, path: str, run_label: str, fmt: str = "parquet",

@@ -45,13 +45,14 @@ def monthly_node_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_node_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                     files_per_trigger: int | None = None) -> DataFrame:
-    """Node sales files landing in ``folder`` as a stream (in file order)."""
-    r = spark.readStream.schema(NODE_SALES_SCHEMA).option("pathGlobFilter", file_glob)
+def read_node_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Node sales files at ``path`` as a stream, in the order in which they
+    were written. ``path`` is a folder in which files land, or a glob pattern
+    for a table that may be one file or a folder of part files."""
+    r = spark.readStream.schema(NODE_SALES_SCHEMA)
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(files_per_trigger))
-    return r.parquet(folder)
+    return r.parquet(path)
 
 
 def start_node_monthly(stream: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True):

@@ -179,7 +179,7 @@ def test_stream_totals_do_not_depend_on_batches_or_restarts(spark):
         for i in arrived:
             part = glob.glob(f"{staged}/s{i}/part-*.parquet")[0]
             shutil.copy(part, f"{land}/slice{i}.parquet")
-        q = start_node_monthly(read_node_stream(spark, land, "*.parquet", files_per_trigger=1), out, ck)
+        q = start_node_monthly(read_node_stream(spark, land, files_per_trigger=1), out, ck)
         q.awaitTermination()
     batch = sorted(monthly_node_totals(rows).collect())
     streamed = sorted(current_node_monthly(spark, out).collect())
