@@ -14,6 +14,7 @@ the same documents give a plain unigram score beside it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +109,17 @@ def bit_predictions(counts: np.ndarray) -> np.ndarray:
     return paths
 
 
+class Predictions:
+    """Counts that are sent out as they are; each Python process works out the predictions once."""
+
+    def __init__(self, counts: np.ndarray):
+        self.counts = counts
+
+    @cached_property
+    def paths(self) -> np.ndarray:
+        return bit_predictions(self.counts)
+
+
 def total_bits(data: np.ndarray, borders: np.ndarray, paths: np.ndarray) -> np.ndarray:
     """Bits that each text takes. Texts are read side by side, ``STEP`` bytes at a time."""
     size = np.diff(borders)
@@ -180,7 +192,7 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     order = np.argsort(known["token"].to_numpy())
     frequent, logs = known["token"].to_numpy()[order], np.log10(known["n"].to_numpy()[order] + 1.0)
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((frequent, logs, bit_predictions(byte_counts(train))))
+    shared = spark.sparkContext.broadcast((frequent, logs, Predictions(byte_counts(train))))
     schema = StructType([docs.schema["id"], StructField("held_out", BooleanType()), StructField("n_tokens", LongType()), StructField("known", LongType()),
                          StructField("logs", DoubleType()), StructField("bits", DoubleType()), StructField("n_bytes", LongType()), StructField("rare", ArrayType(LongType()))])
 
@@ -196,7 +208,7 @@ def score(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
             rest = rest[np.argsort(owner[rest], kind="stable")]
             yield pa.RecordBatch.from_arrays([
                 rows.column(0), rows.column(2), pa.array(np.bincount(owner, minlength=n)), pa.array(np.bincount(owner[found], minlength=n)),
-                pa.array(np.bincount(owner[found], logs[at[found]], minlength=n)), pa.array(total_bits(data, borders, odds)), pa.array(np.diff(borders)),
+                pa.array(np.bincount(owner[found], logs[at[found]], minlength=n)), pa.array(total_bits(data, borders, odds.paths)), pa.array(np.diff(borders)),
                 pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[rest], np.arange(n + 1)).astype(np.int32)), pa.array(token[rest]))], schema.names)
 
     scored = docs.mapInArrow(run, schema)
