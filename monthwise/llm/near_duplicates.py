@@ -6,8 +6,11 @@ through the inverted lists of its rarest shingles. The size at which lists
 become cheaper than subsets follows from the counted list lengths.
 
 Equal sets count once. The members of a list are first compared with one of
-them; only members that are then still in different groups are compared with
-each other. So a group of many near copies takes one comparison for each copy.
+them, and again with another one while many of them are in different groups.
+Only what is then still apart is compared member by member. So a group of many
+near copies takes a few comparisons for each copy. Before whole sets are
+compared, the counts of their shingles by cell give an upper bound of what they
+share, which rules out most pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +31,10 @@ from monthwise.llm.stored import components, stored
 
 #: Sets from this size on never go through subsets.
 LARGEST_SMALL = 40
+#: Cells in which a set's shingles are counted.
+CELLS = 128
+#: Members of lists are compared with each other when that takes at most so many comparisons for each.
+FEW = 4
 #: At most so many frequent shingles are sent to every task.
 FREQUENT = 100_000
 
@@ -102,15 +109,31 @@ def _each_chunk(docs: DataFrame, fields: list[StructField], make: Callable) -> D
     return docs.select("id", "text").mapInArrow(run, schema)
 
 
+def cell_counts(h: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Shingles of every set by cell, at most 65,535."""
+    n = len(ends) - 1
+    cells = np.repeat(np.arange(n), np.diff(ends)) * CELLS + (h % np.uint64(CELLS)).astype(np.int64)
+    return np.minimum(np.bincount(cells, minlength=n * CELLS), 65_535).astype("<u2").reshape(n, CELLS)
+
+
+def may_link(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the cell counts of two sets leave it open that they link."""
+    full = ((a == 65_535) | (b == 65_535)).any(axis=1)
+    a, b = a.astype(np.int64), b.astype(np.int64)
+    shared = np.minimum(a, b).sum(axis=1)
+    return full | (100 * shared >= percent * (a.sum(axis=1) + b.sum(axis=1) - shared))
+
+
 def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Set size, digest of the set and the first shingles in hash order of every document."""
+    """Set size, digest, cell counts and the first shingles in hash order of every document."""
     def make(data: np.ndarray, borders: np.ndarray) -> list[pa.Array]:
         h, ends = shingle_sets(data, borders, size)
         first = rarest(h, ends, np.zeros(0, np.uint64), percent)
         digests = [hashlib.blake2b(h[a:b].tobytes(), digest_size=16).digest() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        return [pa.array(np.diff(ends)), pa.array(digests, pa.binary()), _long_lists(h[first], np.concatenate([[0], np.cumsum(first)])[ends])]
+        counts = pa.array([x.tobytes() for x in cell_counts(h, ends)], pa.binary())
+        return [pa.array(np.diff(ends)), pa.array(digests, pa.binary()), counts, _long_lists(h[first], np.concatenate([[0], np.cumsum(first)])[ends])]
 
-    return _each_chunk(docs, [StructField("n_shingles", LongType()), StructField("digest", BinaryType()), StructField("keys", ArrayType(LongType()))], make)
+    return _each_chunk(docs, [StructField("n_shingles", LongType()), StructField("digest", BinaryType()), StructField("cells", BinaryType()), StructField("keys", ArrayType(LongType()))], make)
 
 
 def _boundary(sizes: dict[int, int], list_length: float, percent: int) -> int:
@@ -143,12 +166,27 @@ def _keys(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, bounda
     return _each_chunk(docs, [StructField("n", LongType()), StructField("keys", ArrayType(LongType()))], make)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
-    for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"set_{end}")), end)
+    def both(pairs: DataFrame, of: DataFrame, column: str) -> DataFrame:
+        for end in ("a", "b"):
+            pairs = pairs.join(of.select(F.col("id").alias(end), F.col(column).alias(f"set_{end}")), end)
+        return pairs.select("a", "b", "set_a", "set_b")
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(x.as_buffer() for x in batch.column(k)), "<u2").reshape(-1, CELLS) for k in (2, 3))
+            yield batch.select(["a", "b"]).filter(pa.array(may_link(a, b, percent)))
+
+    def make(data: np.ndarray, borders: np.ndarray) -> list[pa.Array]:
+        return [_long_lists(*shingle_sets(data, borders, size))]
+
+    pairs = stored(both(pairs, described, "cells").mapInArrow(possible, pairs.schema).distinct())
+    near = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    sets = stored(_each_chunk(docs.join(near, "id", "left_semi"), [StructField("shingles", ArrayType(LongType()))], make))
+    pairs = both(pairs, sets, "shingles")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+    return pairs.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
@@ -166,8 +204,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     known = docs.where("id IS NOT NULL")
     described = stored(_described(docs, size, percent))
     filled = described.where("n_shingles > 0 AND id IS NOT NULL")
-    firsts = stored(filled.groupBy("digest").agg(F.min("id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("keys").alias("keys")))
-    lists = firsts.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    firsts = stored(filled.groupBy("digest").agg(F.min("id").alias("id"), F.any_value("n_shingles").alias("n")))
+    lists = filled.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     lists = stored(lists)
     total, squares = lists.agg(F.sum("n"), F.sum(F.col("n") * F.col("n"))).first()
     limit = max(30, (total or 0) // FREQUENT)
@@ -182,25 +220,33 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     members = stored(members.join(hubs.select("key", "hub"), "key"))
 
     alike = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    pairs = stored(members.where((F.col("id") != F.col("hub.id")) & alike(F.col("n"), F.col("hub.n")))
-                   .select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct())
-    near = members.select("id").distinct()
-
-    def make(data: np.ndarray, borders: np.ndarray) -> list[pa.Array]:
-        return [_long_lists(*shingle_sets(data, borders, size))]
-
-    sets = stored(_each_chunk(known.join(near, "id", "left_semi"), [StructField("shingles", ArrayType(LongType()))], make))
-    links = stored(_linked(pairs, sets, percent))
-    groups = components(links)
-
-    placed = members.join(groups, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("group"))
-    mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    placed = stored(placed.join(mixed, "key", "left_semi"))
-    other = placed.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "group")))
-    rest = (placed.join(other, "key").where((F.col("group") < F.col("other_group")) & alike(F.col("n"), F.col("other_n")))
-            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
+    first = (members.where((F.col("id") != F.col("hub.id")) & alike(F.col("n"), F.col("hub.n")))
+             .select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct())
+    links = stored(_linked(first, known, filled, size, percent))
+    members, before, turn = members.drop("hub"), None, 0
+    while True:
+        placed = members.join(components(links), "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("group"))
+        mixed = (placed.groupBy("key", "group").agg(F.count("*").cast("double").alias("n")).groupBy("key")
+                 .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).where("n * n > within"))
+        mixed = stored(mixed)
+        held, apart = mixed.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).first()
+        if not held:
+            break
+        members = stored(placed.join(mixed.select("key"), "key", "left_semi"))
+        last = apart <= FEW * held or before is not None and apart > 0.7 * before
+        if last:
+            other = members.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "group")))
+            met = members.join(other, "key").where(F.col("group") < F.col("other_group"))
+        else:
+            hub = F.min_by(F.struct("id", "n", "group"), F.xxhash64("id", F.lit(turn)))
+            met = members.join(members.groupBy("key").agg(hub.alias("hub")), "key").select(
+                "id", "n", "group", *(F.col(f"hub.{c}").alias(f"other_{c}") for c in ("id", "n", "group"))).where(F.col("group") != F.col("other_group"))
+        met = met.where(alike(F.col("n"), F.col("other_n"))).select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+        links = stored(links.union(_linked(met, known, filled, size, percent)))
+        if last:
+            break
+        members, before, turn = members.drop("group"), apart, turn + 1
     copies = filled.select("digest", F.col("id").alias("b")).join(firsts.select("digest", F.col("id").alias("a")), "digest").where("a <> b").select("a", "b")
-    groups = components(links.union(_linked(rest, sets, percent)).union(copies))
+    groups = components(links.union(copies))
     return (described.join(groups, "id", "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id")))
