@@ -268,27 +268,33 @@ def _merged(runs: DataFrame, length: int) -> DataFrame:
 
 
 def _exact(docs: DataFrame, found: DataFrame, length: int) -> DataFrame:
-    """Repeats among all strings around the anchors that neighbours do not settle."""
+    """Repeats among all strings around the anchors that neighbours do not settle.
+
+    Strings around settled anchors with the same bytes only count as partners,
+    as the spans of these anchors are known.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, borders in texts.chunks(batches):
             listed = rows.column(2)
             owner = np.repeat(np.arange(rows.num_rows), np.diff(listed.offsets.to_numpy()))
-            place, low, high = (listed.flatten().field(k).to_numpy() for k in range(3))
+            place, low, high, settled = (listed.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(4))
             n = high - low + 1
             for at in range(0, len(n), 2_000):
                 part = slice(at, at + 2_000)
                 size = n[part]
                 back = np.repeat(low[part], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-                start, of = np.repeat(place[part], size) - back, np.repeat(owner[part], size)
+                start, of, partner = np.repeat(place[part], size) - back, np.repeat(owner[part], size), np.repeat(settled[part], size)
                 begin = borders[of] + start
                 new = np.unique(begin, return_index=True)[1]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(rows.column(0).to_numpy()[of[new]]), pa.array(start[new]),
-                    pa.array(texts.signed(texts.hashes(data, begin[new], begin[new] + length)))], ["row", "start", "string"])
+                    pa.array(texts.signed(texts.hashes(data, begin[new], begin[new] + length))), pa.array(partner[new])],
+                    ["row", "start", "string", "partner"])
 
-    strings = stored(_with_places(docs, found).mapInArrow(run, "row long, start long, string long"))
-    again = strings.distinct().groupBy("string").count().where("count > 1").select("string")
-    return strings.join(again, "string", "left_semi").select("row", F.col("start").alias("begin"), (F.col("start") + length).alias("end")).distinct()
+    strings = stored(_with_places(docs, found).mapInArrow(run, "row long, start long, string long, partner boolean"))
+    where = F.xxhash64("row", "start")
+    again = strings.groupBy("string").agg(F.min(where).alias("one"), F.max(where).alias("other"), F.min("partner").alias("partner")).where("one <> other AND NOT partner").select("string")
+    return strings.where("NOT partner").join(again, "string", "left_semi").select("row", F.col("start").alias("begin"), (F.col("start") + length).alias("end")).distinct()
 
 
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -329,7 +335,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     spans = matches.where(settled).select("row", (F.col("place") - F.col("left")).alias("begin"), (F.col("place") + F.col("right")).alias("end"))
     open_ = matches.where(f"NOT ({settled})").select("gram").distinct()
     around = (matches.join(open_, "gram", "left_semi")
-              .select("row", F.struct("place", F.greatest(F.lit(0), length - F.col("right")).cast("long").alias("low"), F.col("left").cast("long").alias("high")).alias("around"))
+              .select("row", F.struct("place", F.greatest(F.lit(0), length - F.col("right")).cast("long").alias("low"), F.col("left").cast("long").alias("high"), F.expr(settled).alias("settled")).alias("around"))
               .groupBy("row").agg(F.collect_list("around").alias("around")))
     return spans.union(_exact(docs, around, length)).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
