@@ -1,7 +1,8 @@
 """Document fingerprints that tell which paragraphs of two versions differ.
 
 A fingerprint is an invertible Bloom lookup table. Each paragraph's digest is
-added to three cells, which keep the number and the sum of their digests. The
+added to three cells, which keep the number of their digests and the sums of
+these and of a check value of each. The
 cells of two versions are subtracted, so that shared paragraphs cancel out.
 Peeling then takes digests from cells that hold a single one, until the table
 is empty. If it is not, the comparison is repeated with larger tables.
@@ -23,11 +24,11 @@ from monthwise.llm import texts
 
 #: Long paragraphs are cut after about so many words, at words that the text itself picks.
 WORDS_A_PIECE = 16
-_CHECK = np.uint64(0xFFFF)
+_CELL = [("count", "<i4"), ("total", "<u8"), ("check", "<u4")]
 
 
 def digests(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit digest and text number of every paragraph; the last 16 bits check the others.
+    """64-bit digest and text number of every paragraph.
 
     A paragraph that a text repeats gets another digest each time.
     """
@@ -46,8 +47,12 @@ def digests(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarr
     at = np.arange(len(h))
     nth = np.empty(len(h), np.uint64)
     nth[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-    h = texts.mix(h + nth) & ~_CHECK
-    return h | (texts.mix(h) & _CHECK), of
+    return texts.mix(h + nth), of
+
+
+def checks(keys: np.ndarray) -> np.ndarray:
+    """The check value of every digest."""
+    return texts.mix(keys + np.uint64(3)).astype(np.uint32)
 
 
 def table_sizes(n: np.ndarray) -> np.ndarray:
@@ -60,7 +65,7 @@ class Tables:
 
     def __init__(self, sizes: np.ndarray):
         self.sizes, self.start = sizes, np.concatenate([[0], np.cumsum(3 * sizes)])
-        self.count, self.total = np.zeros(self.start[-1], np.int64), np.zeros(self.start[-1], np.uint64)
+        self.count, self.total, self.check = (np.zeros(self.start[-1], kind) for kind in (np.int64, np.uint64, np.uint32))
 
     def cells(self, keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """The three cells of every digest."""
@@ -69,20 +74,26 @@ class Tables:
 
     def add(self, keys: np.ndarray, owner: np.ndarray, sign: np.ndarray | int = 1) -> None:
         sign = np.broadcast_to(np.asarray(sign, np.int64), keys.shape)
-        signed = keys * sign.astype(np.uint64)
+        signed, check = keys * sign.astype(np.uint64), checks(keys) * sign.astype(np.uint32)
         for cell in self.cells(keys, owner):
             np.add.at(self.count, cell, sign)
             np.add.at(self.total, cell, signed)
+            np.add.at(self.check, cell, check)
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Take out all digests that can be read: digests, table numbers, signs, and which tables are now empty."""
+        """Take out all digests that can be read: digests, table numbers, signs, and which tables are now empty.
+
+        Each step empties a cell for good, unless a sum of several digests has
+        passed for one. Such a table would go on for ever, so the number of
+        steps is bounded; it is not empty then and counts as unread.
+        """
         of = np.repeat(np.arange(len(self.sizes)), 3 * self.sizes)
         found = []
-        while True:
+        for _ in range(3 * int(self.sizes.max(initial=0))):
             one = np.flatnonzero(np.abs(self.count) == 1)
             sign = self.count[one]
             keys = self.total[one] * sign.astype(np.uint64)
-            good = texts.mix(keys & ~_CHECK) & _CHECK == keys & _CHECK
+            good = checks(keys) * sign.astype(np.uint32) == self.check[one]
             one, sign, keys = one[good], sign[good], keys[good]
             good = (self.cells(keys, of[one]) == one).any(axis=0)
             keys, owner, sign = keys[good], of[one[good]], sign[good]
@@ -92,24 +103,24 @@ class Tables:
             keys, owner, sign = keys[first], owner[first], sign[first]
             self.add(keys, owner, -sign)
             found.append((keys, owner, sign))
-        left = np.bincount(of[(self.count != 0) | (self.total != 0)], minlength=len(self.sizes))
+        left = np.bincount(of[(self.count != 0) | (self.total != 0) | (self.check != 0)], minlength=len(self.sizes))
         parts = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)]
         return *parts, left == 0
 
 
 def fingerprints(keys: np.ndarray, owner: np.ndarray, n: int) -> list[str]:
-    """Each text's table as text: the digest counts and sums of its cells."""
+    """Each text's table as text: the digest counts and both sums of its cells."""
     tables = Tables(table_sizes(np.bincount(owner, minlength=n)))
     tables.add(keys, owner)
-    cells = np.rec.fromarrays([tables.count.astype("<i4"), tables.total.astype("<u8")])
+    cells = np.rec.fromarrays([tables.count, tables.total, tables.check], dtype=_CELL)
     return [base64.b64encode(cells[a:b].tobytes()).decode() for a, b in zip(tables.start[:-1], tables.start[1:], strict=True)]
 
 
 def paragraphs(fingerprint: str) -> np.ndarray:
     """The digests that a fingerprint holds."""
-    cells = np.frombuffer(base64.b64decode(fingerprint), [("count", "<i4"), ("total", "<u8")])
+    cells = np.frombuffer(base64.b64decode(fingerprint), _CELL)
     tables = Tables(np.array([len(cells) // 3]))
-    tables.count[:], tables.total[:] = cells["count"], cells["total"]
+    tables.count[:], tables.total[:], tables.check[:] = (cells[name] for name, _ in _CELL)
     return tables.peel()[0]
 
 
