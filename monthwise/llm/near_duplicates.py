@@ -5,8 +5,13 @@ of the size that a partner must share, which are few. A large set is matched
 through the inverted lists of its rarest shingles. The size at which lists
 become cheaper than subsets follows from the counted list lengths.
 
-Equal sets count once. The members of a list are first compared with one of
-them, and again with another one while many of them are in different groups.
+All sets order their shingles alike, frequent ones last. A shared shingle late
+in that order leaves little room for others, which rules out most members of
+the lists of common passages.
+
+Equal sets count once. The members of a list are first compared with the one
+that holds the fewest rare shingles, which is the nearest to all others, and
+again with another one while many of them are in different groups.
 Only what is then still apart is compared member by member. So a group of many
 near copies takes a few comparisons for each copy. Before whole sets are
 compared, the counts of their shingles by cell give an upper bound of what they
@@ -22,7 +27,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -37,6 +42,8 @@ CELLS = 128
 FEW = 4
 #: At most so many frequent shingles are sent to every task.
 FREQUENT = 100_000
+#: Bins in which the shingles of neighbouring documents are counted to find frequent ones.
+BINS = 1 << 20
 
 
 def least_shared(a: int, b: int, percent: int) -> int:
@@ -77,15 +84,20 @@ def shingle_sets(data: np.ndarray, borders: np.ndarray, size: int) -> tuple[np.n
     return h[new], np.concatenate([[0], np.cumsum(new)])[ends]
 
 
-def rarest(h: np.ndarray, ends: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Mask of each set's prefix: shingles in hash order, frequent ones last."""
+def ranks(h: np.ndarray, ends: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Place of each shingle in its set: in hash order, frequent ones last."""
     n = np.diff(ends)
     common = frequent[np.minimum(np.searchsorted(frequent, h), len(frequent) - 1)] == h if len(frequent) else np.zeros(len(h), bool)
     rare = np.concatenate([[0], np.cumsum(~common)])
     rare_before, held = np.repeat(rare[ends[:-1]], n), np.repeat(rare[ends[1:]] - rare[ends[:-1]], n)
     place = np.arange(len(h)) - np.repeat(ends[:-1], n)
-    rank = np.where(common, held + place - (rare[:-1] - rare_before), rare[:-1] - rare_before)
-    return rank < np.repeat(prefix_size(n, percent), n)
+    return np.where(common, held + place - (rare[:-1] - rare_before), rare[:-1] - rare_before)
+
+
+def widespread(h: np.ndarray, n: int) -> np.ndarray:
+    """Mask of the shingles that about a hundredth of n sets or more hold."""
+    bins = (h % np.uint64(BINS)).astype(np.int64)
+    return np.bincount(bins, minlength=BINS)[bins] >= max(4, n // 100)
 
 
 def subset_keys(sets: np.ndarray, size: int) -> np.ndarray:
@@ -125,13 +137,15 @@ def may_link(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Set size, digest, cell counts and the first shingles in hash order of every document."""
+    """Set size, digest, cell counts, and the first shingles in hash order with the widespread ones, of every document."""
     def make(data: np.ndarray, borders: np.ndarray) -> list[pa.Array]:
         h, ends = shingle_sets(data, borders, size)
-        first = rarest(h, ends, np.zeros(0, np.uint64), percent)
+        n = np.diff(ends)
+        first = ranks(h, ends, np.zeros(0, np.uint64)) < np.repeat(prefix_size(n, percent), n)
+        first |= widespread(h, len(n))
         digests = [hashlib.blake2b(h[a:b].tobytes(), digest_size=16).digest() for a, b in zip(ends[:-1], ends[1:], strict=True)]
         counts = pa.array([x.tobytes() for x in cell_counts(h, ends)], pa.binary())
-        return [pa.array(np.diff(ends)), pa.array(digests, pa.binary()), counts, _long_lists(h[first], np.concatenate([[0], np.cumsum(first)])[ends])]
+        return [pa.array(n), pa.array(digests, pa.binary()), counts, _long_lists(h[first], np.concatenate([[0], np.cumsum(first)])[ends])]
 
     return _each_chunk(docs, [StructField("n_shingles", LongType()), StructField("digest", BinaryType()), StructField("cells", BinaryType()), StructField("keys", ArrayType(LongType()))], make)
 
@@ -146,12 +160,16 @@ def _boundary(sizes: dict[int, int], list_length: float, percent: int) -> int:
 
 
 def _keys(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, boundary: int) -> DataFrame:
-    """Keys of every document, one of which any two linked documents share."""
+    """Keys of every document, one of which any two linked documents share.
+
+    ``room`` bounds what a partner shares if this is the first shared key.
+    """
     def make(data: np.ndarray, borders: np.ndarray) -> list[pa.Array]:
         h, ends = shingle_sets(data, borders, size)
         n = np.diff(ends)
-        listed = np.repeat(n >= -(-percent * boundary // 100), n) & rarest(h, ends, frequent, percent)
-        values, owner = [h[listed]], [np.repeat(np.arange(len(n)), n)[listed]]
+        rank = ranks(h, ends, frequent)
+        listed = np.repeat(n >= -(-percent * boundary // 100), n) & (rank < np.repeat(prefix_size(n, percent), n))
+        values, owner, room = [h[listed]], [np.repeat(np.arange(len(n)), n)[listed]], [(np.repeat(n, n) - rank)[listed]]
         for m in np.unique(n[(n > 0) & (n < boundary)]):
             own = np.flatnonzero(n == m)
             sets = h[ends[own][:, None] + np.arange(m)]
@@ -159,11 +177,14 @@ def _keys(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, bounda
                 keys = subset_keys(sets, c)
                 values.append(keys.ravel())
                 owner.append(np.repeat(own, keys.shape[1]))
-        owner, values = np.concatenate(owner), np.concatenate(values)
+                room.append(np.full(keys.size, m))
+        owner, values, room = np.concatenate(owner), np.concatenate(values), np.concatenate(room)
         order = np.argsort(owner, kind="stable")
-        return [pa.array(n), _long_lists(values[order], np.searchsorted(owner[order], np.arange(len(borders))))]
+        ends = np.searchsorted(owner[order], np.arange(len(borders)))
+        return [pa.array(n), _long_lists(values[order], ends), _long_lists(room[order], ends)]
 
-    return _each_chunk(docs, [StructField("n", LongType()), StructField("keys", ArrayType(LongType()))], make)
+    lists = ArrayType(LongType())
+    return _each_chunk(docs, [StructField("n", LongType()), StructField("key", lists), StructField("room", lists)], make)
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
@@ -213,19 +234,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     sizes = {r["n"]: r["count"] for r in firsts.where(F.col("n") < LARGEST_SMALL).groupBy("n").count().collect()}
     boundary = _boundary(sizes, min(limit, (squares or 0) / (total or 1)), percent)
 
-    members = (_keys(known, size, percent, np.sort(frequent), boundary)
-               .join(firsts.select("id"), "id", "left_semi").select("id", "n", F.explode("keys").alias("key")))
+    members = (_keys(known, size, percent, np.sort(frequent), boundary).join(firsts.select("id"), "id", "left_semi")
+               .select("id", F.col("n").cast("int"), F.explode(F.arrays_zip("key", "room")).alias("at"))
+               .select("at.key", "id", "n", F.col("at.room").cast("int").alias("room")))
     members = stored(members)
-    hubs = members.groupBy("key").agg(F.min(F.struct("id", "n")).alias("hub"), F.max("id").alias("last")).where("hub.id < last")
-    members = stored(members.join(hubs.select("key", "hub"), "key"))
+    member = F.struct("id", "n", "room")
+    hubs = (members.groupBy("key").agg(F.min_by(member, F.struct(F.col("n") - F.col("room"), "id")).alias("hub"), F.min("n").alias("least"), F.count("*").alias("held"))
+            .where("held > 1"))
+
+    def may_share(n: Column, room: Column, other_n: Column, other_room: Column) -> Column:
+        return (100 + percent) * F.least(room, other_room) >= percent * (n + other_n)
 
-    alike = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    first = (members.where((F.col("id") != F.col("hub.id")) & alike(F.col("n"), F.col("hub.n")))
-             .select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct())
+    members = stored(members.join(hubs.select("key", "hub", "least"), "key")
+                     .where(f"(100 + {percent}) * room >= {percent} * (n + greatest(least, {percent} * n / 100))").drop("least"))
+    first = (members.where((F.col("id") != F.col("hub.id")) & may_share(F.col("n"), F.col("room"), F.col("hub.n"), F.col("hub.room")))
+             .select(F.least("hub.id", "id").alias("a"), F.greatest("hub.id", "id").alias("b")).distinct())
     links = stored(_linked(first, known, filled, size, percent))
     members, before, turn = members.drop("hub"), None, 0
     while True:
-        placed = members.join(components(links), "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("group"))
+        placed = members.join(components(links), "id", "left").select("key", "id", "n", "room", F.coalesce("component", "id").alias("group"))
         mixed = (placed.groupBy("key", "group").agg(F.count("*").cast("double").alias("n")).groupBy("key")
                  .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).where("n * n > within"))
         mixed = stored(mixed)
@@ -235,13 +262,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
         members = stored(placed.join(mixed.select("key"), "key", "left_semi"))
         last = apart <= FEW * held or before is not None and apart > 0.7 * before
         if last:
-            other = members.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "group")))
+            other = members.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "room", "group")))
             met = members.join(other, "key").where(F.col("group") < F.col("other_group"))
         else:
-            hub = F.min_by(F.struct("id", "n", "group"), F.xxhash64("id", F.lit(turn)))
+            hub = F.min_by(F.struct("id", "n", "room", "group"), F.xxhash64("id", F.lit(turn)))
             met = members.join(members.groupBy("key").agg(hub.alias("hub")), "key").select(
-                "id", "n", "group", *(F.col(f"hub.{c}").alias(f"other_{c}") for c in ("id", "n", "group"))).where(F.col("group") != F.col("other_group"))
-        met = met.where(alike(F.col("n"), F.col("other_n"))).select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+                "id", "n", "room", "group", *(F.col(f"hub.{c}").alias(f"other_{c}") for c in ("id", "n", "room", "group"))).where(F.col("group") != F.col("other_group"))
+        met = met.where(may_share(*(F.col(c) for c in ("n", "room", "other_n", "other_room")))).select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
         links = stored(links.union(_linked(met, known, filled, size, percent)))
         if last:
             break
