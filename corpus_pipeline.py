@@ -21,14 +21,17 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def reject_by_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality rules and the anomaly score let through."""
-    verdicts = quality_rules.judge(docs, jobs.quality_labels(spark, root))
-    return docs.join(verdicts.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    return quality_rules.judge(docs, jobs.quality_labels(spark, root), whole_rows=True).where("kept").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates; rows without id stay."""
-    firsts = near_duplicates.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id IS NULL"))
+    """The document with the smallest id of every group of near duplicates; rows without id stay.
+
+    Different texts under one id are documents of their own.
+    """
+    own = docs.withColumn("own_id", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("digest"))))
+    firsts = near_duplicates.near_duplicates(own, id_column="own_id").where("own_id = component_id").select("own_id").distinct()
+    return own.join(firsts, "own_id", "left_semi").dropDuplicates(["own_id"]).select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

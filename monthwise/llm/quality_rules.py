@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from monthwise.llm import texts
 from monthwise.llm.stored import stored
@@ -74,19 +74,20 @@ def count_rules(data: np.ndarray, borders: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def rule_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row of counts for each row of ``docs``; a null text counts as empty."""
-    schema = StructType([StructField("id", docs.schema[id_column].dataType), *(StructField(c, LongType()) for c in COUNTS)])
+def rule_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", whole_rows: bool = False) -> DataFrame:
+    """One row of counts for each row of ``docs``, which ``row`` holds if asked for; a null text counts as empty."""
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *([F.struct(*docs.columns).alias("row")] if whole_rows else []))
+    schema = StructType([StructField("id", docs.schema[id_column].dataType), *(StructField(c, LongType()) for c in COUNTS), *rows.schema.fields[2:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, borders in texts.chunks(batches):
             counts = count_rules(data, borders)
-            yield pa.RecordBatch.from_arrays([rows.column(0), *(pa.array(counts[c], pa.int64()) for c in COUNTS)], ["id", *COUNTS])
+            yield pa.RecordBatch.from_arrays([rows.column(0), *(pa.array(counts[c], pa.int64()) for c in COUNTS), *rows.columns[2:]], schema.names)
 
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
-def features(counts: pd.DataFrame) -> np.ndarray:
+def features(counts: pd.DataFrame | dict[str, np.ndarray]) -> np.ndarray:
     """Shares that do not depend on a text's length.
 
     Each share counts ``few`` ordinary words more than the text has, so that one
@@ -151,7 +152,7 @@ class IsolationForest:
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          fit_rows: int = 20_000, good_lost: float = 0.0005, bins: int = 2_000) -> DataFrame:
+          fit_rows: int = 20_000, good_lost: float = 0.0005, bins: int = 2_000, whole_rows: bool = False) -> DataFrame:
     """Counts, anomaly score and verdict for each row of ``docs``.
 
     ``labels`` has columns ``id`` and ``good`` (boolean). The forest is fitted
@@ -159,29 +160,32 @@ def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     that at most the share ``good_lost`` of the good labelled rows exceeds that
     pass the base rule;
     without good rows nothing is rejected by score. ``base_failed`` marks
-    texts of under ten words or with over a fifth of repeated words.
-    An empty table gives an empty result.
+    texts of under ten words or with over a fifth of repeated words. With
+    ``whole_rows``, the column ``row`` holds the judged row itself, so that rows
+    without id or with the same id keep their own verdict. An empty table gives an empty result.
     """
-    counts = stored(rule_counts(docs, id_column, text_column))
+    counts = stored(rule_counts(docs, id_column, text_column, whole_rows))
     labelled = counts.join(labels.where("id IS NOT NULL AND good IS NOT NULL").groupBy("id").agg(F.min("good").alias("good")), "id")
-    sample = labelled.orderBy(F.xxhash64("id"), *COUNTS).limit(fit_rows).toPandas()
+    sample = labelled.select("id", *COUNTS).orderBy(F.xxhash64("id"), *COUNTS).limit(fit_rows).toPandas()
     threshold, forest = 1.0, None
     if len(sample) > 1:
         forest = IsolationForest.fit(features(sample))
-    schema = StructType([*counts.schema.fields])
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame.assign(score=forest.score(features(frame)) if forest else 0.0)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            score = forest.score(features({c: batch.column(c).to_numpy() for c in COUNTS})) if forest else np.zeros(len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, "score"])
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("score", DoubleType())]))
 
-    scored = stored(counts.mapInPandas(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema) + ", score double"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     if forest:
-        good = scored.where(~failed).join(labels.where("good AND id IS NOT NULL").select("id").distinct(), "id", "left_semi")
+        good = scored(counts.drop("row")).where(~failed).join(labels.where("good AND id IS NOT NULL").select("id").distinct(), "id", "left_semi")
         held = np.zeros(bins + 1)
         for row in good.groupBy(F.ceil(F.col("score") * bins).cast("int").alias("bin")).count().collect():
             held[min(row["bin"], bins)] = row["count"]
         above = held[::-1].cumsum()[::-1] - held
         threshold = np.argmax(above <= good_lost * held.sum()) / bins if held.sum() else 1.0
-    return scored.withColumn("base_failed", failed).withColumn(
+    return scored(counts).withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("score") <= F.lit(float(threshold)))).withColumnRenamed("id", id_column)
