@@ -13,9 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from monthwise.llm import texts
 from monthwise.llm.stored import stored
@@ -26,6 +26,8 @@ WEIGHT = 0.3
 #: Texts of a domain or of the whole table that count as much as all other texts of a host.
 LEAN = 5.0
 EVIDENCE = ("declared", "suffix")
+#: Form of a language tag: letters, then parts of letters and digits.
+TAG = "^[A-Za-z]{2,8}([-_][A-Za-z0-9]{1,8})*$"
 
 
 def trigrams(data: np.ndarray) -> np.ndarray:
@@ -36,23 +38,22 @@ def trigrams(data: np.ndarray) -> np.ndarray:
     return ((held[:-2] | held[1:-1] << np.uint32(8) | held[2:] << np.uint32(16)) * np.uint32(0x9E3779B1) >> np.uint32(18)).astype(np.int32)
 
 
-def learn(labelled: DataFrame, least_share: float = 0.001) -> tuple[list[str], np.ndarray]:
+def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and the log probabilities of their trigrams, over all rows of ``labelled`` (language, text).
 
-    A language is a label that at least ``least_share`` of the rows carry.
+    Every label that has the form of a language tag and any text is a language,
+    however rare it is.
     """
-    shares = labelled.where("language IS NOT NULL").groupBy("language").count()
-    total = shares.agg(F.sum("count")).first()[0] or 0
-    names = sorted(r["language"] for r in shares.where(F.col("count") >= least_share * total).collect())
+    names = sorted(r["language"] for r in labelled.where(F.col("language").rlike(TAG) & (F.length("text") > 0)).select("language").distinct().collect())
+    number = {name: k for k, name in enumerate(names)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((len(names), BINS), np.int64)
+        held = np.zeros((len(names) + 1, BINS), np.int64)  # the last row is for texts without a language
         for rows, data, borders in texts.chunks(batches):
-            of = np.array([names.index(x) if x in names else -1 for x in rows.column(0).to_pylist()])
-            bins, of = trigrams(data), np.repeat(of, np.diff(borders))
-            for k in range(len(names)):
-                held[k] += np.bincount(bins[of == k], minlength=BINS)
-        k, bin_ = np.nonzero(held)
+            present, of = np.unique([number.get(x, len(names)) for x in rows.column(0).to_pylist()], return_inverse=True)
+            bins = np.repeat(of, np.diff(borders)) * BINS + trigrams(data)
+            held[present] += np.bincount(bins, minlength=len(present) * BINS).reshape(-1, BINS)
+        k, bin_ = np.nonzero(held[:-1])
         yield pa.RecordBatch.from_arrays([pa.array(k * BINS + bin_), pa.array(held[k, bin_])], ["bin", "n"])
 
     found = labelled.select("language", "text").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
@@ -70,8 +71,8 @@ def _text_evidence(rows: DataFrame, logs: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, borders in texts.chunks(batches):
             bins, n = trigrams(data), part.num_rows
-            sums = np.stack([np.concatenate([[0], np.cumsum(own[bins], dtype=np.float64)]) for own in logs], axis=1)
-            found = WEIGHT * (sums[borders[1:]] - sums[borders[:-1]])
+            sums = (np.concatenate([[0], np.cumsum(own[bins], dtype=np.float64)]) for own in logs)
+            found = WEIGHT * np.stack([own[borders[1:]] - own[borders[:-1]] for own in sums], axis=1)
             found -= found.max(axis=1, keepdims=True)
             likely = np.exp(found)
             likely /= likely.sum(axis=1, keepdims=True)
@@ -109,26 +110,33 @@ def identify(rows: DataFrame, labelled: DataFrame) -> DataFrame:
     for c in ("host", "domain"):
         seen = seen.join(summed(seen.where(F.col(f"held.{c}").isNotNull()), f"held.{c}", "likely", c), F.col(f"held.{c}") == F.col(c), "left").drop(c)
 
-    def others(c: str, k: int) -> Column:
-        """Texts in language k that share the row's value, without the row itself."""
-        return F.greatest(F.coalesce(F.col(f"{c}_n")[k] - F.col("likely")[k], F.lit(0.0)), F.lit(0.0))
-
-    def leaning(c: str, k: int, wider: Column) -> Column:
-        return (others(c, k) + LEAN * wider) / (sum(others(c, j) for j in every) + LEAN)
-
-    scores = []
-    for k in every:
-        share = (total[k] + 1) / (texts_seen + len(names))
-        score = F.col("text_logs")[k] + F.log(leaning("host", k, leaning("domain", k, F.lit(share))))
-        for c in EVIDENCE:
-            score += F.when(F.col(f"{c}_n").isNotNull(), F.log((others(c, k) + LEAN * share) / (total[k] + LEAN))).otherwise(0.0)
-        scores.append(score)
-
-    code = F.array(*map(F.lit, names))
-    best = lambda values: code[F.array_position(values, F.array_max(values)).cast("int") - 1]
-    seen = seen.withColumn("scores", F.array(*scores))
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, x: total + F.exp(x - F.array_max("scores")))
-    return seen.select("held.*", best(F.col("scores")).alias("language"), (1 / odds).alias("probability"), best(F.col("text_logs")).alias("text_language"))
+    total = np.array(total)
+    share = (total + 1) / (texts_seen + len(names))
+    schema = StructType([seen.schema["held"], StructField("language", StringType()), StructField("probability", DoubleType()), StructField("text_language", StringType())])
+
+    def table(column: pa.Array) -> np.ndarray:
+        """One row of numbers by language for each list; zeros for a null."""
+        found = np.zeros((len(column), len(names)))
+        found[column.is_valid().to_numpy(zero_copy_only=False)] = column.flatten().to_numpy().reshape(-1, len(names))
+        return found
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            likely, text_logs = table(part.column("likely")), table(part.column("text_logs"))
+            # texts by language that share the row's value, without the row itself
+            others = {c: np.maximum(table(part.column(f"{c}_n")) - likely, 0) for c in ("host", "domain", *EVIDENCE)}
+            wider = share
+            for c in ("domain", "host"):
+                wider = (others[c] + LEAN * wider) / (others[c].sum(axis=1, keepdims=True) + LEAN)
+            scores = text_logs + np.log(wider)
+            for c in EVIDENCE:
+                known = part.column(f"{c}_n").is_valid().to_numpy(zero_copy_only=False)
+                scores[known] += np.log((others[c][known] + LEAN * share) / (total + LEAN))
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+            best = lambda values: pa.array(np.array(names, object)[values.argmax(axis=1)], pa.string())
+            yield pa.RecordBatch.from_arrays([part.column("held"), best(scores), pa.array(1 / odds), best(text_logs)], schema.names)
+
+    return seen.mapInArrow(weigh, schema).select("held.*", "language", "probability", "text_language")
 
 
 def page_evidence(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:

@@ -174,6 +174,18 @@ def test_languages_from_text_markup_and_host(spark):
     assert seen[1].host is seen[1].declared is None
 
 
+def test_rare_languages_are_kept(spark):
+    # made-up words stand for languages, 60 of which have one text each
+    speak = lambda lang, seed: " ".join(random.Random(seed).choices([f"{lang}{x}{lang[::-1]}" for x in "aeiou"], k=40))
+    rare = [f"{a}{b}" for a in "bcdfgh" for b in "klmnprstvw"]
+    held = [("en", speak("yo", k)) for k in range(1_500)] + [(lang, speak(lang, 1)) for lang in rare] + [("n/a?", speak("zz", 1)), ("xx", "")]
+    rows = [(lang, speak(lang, 2)) for lang in rare] + [("en", speak("yo", 9_999))]
+    asked = spark.createDataFrame([(*r, None, None, None, None) for r in rows], "own string, text string, declared string, suffix string, domain string, host string")
+    found = language_evidence.identify(asked, spark.createDataFrame(held, "language string, text string")).collect()
+    assert len(found) == 61 and all(r.language == r.text_language == r.own for r in found)
+    assert language_evidence.learn(spark.createDataFrame(held, "language string, text string"))[0] == sorted(["en", *rare])
+
+
 def test_language_model_prefers_what_it_has_learned(spark, held):
     rows = [*held, *((100 + k, prose(k, 150)) for k in range(60)), (500, "".join(random.Random(1).choices("qxzjv#%", k=900)))]
     found = {r.doc_id: r for r in bit_mixing.score(documents(spark, rows), held_out="id % 5 = 0").collect()}
