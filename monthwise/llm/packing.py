@@ -90,27 +90,38 @@ def rarity(pieces: DataFrame, width: str, size: int) -> np.ndarray:
 
 
 class Index:
-    """BM25 weights of the pieces of one shard by token."""
+    """BM25 weights of the pieces of one shard by token.
+
+    Tokens that many pieces hold have a full row of weights each, which is
+    quicker to add up than a long list.
+    """
 
     def __init__(self, ids: np.ndarray, length: np.ndarray, idf: np.ndarray):
         piece, token, n = distinct_tokens(ids, length)
-        held = np.bincount(token, minlength=len(idf))[token]
-        useful = (held > 1) & (held <= max(20, len(length) // 10))  # unique tokens find nothing, and everyday ones say nothing
+        held, self.size = np.bincount(token, minlength=len(idf)), len(length)
+        useful = held[token] > 1  # unique tokens find nothing
         piece, token, n = piece[useful], token[useful], n[useful]
+        size = length[piece] / max(length.mean(), 1)
+        weight = idf[token] * n * (K1 + 1) / (n + K1 * (1 - B + B * size))
         self.borders, self.query = np.searchsorted(piece, np.arange(len(length) + 1)), token
-        order = np.argsort(token, kind="stable")
-        self.piece = piece[order]
-        size = length[self.piece] / max(length.mean(), 1)
-        self.weight = (idf[token] * n * (K1 + 1))[order] / (n[order] + K1 * (1 - B + B * size))
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(token, minlength=len(idf)))])
-        self.size = len(length)
+        common = np.flatnonzero(held > max(20, len(length) // 10))
+        self.row = np.full(len(idf), -1)
+        self.row[common] = np.arange(len(common))
+        row = self.row[token]
+        self.rows = np.zeros((len(common), len(length)), np.float32)
+        self.rows[row[row >= 0], piece[row >= 0]] = weight[row >= 0]
+        listed = np.flatnonzero(row < 0)
+        order = listed[np.argsort(token[listed], kind="stable")]
+        self.piece, self.weight = piece[order], weight[order]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(token[listed], minlength=len(idf)))])
 
     def scores(self, piece: int) -> np.ndarray:
         """Likeness of every piece to the given one."""
         query = self.query[self.borders[piece]:self.borders[piece + 1]]
+        row = self.row[query]
         begin, n = self.starts[query], self.starts[query + 1] - self.starts[query]
         at = np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return np.bincount(self.piece[at], self.weight[at], minlength=self.size)
+        return np.bincount(self.piece[at], self.weight[at], minlength=self.size) + self.rows[row[row >= 0]].sum(axis=0)
 
 
 def fill(ids: np.ndarray, length: np.ndarray, idf: np.ndarray, window: int, room: int) -> tuple[np.ndarray, int]:

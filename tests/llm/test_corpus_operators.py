@@ -130,6 +130,22 @@ def test_a_window_is_filled_with_the_nearest_text():
     assert all(len(topics) == 1 for topics in beside.values())
 
 
+def test_large_groups_of_near_copies_find_each_other():
+    rng = np.random.default_rng(4)
+    groups = rng.permutation(np.repeat([0, 1], 50))
+    pieces = [np.concatenate([np.arange(100 * k, 100 * k + 55), rng.integers(300, 900, 5)]) for k in groups]
+    ids, length, idf = np.concatenate(pieces), np.full(100, 60), rng.uniform(0.1, 5, 1_000)
+    held = [collections.Counter(p.tolist()) for p in pieces]
+    like = lambda a, b: sum(idf[t] * held[b][t] * (packing.K1 + 1) / (held[b][t] + packing.K1) for t in held[a] if held[b][t])
+    index = packing.Index(ids, length, idf)
+    for a in (0, 50):
+        assert np.delete(index.scores(a), a) == pytest.approx([like(a, b) for b in range(100) if b != a], rel=1e-5)
+    beside = collections.defaultdict(set)
+    for piece, _, _, sequence, _ in packing.fill(ids, length, idf, 120, 0)[0]:
+        beside[sequence].add(groups[piece])
+    assert all(len(own) == 1 for own in beside.values())
+
+
 def test_fingerprints_tell_versions_apart(spark, held):
     rows = sorted((i, t or "") for i, t in held)[::-1]
     found = {r.doc_id: r for r in paragraph_sketches.compare_with_next(documents(spark, held)).collect()}
