@@ -1,8 +1,8 @@
 """Document scores from two views that teach each other.
 
 One classifier reads the words of a text, the other what is known about the
-document. In every round each one labels the unlabelled documents it is most
-sure of, and the other one learns from them. In the end both are calibrated on
+document. In every round each one labels those of all unlabelled documents that
+it is most sure of, and the other one learns from them. In the end both are calibrated on
 labelled documents that neither has learned from, and their evidence is added.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,10 @@ class Rows:
         parts = [np.asarray(x if x is not None else [], np.int64) for x in held]
         return cls(np.concatenate([np.zeros(0, np.int64), *parts]), np.cumsum([0, *map(len, parts)]))
 
+    @classmethod
+    def read(cls, column: pa.ListArray) -> Rows:
+        return cls(column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())]))
+
     def __getitem__(self, rows: np.ndarray) -> Rows:
         n = np.diff(self.borders)[rows]
         ends = np.concatenate([[0], np.cumsum(n)])
@@ -80,6 +85,10 @@ def calibrated(score: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(float(a), 0.0), float(b)
 
 
+#: Documents and their classes that one view has labelled for the other.
+Lesson = tuple[Rows, np.ndarray]
+
+
 @dataclass
 class Views:
     """Weights and calibration of both views, and the log odds before any evidence."""
@@ -96,27 +105,54 @@ class Views:
         return _chance(sum(self.log_odds(k, x) for k, x in enumerate(both)) - self.prior)
 
 
-def co_train(labelled: list[Rows], y: np.ndarray, pool: list[Rows], rounds: int = 3, given: int = 200) -> Views:
-    """Train both views; each gives the other up to ``given`` labels of each class in every round."""
+def fit_views(labelled: list[Rows], y: np.ndarray, taught: list[Lesson]) -> Views:
+    """Train each view on three quarters of the labelled rows and what it was taught, and calibrate it on the others."""
     held = np.arange(len(y)) % 4 == 0
     train, test = np.flatnonzero(~held), np.flatnonzero(held)
-    prior = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
-    views = Views([], [], prior)
-    x, own = [v[train] for v in labelled], [y[train], y[train]]
-    free = np.ones(len(pool[0].borders) - 1, bool)
-    for left in range(rounds, -1, -1):
-        views.weights = [fit_weights(*pair) for pair in zip(x, own, strict=True)]
-        views.scales = [calibrated(v[test].sums(w) + w[-1], y[test]) for v, w in zip(labelled, views.weights, strict=True)]
-        if not left or not free.any():
-            break
-        for view in (0, 1):
-            chance = _chance(views.log_odds(view, pool[view]))
-            picked = np.concatenate([np.flatnonzero(free & sure)[:given] for sure in (chance > _SURE, chance < 1 - _SURE)])
-            x[1 - view], own[1 - view] = x[1 - view] + pool[1 - view][picked], np.append(own[1 - view], chance[picked] > 0.5)
-            free[picked] = False
+    views = Views([], [], float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1))))
+    for x, (more, own) in zip(labelled, taught, strict=True):
+        w = fit_weights(x[train] + more, np.append(y[train], own))
+        views.weights.append(w)
+        views.scales.append(calibrated(x[test].sums(w) + w[-1], y[test]))
     return views
 
 
+def surest(pool: DataFrame, views: list[Views], taken: list[np.ndarray], given: int) -> pa.Table:
+    """The ``given`` documents of ``pool`` that each view is surest of, for each class and each of ``views``.
+
+    ``taken`` has the keys that are left out for each of ``views``. Rows:
+    ``lesson``, which is 4 * number + 2 * view + class, ``key``, ``odds`` and
+    the features ``words`` and ``about``. Equal documents count once.
+    """
+    schema = StructType([StructField("lesson", LongType()), StructField("odds", DoubleType()), *(pool.schema[c] for c in ("key", "words", "about"))])
+    least = float(np.log(_SURE / (1 - _SURE)))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {}  # keys and odds of the surest so far, so that a task passes on few rows
+        for batch in batches:
+            key, both = batch.column("key").to_numpy(), [Rows.read(batch.column(c)) for c in ("words", "about")]
+            for number, own in enumerate(views):
+                free = ~np.isin(key, taken[number])
+                for view, x in enumerate(both):
+                    log_odds = own.log_odds(view, x)
+                    for yes, odds in enumerate((-log_odds, log_odds)):
+                        lesson = 4 * number + 2 * view + yes
+                        keys, before = best.get(lesson, (key[:0], odds[:0]))
+                        floor = before[-1] if len(before) == given else least
+                        new = np.flatnonzero(free & (odds > least) & (odds >= floor))
+                        new = new[np.unique(key[new], return_index=True)[1]]
+                        new = new[~np.isin(key[new], keys)]
+                        keys, before = np.append(keys, key[new]), np.append(before, odds[new])
+                        top = np.lexsort((keys, -before))[:given]
+                        best[lesson] = keys[top], before[top]
+                        new = pa.array(new[np.isin(key[new], keys[top])])
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(new), lesson)), pa.array(odds).take(new), *(batch.column(c).take(new) for c in schema.names[2:])], schema.names)
+
+    found = stored(pool.mapInArrow(pick, schema).dropDuplicates(["lesson", "key"]))
+    best = [found.where(F.col("lesson") == k).orderBy(F.desc("odds"), "key").limit(given) for k in range(4 * len(views))]
+    return reduce(DataFrame.union, best).toArrow().combine_chunks()
+
+
 def word_features(data: np.ndarray, borders: np.ndarray) -> Rows:
     """Distinct words and marks of every text, and coarse shares of marks, repeats and word length."""
     data, n = texts.LOWER[data], len(borders) - 1
@@ -143,12 +179,13 @@ def _features(rows: DataFrame) -> DataFrame:
 
 
 def score(docs: DataFrame, labels: DataFrame, targets: list[str], metadata: list[str], id_column: str = "doc_id",
-          text_column: str = "text", fit_rows: int = 6_000) -> DataFrame:
+          text_column: str = "text", fit_rows: int = 6_000, rounds: int = 3, given: int = 200) -> DataFrame:
     """The id column and, for each of ``targets``, the chance that it holds for the document.
 
     ``labels`` has the id column and a boolean column for each target. At most
-    ``fit_rows`` labelled and as many unlabelled documents are learned from; all
-    are scored. Numbers among the ``metadata`` columns count by their power of
+    ``fit_rows`` labelled documents are learned from. In each of the ``rounds``,
+    all others are scored, and each view gives the other one the ``given`` surest
+    of each class. Numbers among the ``metadata`` columns count by their power of
     two. Without labelled rows all chances are null. A null or empty text has no
     words. Every row is scored, also if its id is null or repeats.
     """
@@ -157,20 +194,32 @@ def score(docs: DataFrame, labels: DataFrame, targets: list[str], metadata: list
     about = F.transform(F.array(*known, F.concat_ws(" ", *known)), lambda x: F.pmod(F.xxhash64(x), F.lit(BINS)))
     rows = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("id"), about.alias("about"))
     labels = labels.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("id")).agg(*(F.max(t).alias(t) for t in targets))
-    order = (F.xxhash64("id"), F.xxhash64("text"))
-    known_rows = stored(rows.join(labels, "id").orderBy(*order).limit(fit_rows))
-    pool = stored(rows.join(labels.select("id"), "id", "left_anti").orderBy(*order).limit(fit_rows))
-    labelled, free = (_features(df.select("text", "about", *more)).toPandas() for df, more in ((known_rows, targets), (pool, [])))
-    views = {}
-    for t in targets:
-        own = labelled[labelled[t].notna()]
-        if len(own):
-            views[t] = co_train([Rows.of(own[c].tolist()) for c in ("words", "about")], own[t].to_numpy(float), [Rows.of(free[c].tolist()) for c in ("words", "about")])
+    held = stored(_features(rows.select("text", "id", "about", F.xxhash64("text").alias("digest"), F.xxhash64("text", "about").alias("key"))))
+    labelled = held.join(labels, "id").orderBy(F.xxhash64("id"), "digest").limit(fit_rows).select("words", "about", *targets).toPandas()
+    known = {t: own for t in targets if len(own := labelled[labelled[t].notna()])}
+    x = {t: [Rows.of(own[c].tolist()) for c in ("words", "about")] for t, own in known.items()}
+    y = {t: own[t].to_numpy(float) for t, own in known.items()}
+    taught = {t: [(Rows.of([]), np.zeros(0)) for _ in range(2)] for t in known}
+    taken = {t: np.zeros(0, np.int64) for t in known}
+    views = {t: fit_views(x[t], y[t], taught[t]) for t in known}
+    pool = stored(held.join(labels.select("id"), "id", "left_anti").select("key", "words", "about")) if known else None
+    for _ in range(rounds if known else 0):
+        found = surest(pool, list(views.values()), list(taken.values()), given)
+        if not len(found):
+            break
+        lesson = found["lesson"].to_numpy()
+        for number, t in enumerate(known):
+            for view, c in ((0, "about"), (1, "words")):
+                own = np.flatnonzero(lesson // 2 == 2 * number + view)
+                more, classes = taught[t][1 - view]
+                taught[t][1 - view] = more + Rows.of(found[c].take(own).to_pylist()), np.append(classes, lesson[own] % 2)
+            taken[t] = np.append(taken[t], found["key"].to_numpy()[lesson // 4 == number])
+            views[t] = fit_views(x[t], y[t], taught[t])
     schema = StructType([rows.schema["id"], *(StructField(t, DoubleType()) for t in targets)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, borders in texts.chunks(batches):
-            both = [word_features(data, borders), Rows.of(part.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays([part.column(1), *(pa.array(views[t].chance(both)) if t in views else pa.nulls(part.num_rows, pa.float64()) for t in targets)], schema.names)
+        for part in batches:
+            both = [Rows.read(part.column(c)) for c in ("words", "about")]
+            yield pa.RecordBatch.from_arrays([part.column("id"), *(pa.array(views[t].chance(both)) if t in views else pa.nulls(part.num_rows, pa.float64()) for t in targets)], schema.names)
 
-    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_column)
+    return held.select("id", "words", "about").mapInArrow(run, schema).withColumnRenamed("id", id_column)

@@ -229,6 +229,19 @@ def test_co_training_learns_both_views(spark):
     assert nothing.where("bad IS NOT NULL").count() == 0 and nothing.count() == 802
 
 
+def test_views_teach_each_other_from_all_documents(spark):
+    # "grume" is in no labelled text, and 20 of 4,000 others tell by their source that it is bad
+    held = [(k, prose(k, 30) + (" vile scum" if k % 4 == 0 else ""), "dark" if k % 4 == 0 else "fair") for k in range(400)]
+    held += [(1_000 + k, prose(1_000 + k, 30) + (" grume" if k % 200 == 0 else ""), "dark" if k % 200 == 0 else "fair") for k in range(4_000)]
+    held += [(9_000 + k, prose(9_000 + k % 20, 30) + (" grume" if k < 20 else ""), "new") for k in range(40)]
+    docs = spark.createDataFrame(held, "doc_id bigint, text string, source string")
+    labels = spark.createDataFrame([(k, k % 4 == 0) for k in range(400)], "doc_id bigint, bad boolean")
+    found = {r.doc_id: r.bad for r in co_training.score(docs, labels, ["bad"], ["source"], fit_rows=400).collect()}
+    assert len(found) == len(held)
+    odds = lambda k: np.log(found[k] / (1 - found[k]))
+    assert np.mean([odds(9_000 + k) - odds(9_020 + k) for k in range(20)]) > 1
+
+
 def test_quality_counts_and_verdicts(spark, held):
     junk = [(100 + k, " ".join(w + "###$$$" for w in prose(k, 80).split())) for k in range(5)]
     fine = [(200 + k, prose(k, 100)) for k in range(200)]
