@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 
 from monthwise.llm import texts
 from monthwise.llm.span_tagger import Tagger
+from monthwise.llm.stored import stored
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STEP, REACH = 64, 32, 16
@@ -126,22 +127,39 @@ def tagged_spans(tagger: Tagger, data: np.ndarray, borders: np.ndarray, known: n
     return np.column_stack([kind[opens] - 1, opens, closes])[free].astype(np.int64)
 
 
-def learn(docs: DataFrame, fit_windows: int = 4_000) -> Tagger | None:
-    """A tagger trained on at most ``fit_windows`` windows around rule matches and other signals; None if there are no matches.
+def draw_windows(docs: DataFrame, each: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and tags of at most ``each`` windows with rule matches and as many without, all different.
 
     Windows with a number that is nearly a match are left out, as their label is unsure.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = [np.zeros(0, np.int64)] * 2  # smallest hashes so far, so that a task passes on few windows
         for _, data, borders in texts.chunks(batches):
-            spans = rule_spans(data, borders)
-            tags = rule_tags(spans, len(data))
+            tags = rule_tags(rule_spans(data, borders), len(data))
             place, held = windows(data, borders)
             y = np.where(place < 0, 0, tags[place])
-            sure = ((_DIGIT[held] & (y == 0)).sum(axis=1) < 9) | (y > 0).any(axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in z[sure]], pa.binary()) for z in (held, y.astype(np.int8))], ["bytes", "tags"])
+            found = (y > 0).any(axis=1)
+            sure = ((_DIGIT[held] & (y == 0)).sum(axis=1) < 9) | found
+            both, found = np.hstack([held, y.astype(np.uint8)])[sure], found[sure]
+            ends = 2 * WINDOW * np.arange(len(both) + 1)
+            key = texts.signed(texts.hashes(both.ravel(), ends[:-1], ends[1:]) >> np.uint64(1))
+            for k in (0, 1):
+                own = np.flatnonzero(found == k)
+                own = own[np.unique(key[own], return_index=True)[1]]
+                own = own[~np.isin(key[own], drawn[k])]
+                drawn[k] = np.union1d(drawn[k], key[own])[:each]
+                own = own[np.isin(key[own], drawn[k])]
+                yield pa.RecordBatch.from_arrays([pa.array(key[own]), pa.array(np.full(len(own), k == 1)), pa.array([x.tobytes() for x in both[own]], pa.binary())], ["key", "found", "both"])
+
+    rows = stored(docs.select("text").mapInArrow(label, "key long, found boolean, both binary").dropDuplicates(["key"]))
+    taken = rows.where("found").orderBy("key").limit(each).union(rows.where("NOT found").orderBy("key").limit(each)).toArrow()
+    both = np.frombuffer(b"".join(v.as_py() for v in taken["both"]), np.uint8).reshape(-1, 2 * WINDOW)
+    return both[:, :WINDOW], both[:, WINDOW:].astype(np.int8)
 
-    rows = docs.select("text").mapInArrow(label, "bytes binary, tags binary").orderBy(F.xxhash64("bytes"), "bytes").limit(fit_windows).toArrow()
-    x, y = (np.frombuffer(b"".join(v.as_py() for v in rows[c]), kind).reshape(-1, WINDOW) for c, kind in (("bytes", np.uint8), ("tags", np.int8)))
+
+def learn(docs: DataFrame, fit_windows: int = 4_000) -> Tagger | None:
+    """A tagger trained on at most ``fit_windows`` windows around rule matches and other signals; None if there are no matches."""
+    x, y = draw_windows(docs, fit_windows // 2)
     return Tagger(len(KINDS)).fit(x, y) if y.any() else None
 
 

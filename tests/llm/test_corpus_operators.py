@@ -173,6 +173,14 @@ def test_personal_data_by_rule_and_by_example(spark):
     assert clean[901] is None and not re.search(r"@mail|4539578763621486|010-4477", "".join(clean[k] for k in range(300)))
 
 
+def test_copies_do_not_crowd_out_personal_data(spark):
+    # made-up addresses among many copies of a few lines without any
+    held = [(k, f"page {k % 3} of the same old text") for k in range(3_000)] + [(5_000 + k, f"write to jo.{k}@mail.example.com today") for k in range(30)]
+    x, y = personal_data.draw_windows(documents(spark, held), 40)
+    assert len(np.unique(x, axis=0)) == len(x) == 33 and (y > 0).any(axis=1).sum() == 30
+    assert personal_data.learn(documents(spark, held), 20) is not None
+
+
 def test_languages_from_text_markup_and_host(spark):
     # made-up words stand for two languages
     speak = lambda lang, seed, n: " ".join(random.Random(seed).choices({"aa": ["tola", "mire", "kano"], "bb": ["schu", "grob", "wüst"]}[lang], k=n))
