@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm import bit_mixing, co_training, language_evidence, near_duplicates, packing, paragraph_sketches, personal_data, quality_rules, repeated_text, tokens
+from monthwise.llm import bit_mixing, co_training, document_shuffle, language_evidence, near_duplicates, packing, paragraph_sketches, personal_data, quality_rules, repeated_text, tokens
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -101,3 +101,11 @@ def classified_documents(spark: SparkSession, root: str) -> DataFrame:
     scored = co_training.score(table(spark, root, "documents"), labels, ["good", "toxic"], ["source", "lang", "n_chars"])
     fine = F.coalesce((F.col("good") >= 0.5) & (F.col("toxic") < 0.5), F.lit(True))
     return scored.select("doc_id", F.col("good").alias("good_chance"), F.col("toxic").alias("toxic_chance"), fine.alias("kept"))
+
+
+def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document in eight random shards of equally many rows."""
+    text = F.coalesce("row.text", F.lit(""))
+    return document_shuffle.shuffle(table(spark, root, "documents").select("doc_id", "text")).select(
+        "row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
