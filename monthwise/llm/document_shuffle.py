@@ -23,6 +23,8 @@ from monthwise.llm.stored import stored
 #: Bytes of text in a bucket on average, and what a row counts besides its text.
 BUCKET_BYTES = 32 << 20
 ROW_BYTES = 100
+#: So many buckets, 16 bytes each, are sent to every task to place their rows; more are joined.
+SENT_BUCKETS = 1_000_000
 
 
 def shuffle(docs: DataFrame, shards: int = 8, seed: int = 0, text_column: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -53,6 +55,7 @@ def shuffle(docs: DataFrame, shards: int = 8, seed: int = 0, text_column: str =
     # one row for each bucket, so their running sum is small work
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = written.groupBy("bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    offsets = F.broadcast(offsets) if buckets <= SENT_BUCKETS else offsets
     at = F.col("offset") + F.col("place")
     return written.join(offsets, "bucket").select("row", (at % shards).cast("int").alias("shard"), F.floor(at / shards).cast("long").alias("slot"))
 
