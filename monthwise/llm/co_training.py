@@ -195,7 +195,7 @@ def score(docs: DataFrame, labels: DataFrame, targets: list[str], metadata: list
     rows = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("id"), about.alias("about"))
     labels = labels.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("id")).agg(*(F.max(t).alias(t) for t in targets))
     held = stored(_features(rows.select("text", "id", "about", F.xxhash64("text").alias("digest"), F.xxhash64("text", "about").alias("key"))))
-    labelled = held.join(labels, "id").orderBy(F.xxhash64("id"), "digest").limit(fit_rows).select("words", "about", *targets).toPandas()
+    labelled = held.join(labels, "id").orderBy(F.xxhash64("id"), "digest").limit(fit_rows).select("words", "about", *targets).toArrow().to_pandas()
     known = {t: own for t in targets if len(own := labelled[labelled[t].notna()])}
     x = {t: [Rows.of(own[c].tolist()) for c in ("words", "about")] for t, own in known.items()}
     y = {t: own[t].to_numpy(float) for t, own in known.items()}
