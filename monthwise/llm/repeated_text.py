@@ -30,6 +30,8 @@ from monthwise.llm.stored import stored
 GRAM = 32
 #: Suffixes that one receiver combines.
 TASK_SUFFIXES = 20_000
+#: Suffixes whose bytes are looked up at once.
+SLICE = 5_000
 #: Suffixes looked at to choose key ranges; they balance the work and affect no result.
 RANGE_SAMPLE = 20_000
 #: Stands for what is beyond a text's ends; no UTF-8 text has this byte.
@@ -187,10 +189,11 @@ def _sorted_runs(docs: DataFrame, picked: DataFrame, cuts: list[np.ndarray], len
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         for rows, data, borders in texts.chunks(batches, limit=8 * texts.CHUNK_BYTES):
-            held.append(_suffixes(rows, data, borders, length))
-            if sum(len(x[0]) for x in held) >= 4 * TASK_SUFFIXES:
-                yield from send(held)
-                held = []
+            for part in _suffixes(rows, data, borders, length):
+                held.append(part)
+                if sum(len(x[0]) for x in held) >= 4 * TASK_SUFFIXES:
+                    yield from send(held)
+                    held = []
         if held:
             yield from send(held)
 
@@ -222,16 +225,17 @@ def _sorted_runs(docs: DataFrame, picked: DataFrame, cuts: list[np.ndarray], len
     return _with_places(docs, picked).mapInArrow(run, "range int, common binary, rest binary, row binary, place binary, gram binary, inside binary")
 
 
-def _suffixes(rows: pa.RecordBatch, data: np.ndarray, borders: np.ndarray, length: int) -> tuple:
-    """Row, place in the text, gram and key bytes of the places that each row lists."""
+def _suffixes(rows: pa.RecordBatch, data: np.ndarray, borders: np.ndarray, length: int) -> Iterator[tuple]:
+    """Row, place in the text, gram and key bytes of the places that each row lists, a slice at a time."""
     listed = rows.column(2)
-    owner = np.repeat(np.arange(rows.num_rows), np.diff(listed.offsets.to_numpy()))
-    place = listed.flatten().to_numpy()
-    row = rows.column(0).to_numpy()[owner]
-    after, before = suffix_keys(data, borders, borders[owner] + place, owner, length)
-    zero = np.arange(len(place))
-    gram = texts.hashes(after[:, :GRAM].ravel(), zero * GRAM, zero * GRAM + GRAM)
-    return row, place, gram, after, before
+    owners = np.repeat(np.arange(rows.num_rows), np.diff(listed.offsets.to_numpy()))
+    places, row = listed.flatten().to_numpy(), rows.column(0).to_numpy()
+    for at in range(0, len(places), SLICE):
+        owner, place = owners[at:at + SLICE], places[at:at + SLICE]
+        after, before = suffix_keys(data, borders, borders[owner] + place, owner, length)
+        zero = np.arange(len(place))
+        gram = texts.hashes(after[:, :GRAM].ravel(), zero * GRAM, zero * GRAM + GRAM)
+        yield row[owner], place, gram, after, before
 
 
 def _merged(runs: DataFrame, length: int) -> DataFrame:
@@ -314,9 +318,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, borders in texts.chunks(batches):
-            row, place, _, after, before = _suffixes(rows, data, borders, length)
-            both = orders(after, before, texts.mix(texts.mix(row.view(np.uint64)) + place.astype(np.uint64)))
-            yield pa.RecordBatch.from_arrays([pa.array([k.tobytes() for k in x], pa.binary()) for x in both], ["forward", "backward"])
+            for row, place, _, after, before in _suffixes(rows, data, borders, length):
+                both = orders(after, before, texts.mix(texts.mix(row.view(np.uint64)) + place.astype(np.uint64)))
+                yield pa.RecordBatch.from_arrays([pa.array([k.tobytes() for k in x], pa.binary()) for x in both], ["forward", "backward"])
 
     ranges = max(1, -(-n // TASK_SUFFIXES))
     width = 2 * length - GRAM + 8
