@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, ShortType, StructField, StructType
 
 from monthwise.llm import texts
 from monthwise.llm.stored import stored
 
+#: Feature numbers; they fit into 16 bits.
 BINS = 1 << 15
 _LETTER = np.isin(np.arange(256), [*range(97, 123), *range(128, 256)])
 _SURE = 0.97
@@ -173,9 +174,9 @@ def _features(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, borders in texts.chunks(batches):
             x = word_features(data, borders)
-            yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.ListArray.from_arrays(pa.array(x.borders.astype(np.int32)), pa.array(x.values))], [*part.schema.names[1:], "words"])
+            yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.ListArray.from_arrays(pa.array(x.borders.astype(np.int32)), pa.array(x.values.astype(np.int16)))], [*part.schema.names[1:], "words"])
 
-    return rows.mapInArrow(run, StructType([*rows.schema.fields[1:], StructField("words", ArrayType(LongType()))]))
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[1:], StructField("words", ArrayType(ShortType()))]))
 
 
 def score(docs: DataFrame, labels: DataFrame, targets: list[str], metadata: list[str], id_column: str = "doc_id",
@@ -191,7 +192,7 @@ def score(docs: DataFrame, labels: DataFrame, targets: list[str], metadata: list
     """
     known = [F.concat(F.lit(f"{c}="), F.coalesce((F.floor(F.log2(F.abs(c) + 1)) if t not in ("string", "boolean") else F.col(c)).cast("string"), F.lit("")))
              for c, t in docs.dtypes if c in metadata]
-    about = F.transform(F.array(*known, F.concat_ws(" ", *known)), lambda x: F.pmod(F.xxhash64(x), F.lit(BINS)))
+    about = F.transform(F.array(*known, F.concat_ws(" ", *known)), lambda x: F.pmod(F.xxhash64(x), F.lit(BINS)).cast("short"))
     rows = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("id"), about.alias("about"))
     labels = labels.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("id")).agg(*(F.max(t).alias(t) for t in targets))
     held = stored(_features(rows.select("text", "id", "about", F.xxhash64("text").alias("digest"), F.xxhash64("text", "about").alias("key"))))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm import texts
-from monthwise.llm.stored import stored
+from monthwise.llm.stored import discard, stored
 
 #: Bytes that pick an anchor.
 GRAM = 32
@@ -312,6 +312,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     found = stored(docs.select("row", "text").mapInArrow(run, "row long, place long, gram long"))
     again = found.groupBy("gram").count().where("count > 1").select("gram")
     picked = stored(found.join(again, "gram", "left_semi").groupBy("row").agg(F.collect_set("place").alias("places")))
+    discard(found)
     n = picked.agg(F.sum(F.size("places"))).first()[0] or 0
     sample = (picked.select("row", F.explode("places").alias("place")).orderBy(F.xxhash64("row", "place")).limit(RANGE_SAMPLE)
               .groupBy("row").agg(F.collect_list("place").alias("places")))
@@ -335,6 +336,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     matches = stored(matches.groupBy("row", "place", "gram").agg(
         at(0, "most").alias("right"), at(0, "other").alias("right_left"), at(1, "most").alias("left"), at(1, "other").alias("left_right"))
         .where(f"right + left >= {length}"))
+    discard(picked)
     settled = f"right + right_left >= {length} AND left + left_right >= {length}"
     spans = matches.where(settled).select("row", (F.col("place") - F.col("left")).alias("begin"), (F.col("place") + F.col("right")).alias("end"))
     open_ = matches.where(f"NOT ({settled})").select("gram").distinct()
@@ -379,6 +381,7 @@ def without_repeats(docs: DataFrame, length: int = 200, text_column: str = "text
                 pa.array(np.diff(borders)), pa.array(np.diff(sums)), pa.array(np.bincount(of, minlength=part.num_rows))],
                 ["held", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = rows.join(spans, "row", "left").select("text", "spans", "held")
+    # each text is exchanged once, as part of its row
+    joined = rows.select("row", "held").join(spans, "row", "left").select(F.coalesce(f"held.`{text_column}`", F.lit("")).alias("text"), "spans", "held")
     kind = rows.schema["held"].dataType.simpleString()
     return joined.mapInArrow(run, f"held {kind}, kept binary, n_bytes long, n_removed long, n_spans long").select("held.*", "kept", "n_bytes", "n_removed", "n_spans")
