@@ -24,6 +24,8 @@ from monthwise.functions import month_index, month_seq
 
 RUN_COLUMNS = ["_vc", "_tc", "_fc", "_h"]
 PERIODS = [("validation", "_vc"), ("testing", "_tc"), ("forecasting", "_fc")]
+#: Candidates from this priority on only win when no other one is complete.
+RESERVE_PRIORITY = 1_000_000
 #: Longest look-back of the simple window models (L6M).
 LOOKBACK = 6
 
@@ -143,11 +145,39 @@ def simple_predictions(state: DataFrame, scope: list[str] | None = None,
                        "period", "origin", "h", "date", F.col("c.pred").alias("pred"), "actual")
 
 
-def model_errors(preds: DataFrame, state: DataFrame, scope: list[str] | None = None) -> DataFrame:
+def candidate_forecasts(state: DataFrame, outputs: DataFrame, minimum_months: dict[str, int]) -> DataFrame:
+    """A row for each forecast that the candidates other than the simple
+    models owe: (key, model, priority, period, origin, h, date, pred,
+    n_months, status, message). ``outputs`` has (key, model, period, h, pred,
+    message) and may lack some. ``status`` is 'too_short' for a model with
+    fewer than its minimum months up to the origin, which then counts as
+    having no forecast, 'ok' with a forecast, else 'failed'.
+    """
+    n_months = {"validation": F.col("n_train"), "testing": F.col("n_train") + F.col("n_val"), "forecasting": F.col("n_hist")}
+    origins = F.array(*[F.struct(F.lit(p).alias("period"), F.col(oc).alias("origin"), _steps(p).alias("steps"), n_months[p].alias("n_months"))
+                        for p, oc in PERIODS])
+    owed = (state.where(~F.col("fallback"))
+            .select("key", F.explode(F.filter("candidates", lambda c: ~c["model"].isin(*SIMPLE_MODELS))).alias("c"), origins.alias("o"))
+            .select("key", "c", F.explode("o").alias("o")).select("key", "c", "o", F.explode(F.sequence(F.lit(1), F.col("o.steps"))).alias("h"))
+            .select("key", "c.model", F.col("c.priority").cast("int").alias("priority"), "o.period", "o.origin", "h",
+                    F.add_months("o.origin", F.col("h")).alias("date"), F.col("o.n_months").alias("n_months")))
+    least = F.coalesce(*[F.when(F.col("model") == m, n) for m, n in minimum_months.items()])
+    found = owed.join(outputs.select("key", "model", "period", "h", F.nanvl("pred", F.lit(None).cast("double")).alias("found"), "message"),
+                      ["key", "model", "period", "h"], "left")
+    short = F.coalesce(F.col("n_months") < least, F.lit(False))
+    return found.select(
+        "key", "model", "priority", "period", "origin", "h", "date", F.when(~short, F.col("found")).alias("pred"), "n_months",
+        F.when(short, "too_short").when(F.col("found").isNotNull(), "ok").otherwise("failed").alias("status"),
+        F.when(short | F.col("found").isNotNull(), F.lit(None)).when(least.isNull(), "unknown model")
+        .otherwise(F.coalesce("message", F.lit("no forecast"))).alias("message"))
+
+
+def model_errors(preds: DataFrame, state: DataFrame, scope: list[str] | None = None, with_future: bool = False) -> DataFrame:
     """Per non-fallback (scope, key, model): validation and test MAE (a
     missing actual or prediction counts 0), the validation bias factor, the
     bias-adjusted test MAE and both totals. ``complete`` is false when the
-    model left a validation or testing month without a prediction.
+    model left a validation or testing month without a prediction, or a
+    future one if ``with_future``.
 
     The bias factor uses validation months that have an actual: bias is
     (a - f) / a (0 when a = 0); if the non-zero biases share one sign it is
@@ -161,7 +191,7 @@ def model_errors(preds: DataFrame, state: DataFrame, scope: list[str] | None = N
     """
     scope = list(scope or [])
     # fallback series have no validation or testing predictions at all
-    p = preds.where(F.col("period").isin("validation", "testing"))
+    p = preds if with_future else preds.where(F.col("period").isin("validation", "testing"))
     if "actual" not in p.columns:
         st = state.where(~F.col("fallback")).select(*scope, "key", "series")
         p = p.join(st, [*scope, "key"]).withColumn("actual", F.try_element_at("series", F.col("date")))
@@ -212,7 +242,7 @@ def champions(errors: DataFrame, scope: list[str] | None = None, fallback_model:
         # complete candidates first; a model that left months unpredicted
         # can only win when no candidate is complete
         return F.min_by(F.struct("model", "bias_factor"),
-                        F.struct(~F.col("complete"), F.round(err, 6), F.col("priority")))
+                        F.struct(~F.col("complete"), F.col("priority") >= RESERVE_PRIORITY, F.round(err, 6), F.col("priority")))
 
     c = ok.groupBy(*scope, "key").agg(
         pick(F.col("total_error_raw")).alias("_raw"), pick(F.col("total_error_adj")).alias("_adj"))

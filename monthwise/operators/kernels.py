@@ -213,6 +213,18 @@ def dense(months: np.ndarray, y: np.ndarray):
     return np.arange(m0, m1 + 1), out
 
 
+def without_gaps(months: np.ndarray, y: np.ndarray):
+    """The series on every month from its first to its last. A missing month
+    takes the value a year before or after, else one between its neighbours."""
+    grid, full = dense(months, y)
+    for shift in (12, -12):
+        near = np.arange(len(full)) - shift
+        inside = (near >= 0) & (near < len(full))
+        fill = np.isnan(full) & inside
+        full[fill] = full[near[fill]]
+    return grid, np.where(np.isnan(full), np.interp(grid, months, y), full)
+
+
 def moving_average(values: np.ndarray, window: int) -> np.ndarray:
     """Trailing mean over ``window`` positions, NaNs skipped, NaN when none."""
     out = np.full(len(values), np.nan)

@@ -3,10 +3,6 @@ flag and history bucket to candidate models (moving averages, exponential
 smoothing, trend-by-share, last-year trend, changepoint, seasonal ARIMA,
 tree ensembles), backtested at three origins, bias-corrected, and given its
 champion forecast, with the wide detail table and feature importances.
-
-Built-in models (L3M, L6M, Naive) are Spark expressions over the series
-state; fitted models are grouped fits by key. Both kinds of predictions
-meet in the same error, champion, summary and detail operators.
 """
 
 from __future__ import annotations
@@ -19,36 +15,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthwise.config import ALL_MODEL_NAMES, DEFAULT_WINDOW, RunWindow
+from monthwise.config import ALL_MODEL_NAMES, DEFAULT_WINDOW, FEATURE_COLUMNS, RunWindow
+from monthwise.functions import routing_bucket
 from monthwise.operators import backtest as bt
+from monthwise.operators import features as ft
 from monthwise.operators import fitted as fm
 from monthwise.operators import kernels as K
-from monthwise.plans.common import run_label, store
-from monthwise.plans.supplied import supplied_panel
+from monthwise.operators import pooled
+from monthwise.operators import prepare as pr
+from monthwise.operators import tree_features as tf
+from monthwise.plans.common import input_version, is_stored, run_label, store, table_path
+from monthwise.plans.supplied import SimpleRun, supplied_panel
 from monthwise.session import cut_lineage, spread_by_key
-from monthwise.sources import read_table
+from monthwise.sources import read_table, run_path
 
 W = DEFAULT_WINDOW
 
 
+#: Output tables of a stored routed run, written in this order; the last one marks the run as complete.
+RUN_TABLES = ["model_errors", "champions", "fit_status", "importances", "detail", "summary"]
+
+
 class RoutedRun:
-    """A routed backtest of one panel; everything is lazy."""
+    """A routed backtest of one panel.
+
+    Simple models are Spark expressions over the series state, smoothing and
+    trend models small fits grouped by key, and the others learned from all
+    series together. Their forecasts meet in one table.
+    """
 
     def __init__(self, panel: DataFrame, rules: DataFrame | None, window: RunWindow = W, value: str = "y",
-                 models: list[str] | None = None):
+                 models: list[str] | None = None, exog: DataFrame | None = None):
         p = fm.with_candidates(bt.with_run(panel, window), rules, models)
-        self.panel = p
         self.state = cut_lineage(bt.series_state(p, value=value))
-        simple = bt.simple_predictions(self.state).drop("actual")
-        fitted = cut_lineage(fm.fitted_predictions(p.where(fm.needs_fit(F.col("candidates"))), value))
-        trees = cut_lineage(fm.tree_outputs(p, value))
-        tree_preds = trees.where(F.col("kind") == "pred").select(
-            "key", "model", "priority", "period", "origin", "h", "date", F.col("value").alias("pred"), "status")
-        self.importances = trees.where(F.col("kind") == "importance").select(
-            "key", "model", "feature", F.col("value").alias("importance"))
-        self.fit_status = fitted.unionByName(tree_preds).select("key", "model", "period", "status").distinct()
-        self.preds = simple.unionByName(fitted.drop("status")).unionByName(tree_preds.drop("status"))
-        self.errors = bt.model_errors(self.preds, self.state)
+        named = {r["model"] for r in (p.sparkSession.createDataFrame([(m,) for m in models], "model string") if models else rules.select("model").distinct()).collect()}
+        fitted = fm.fitted_predictions(p.where(fm.needs_fit(F.col("candidates"))), value).select(
+            "key", "model", "period", "h", "pred", F.when(F.col("status").startswith("failed"), F.col("status")).alias("message"))
+        outputs, self.importances = fitted, p.sparkSession.createDataFrame([], "model string, period string, feature string, importance double")
+        if families := sorted({fm.POOLED_FAMILIES[m] for m in named if m in fm.POOLED_FAMILIES}):
+            learned, weights = pooled.forecasts(panel, window, families, exog, value)
+            # a family may stand behind several names
+            names = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.lit(f).alias("of")) for m, f in fm.POOLED_FAMILIES.items() if m in named]))
+            by_name = lambda df: df.select("*", names.alias("n")).where(F.col("n.of") == F.col("family"))
+            outputs = fitted.unionByName(by_name(learned).select("key", "n.model", "period", "h", "pred", F.lit(None).cast("string").alias("message")))
+            self.importances = by_name(weights).select("n.model", "period", "feature", "importance")
+        self.owed = cut_lineage(bt.candidate_forecasts(self.state, outputs, fm.MINIMUM_MONTHS))
+        columns = ["key", "model", "priority", "period", "origin", "h", "date", "pred"]
+        self.preds = bt.simple_predictions(self.state).select(*columns).unionByName(self.owed.select(*columns))
+        self.errors = cut_lineage(bt.model_errors(self.preds, self.state, with_future=True))
         self.results = bt.series_results(self.state, self.preds, self.errors)
 
     def summary(self) -> DataFrame:
@@ -58,37 +72,111 @@ class RoutedRun:
         return bt.detail_rows(self.results, ALL_MODEL_NAMES, extra=["seasonal", "hist_range", "best_model_raw",
                                                                     "best_model_bias_adj"])
 
+    def model_errors(self) -> DataFrame:
+        """Errors of every routed candidate of every backtested series."""
+        routed = self.state.select("key", "seasonal", routing_bucket("hist_range").alias("bucket"))
+        return self.errors.where(F.col("priority") < bt.RESERVE_PRIORITY).join(routed, "key").select(
+            "key", "seasonal", "bucket", "model", "priority", "val_error", "test_error", "adj_test_error",
+            "total_error_raw", "total_error_adj", "bias_factor", "complete")
+
+    def champions(self) -> DataFrame:
+        """Champions of every routed series; Naive for those too short to backtest."""
+        return self.results.select("key", "seasonal", routing_bucket("hist_range").alias("bucket"), "fallback",
+                                   "best_model_raw", "best_model_bias_adj", "raw_factor", "adj_factor")
+
+    def fit_status(self) -> DataFrame:
+        """Per series, model and origin: 'ok' with all forecasts, 'too_short' or 'failed', and why."""
+        of_three = F.when(F.max(F.col("status") == "too_short"), "too_short").when(F.min(F.col("status") == "ok"), "ok").otherwise("failed")
+        return self.owed.groupBy("key", "model", "period", "origin").agg(
+            F.max("n_months").cast("bigint").alias("n_months"), of_three.alias("status"), F.max("message").alias("message"))
+
+
+def stored_run(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The routed run over the supplied panel, as the tables in ``RUN_TABLES``.
+
+    It is computed once for each state of the input files and read back after
+    that, so that its errors, champions and statuses always belong together.
+    """
+    inputs = ["monthly_panel", "route_rules", "exog_monthly"]
+    label = run_label("full", root, input_version(spark, root, *inputs))
+    name = lambda t: f"full_{t}"
+    if not is_stored(spark, name(RUN_TABLES[-1]), label):
+        panel, rules, exog = supplied_panel(spark, root), read_table(spark, root, "route_rules"), read_table(spark, root, "exog_monthly")
+        run = RoutedRun(panel, rules, exog=exog)
+        for t in RUN_TABLES:
+            store(spark, getattr(run, t)() if t != "importances" else run.importances, name(t), label)
+    return {t: spark.read.parquet(run_path(table_path(spark, name(t)), label)) for t in RUN_TABLES}
+
 
 def panel_full_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast every supplied series with the default routing rules; the
-    summary and detail tables are written under this run's label."""
-    run = RoutedRun(supplied_panel(spark, root), read_table(spark, root, "route_rules"))
-    label = run_label("full", root)
-    store(spark, run.detail(), "full_detail", label)
-    store(spark, run.importances, "full_importances", label)
-    return store(spark, run.summary(), "full_summary", label)
+    """Forecast every supplied series with the default routing rules."""
+    return stored_run(spark, root)["summary"]
+
+
+def full_model_errors(spark: SparkSession, root: str) -> DataFrame:
+    return stored_run(spark, root)["model_errors"]
+
+
+def full_champions(spark: SparkSession, root: str) -> DataFrame:
+    return stored_run(spark, root)["champions"]
+
+
+def fit_status(spark: SparkSession, root: str) -> DataFrame:
+    return stored_run(spark, root)["fit_status"]
+
+
+def pooled_signal_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast every series from every origin with one model learned from
+    all of them and the external signals; writes the features' importances.
+
+    The trees are boosted on absolute loss: sales have rare high peaks, which
+    pull a mean up, and the size of the errors is what planners pay for.
+    """
+    found, weights = pooled.forecasts(supplied_panel(spark, root), W, ["absolute_boost"], read_table(spark, root, "exog_monthly"))
+    store(spark, weights, "pooled_importances", run_label("pooled", root))
+    return found.select("key", "period", "origin", "date", "pred")
+
+
+def _learned(spark, root, family: str) -> DataFrame:
+    found, _ = pooled.forecasts(supplied_panel(spark, root), W, [family])
+    return found.select("key", "period", "origin", "h", "date", "pred")
+
+
+def forest_forecast(spark, root):
+    """Random forest learned from all series: forecasts from every origin."""
+    return _learned(spark, root, "forest")
+
+
+def squared_boost_forecast(spark, root):
+    """Trees boosted on squared loss, learned from all series."""
+    return _learned(spark, root, "squared_boost")
+
+
+def absolute_loss_boost_forecast(spark, root):
+    """Trees boosted on absolute loss, learned from all series."""
+    return _learned(spark, root, "absolute_boost")
+
+
+def sarima_forecast(spark, root):
+    """Linear autoregression on recent values and the same month last year, learned from all series."""
+    return _learned(spark, root, "linear")
 
 
 def feature_importances(spark, root):
-    """Per series and tree model, each feature's importance in the final
-    fit averaged over the step models."""
-    # importances come from the tree fits alone; no other model is needed
-    p = fm.with_candidates(bt.with_run(supplied_panel(spark, root), W), read_table(spark, root, "route_rules"))
-    trees = fm.tree_outputs(p, "y", periods=["forecasting"])
-    return trees.where(F.col("kind") == "importance").select(
-        "key", "model", "feature", F.col("value").alias("importance"))
+    """Importance of each feature in every learned model of the routed run."""
+    return stored_run(spark, root)["importances"]
 
 
 def detail_table(spark, root):
-    """Wide detail rows of the full routed run: all fourteen model names'
-    raw and adjusted predictions, the flags and the twelve features."""
-    from monthwise.operators import features as ft
-    panel = supplied_panel(spark, root)
-    run = RoutedRun(panel, read_table(spark, root, "route_rules"))
-    detail = run.detail()
-    shares = ft.monthly_share_profile(panel, W.validation_cutoff)
+    """Wide detail rows of the routed run: all model names' raw and adjusted
+    forecasts, the parts of the series key and the twelve features."""
+    detail = stored_run(spark, root)["detail"]
+    shares = ft.monthly_share_profile(supplied_panel(spark, root), W.validation_cutoff)
     feats = detail_features(detail.select("key", "date", "actual_value"), shares=shares)
-    return detail.join(feats, ["key", "date"], "left")
+    # a key names its parts only where it has as many as there are
+    parts = F.split("key", "_")
+    named = [F.when(F.size(parts) == len(pr.DEPOT_KEY_PARTS), parts[k]).alias(p) for k, p in enumerate(pr.DEPOT_KEY_PARTS)]
+    return detail.select("*", *named).join(feats, ["key", "date"], "left")
 
 
 def _single_model(spark, root, model: str) -> DataFrame:
@@ -193,8 +281,6 @@ def detail_features(results_grid: DataFrame, panel_value: str = "actual_value",
     seasonality fitted as of the forecast cutoff, lags and rolling
     statistics over the grid rows, calendar columns, and monthly shares as
     of the validation cutoff."""
-    from monthwise.operators import features as ft
-    from monthwise.operators import tree_features as tf
 
     g = results_grid.select("key", "date", F.coalesce(F.col(panel_value), F.lit(0.0)).alias("y"))
     run = g.select("*", F.lit(window.forecast_cutoff).alias("_vc"), F.lit(window.forecast_cutoff).alias("_tc"),
@@ -210,14 +296,11 @@ def detail_features(results_grid: DataFrame, panel_value: str = "actual_value",
         out = out.withColumn("monthly_ratio", F.coalesce("monthly_ratio", F.lit(1.0 / 12)))
     else:
         out = out.withColumn("monthly_ratio", F.lit(1.0 / 12))
-    from monthwise.config import FEATURE_COLUMNS
     return out.select("key", "date", *FEATURE_COLUMNS)
 
 
 def detail_feature_enrichment(spark, root):
     """Detail rows of the simple backtest with the twelve features added."""
-    from monthwise.operators import features as ft
-    from monthwise.plans.supplied import SimpleRun
     panel = supplied_panel(spark, root)
     detail = SimpleRun(panel).detail()
     shares = ft.monthly_share_profile(panel, W.validation_cutoff)
@@ -230,7 +313,6 @@ def depot_batch_forecast(spark, root):
     by the rules, backtest, bias-correct, pick champions, and write the
     summary, the detail (with each series' hierarchy) and the importances
     under this run's label."""
-    from monthwise.operators import prepare as pr
     raw = read_table(spark, root, "depot_sales")
     label = run_label("depot-batch", root)
     hierarchy = store(spark, pr.depot_hierarchy_map(raw), "depot_hierarchy", label)

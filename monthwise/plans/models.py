@@ -4,15 +4,18 @@ and the three standard origins."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.config import DEFAULT_WINDOW, FEATURE_COLUMNS
 from monthwise.operators import backtest as bt
-from monthwise.operators import decompose_fits as dfit
 from monthwise.operators import features as ft
 from monthwise.operators import fitted as fm
 from monthwise.operators import tree_features as tf
+from monthwise.operators import trend_season as ts
+from monthwise.operators import tuning
+from monthwise.plans.common import run_label, store
+from monthwise.plans.full import lowess_trend_rows
 from monthwise.plans.supplied import supplied_panel
 from monthwise.session import cut_lineage
 from monthwise.sources import read_table
@@ -33,10 +36,6 @@ def changepoint_forecast(spark, root):
     return _fitted_only(spark, root, "Prophet")
 
 
-def sarima_forecast(spark, root):
-    return _fitted_only(spark, root, "SARIMA")
-
-
 def holt_winters_seasonal_forecast(spark, root):
     """Holt-Winters with a twelve-month season, additive and (for positive
     series) multiplicative, for the series flagged seasonal."""
@@ -47,40 +46,35 @@ def holt_winters_seasonal_forecast(spark, root):
     return preds.select("key", season.alias("season"), "period", "origin", "h", "date", "pred", "status")
 
 
-def _tree_only(spark, root, model: str) -> DataFrame:
-    out = fm.tree_outputs(_run_panel(spark, root, [model]), "y")
-    return out.where(F.col("kind") == "pred").select("key", "period", "origin", "h", "date",
-                                                     F.col("value").alias("pred"), "status")
-
-
-def forest_forecast(spark, root):
-    return _tree_only(spark, root, "RF_default")
-
-
-def squared_boost_forecast(spark, root):
-    return _tree_only(spark, root, "XGB_default")
-
-
-def absolute_loss_boost_forecast(spark, root):
-    return _tree_only(spark, root, "LGBM_default")
-
-
 # ------------------------------------------------------------ decompositions
 
 def stl_seasonality(spark, root):
-    return dfit.stl_rows(supplied_panel(spark, root))
+    """Trend, season and rest of every series of two years or more."""
+    return ts.seasonal_component(supplied_panel(spark, root)).drop("detrended")
 
 
 def recency_weighted_season_index(spark, root):
-    return dfit.recency_index_rows(supplied_panel(spark, root))
+    return ts.recency_weighted_index(supplied_panel(spark, root))
 
 
-def trend_extrapolation(spark, root):
-    return dfit.trend_extrapolation_rows(supplied_panel(spark, root))
+def trend_extrapolation(spark, root, months: int = 3):
+    """Trend and seasonal index of every series, both continued some months past its end."""
+    panel = supplied_panel(spark, root)
+    by_month = Window.partitionBy("key").orderBy("date")
+    trend = lowess_trend_rows(panel)
+    slope = (F.col("lowess_trend") - F.lag("lowess_trend").over(by_month)) / F.months_between("date", F.lag("date").over(by_month))
+    ahead = F.when(F.lead("date").over(by_month).isNull(), F.sequence(F.lit(0), F.lit(months))).otherwise(F.array(F.lit(0)))
+    rows = trend.select("*", F.coalesce(slope, F.lit(0.0)).alias("slope"), ahead.alias("ahead")).withColumn("k", F.explode("ahead")).select(
+        "key", F.add_months("date", F.col("k")).alias("date"), (F.col("lowess_trend") + F.col("k") * F.col("slope")).alias("lowess_trend"))
+    season = ts.recency_weighted_index(panel).withColumnRenamed("season_index", "seasonality")
+    return (rows.join(panel.select("key", "date", "y"), ["key", "date"], "left").withColumn("month", F.month("date"))
+            .join(season, ["key", "month"]).select("key", "date", "y", "lowess_trend", "seasonality"))
 
 
 def changepoint_trend(spark, root):
-    return dfit.changepoint_trend_rows(supplied_panel(spark, root), W.forecast_cutoff)
+    """Trend of every series as known at the forecast cutoff, at each of its months."""
+    p = bt.with_run(supplied_panel(spark, root), W)
+    return (tf.trend_season_rows(p, periods=["forecasting"]).where(F.col("date") <= F.col("origin")).select("key", "date", "trend"))
 
 
 def trend_season_features(spark, root):
@@ -93,24 +87,24 @@ def trend_season_features(spark, root):
 
 def _feature_parts(spark, root):
     p = bt.with_run(supplied_panel(spark, root), W)
-    ts = cut_lineage(tf.trend_season_rows(p))
+    both = cut_lineage(tf.trend_season_rows(p))
     shares = tf.share_by_origin(tf.origin_rows(p))
-    return p, ts, shares
+    return p, both, shares
 
 
 def direct_feature_table(spark, root):
     """Training rows of the direct tree models: twelve features and the
     lead targets, per series and origin."""
-    p, ts, shares = _feature_parts(spark, root)
-    f = tf.direct_feature_table(p, "y", ts, shares).where(F.col("role") == "train")
+    p, both, shares = _feature_parts(spark, root)
+    f = tf.direct_feature_table(p, "y", both, shares).where(F.col("role") == "train")
     return f.select("key", "period", "origin", "date", *FEATURE_COLUMNS,
                     *[F.col("targets")[i].alias(f"target_h{i + 1}") for i in range(3)])
 
 
 def scoring_feature_rows(spark, root):
-    p, ts, shares = _feature_parts(spark, root)
-    f = tf.direct_feature_table(p, "y", ts, shares)
-    return tf.scoring_feature_rows(f, ts, shares).drop("has_trend_model")
+    p, both, shares = _feature_parts(spark, root)
+    f = tf.direct_feature_table(p, "y", both, shares)
+    return tf.scoring_feature_rows(f, both, shares).drop("has_trend_model")
 
 
 def one_step_feature_table(spark, root):
@@ -120,7 +114,7 @@ def one_step_feature_table(spark, root):
     external signals; only complete rows."""
     panel = supplied_panel(spark, root)
     one = bt.with_run(panel, W).withColumn("_vc", F.col("_fc")).withColumn("_tc", F.col("_fc"))
-    ts = (tf.trend_season_rows(one).where(F.col("origin") == F.lit(W.forecast_cutoff))
+    both = (tf.trend_season_rows(one).where(F.col("origin") == F.lit(W.forecast_cutoff))
           .dropDuplicates(["key", "date"]).select("key", "date", "trend", "seasonality"))
     shares = ft.monthly_share_profile(panel, W.validation_cutoff).withColumnRenamed("avg_monthly_ratio",
                                                                                     "monthly_ratio")
@@ -128,7 +122,7 @@ def one_step_feature_table(spark, root):
     w = ft.by_key_date()
     base = panel.select("key", "date", "y", *[F.lag("y", k).over(w).alias(f"lag{k}") for k in (1, 2, 3)],
                         *ft.rolling_columns("y"), *ft.calendar_columns())
-    out = (base.join(ts, ["key", "date"], "left").join(shares, ["key", "month"], "left")
+    out = (base.join(both, ["key", "date"], "left").join(shares, ["key", "month"], "left")
            .join(F.broadcast(exog), "date", "left"))
     cols = ["key", "date", "y", "trend", "seasonality", "lag1", "lag2", "lag3", "rolling_mean_3m",
             "rolling_mean_6m", "rolling_std_3m", "year", "month", "quarter", "month_end_flag", "monthly_ratio",
@@ -139,26 +133,22 @@ def one_step_feature_table(spark, root):
 # ------------------------------------------------------------------- tuning
 
 def expanding_window_folds(spark, root):
-    from monthwise.operators.tuning import expanding_window_folds as ewf
-    return ewf(supplied_panel(spark, root), W.validation_cutoff)
+    return tuning.expanding_window_folds(supplied_panel(spark, root), W.validation_cutoff)
 
 
-def _tune(spark, root, family: str):
-    from monthwise.operators import tuning as tu
-    p, ts, shares = _feature_parts(spark, root)
-    feats = tf.direct_feature_table(p, "y", ts, shares).where(
-        (F.col("role") == "train") & (F.col("period") == "validation"))
-    folds = tu.expanding_window_folds(supplied_panel(spark, root), W.validation_cutoff)
-    return tu.tune(spark, feats, folds, family)
+def _tuned(spark, root, family: str) -> DataFrame:
+    found = tuning.tune(supplied_panel(spark, root), W.validation_cutoff, family)
+    return store(spark, found, f"tuning_{family}", run_label("tuning", root))
 
 
 def tune_forest(spark, root):
-    return _tune(spark, root, "RF")
+    """Settings of the pooled forest with their errors."""
+    return _tuned(spark, root, "forest")
 
 
 def tune_squared_boost(spark, root):
-    return _tune(spark, root, "XGB")
+    return _tuned(spark, root, "squared_boost")
 
 
 def tune_absolute_boost(spark, root):
-    return _tune(spark, root, "LGBM")
+    return _tuned(spark, root, "absolute_boost")

@@ -5,6 +5,8 @@ import numpy as np
 import pytest
 
 from monthwise.operators import kernels as K
+from monthwise.operators.fitted import FORECASTERS
+from monthwise.operators.trend_season import trend_and_season
 
 # Monthly units of one saved series, 36 months from 2022-01.
 TBF_SERIES = [1170, 1035, 1080, 270, 1125, 2070, 585, 1080, 1710, 360, 720, 1080,
@@ -97,56 +99,23 @@ def test_positive_shares_default_to_one_twelfth():
     assert K.positive_month_shares(months, np.zeros(24)) == pytest.approx([1 / 12] * 12)
 
 
-def _planted(n=36, seed=0):
-    rng = np.random.default_rng(seed)
-    X = rng.normal(size=(n, 12))
-    Y = np.column_stack([3 * X[:, 0] - 2 * X[:, 3] + rng.normal(0, 0.1, n) for _ in range(3)])
-    return X, Y
-
-
-@pytest.mark.parametrize("family", ["RF", "XGB", "LGBM"])
-def test_tree_families_find_the_planted_features(family):
-    from monthwise.operators.trees import FAMILIES
-    X, Y = _planted()
-    Xq, Yq = _planted(8, seed=1)
-    pred, imp = FAMILIES[family]().fit_predict_many(X, Y, Xq)
-    assert pred.shape == (8, 3)
-    top = set(np.argsort(-imp[0])[:2])
-    assert top == {0, 3}
-    assert np.mean(np.abs(pred - Yq)) < np.mean(np.abs(Yq - Y.mean()))
-
-
-def test_forest_is_reproducible():
-    from monthwise.operators.trees import RandomForest
-    X, Y = _planted()
-    a, _ = RandomForest().fit_predict_many(X, Y, X[:3])
-    b, _ = RandomForest().fit_predict_many(X, Y, X[:3])
-    assert np.array_equal(a, b)
-
-
-def test_sarima_recovers_an_autoregression():
-    from monthwise.operators.arima_kernels import auto_sarima
-    rng = np.random.default_rng(0)
-    e = rng.normal(size=240)
-    x = np.zeros(240)
-    for i in range(1, 240):
-        x[i] = 0.7 * x[i - 1] + e[i]
-    m = auto_sarima(x)
-    assert m["order"][0] >= 1 and m["D"] == 0
-    assert m["fit"][1][1][1] == pytest.approx(0.7, abs=0.1)
+def test_trend_and_season_go_on_past_the_data():
+    t = np.arange(48)
+    y = 100 + 2 * t + 20 * np.sin(2 * np.pi * t / 12) + np.random.default_rng(0).normal(0, 1, 48)
+    months, later = 2021 * 12 + t, np.arange(48, 51)
+    trend, season = trend_and_season(months, y, 2021 * 12 + later)
+    assert np.max(np.abs(trend + season - (100 + 2 * later + 20 * np.sin(2 * np.pi * later / 12)))) < 6.0
+    assert trend_and_season(months[:4], y[:4], months) is None
 
 
-def test_stl_and_changepoint_recover_a_planted_season():
-    from monthwise.operators import decompose_kernels as D
+@pytest.mark.parametrize("form", ["HoltWintersAdditive", "HoltWintersMultiplicative", "LY_trend"])
+def test_a_gap_does_not_shift_the_season(form):
     t = np.arange(48)
-    season = 20 * np.sin(2 * np.pi * t / 12)
-    y = 100 + 2 * t + season + np.random.default_rng(0).normal(0, 1, 48)
-    s, _, _ = D.stl(y)
-    assert np.corrcoef(s, season)[0, 1] > 0.98
-    months = 2021 * 12 + t
-    f = D.changepoint_forecast(months, y, months[-1] + np.arange(1, 4))
-    truth = 100 + 2 * np.arange(48, 51) + 20 * np.sin(2 * np.pi * np.arange(48, 51) / 12)
-    assert np.max(np.abs(f - truth)) < 6.0
+    y, months = 100 + t + 40 * np.sin(2 * np.pi * t / 12), 2021 * 12 + t
+    held = ~np.isin(t, [30, 31, 37])
+    ahead = months[-1] + np.arange(1, 4)
+    whole, gaps = (np.asarray(FORECASTERS[form](m, v, ahead, {})) for m, v in ((months, y), (months[held], y[held])))
+    assert np.max(np.abs(whole - gaps)) < 15.0
 
 
 def test_holt_winters_forms_track_a_season():

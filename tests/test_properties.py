@@ -124,7 +124,7 @@ def test_fitted_models_never_see_months_after_the_origin(spark):
     out = []
     for pts in (base, changed):
         p = fm.with_candidates(bt.with_run(_panel(spark, {"k": pts}), W), None,
-                               ["HoltWinters", "TBF", "LY_trend", "Prophet", "SARIMA"])
+                               ["HoltWinters", "TBF", "LY_trend", "Prophet"])
         preds = fm.fitted_predictions(p).where("period = 'validation'").orderBy("model", "h").collect()
         out.append([(r.model, r.h, r.pred) for r in preds])
     assert out[0] == out[1]
