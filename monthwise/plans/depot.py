@@ -8,13 +8,14 @@ a quarantine table instead of disappearing silently.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise.config import DEFAULT_WINDOW, SIMPLE_MODELS
 from monthwise.operators import backtest as bt
 from monthwise.operators import prepare as pr
-from monthwise.plans.common import run_label, store
+from monthwise.plans.common import run_label, store, table_path
 from monthwise.plans.supplied import SimpleRun
-from monthwise.sources import read_table, write_run
+from monthwise.sources import read_run, read_table, write_run
 
 
 def depot_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -42,9 +43,11 @@ def seeded_seasonal_flags(spark, root):
 
 
 def depot_row_quarantine(spark, root):
-    """Unreadable lines with their reason, written to the quarantine table."""
-    q = pr.depot_row_quarantine(depot_raw(spark, root))
-    return store(spark, q, "depot_quarantine", run_label("depot", root))
+    """Unreadable lines with their reason, written to the quarantine table;
+    the panel is built from the remaining lines."""
+    raw, label = depot_raw(spark, root), run_label("depot", root)
+    write_run(pr.prepare_depot_panel(raw), table_path(spark, "depot_panel"), label)
+    return store(spark, pr.depot_row_quarantine(raw), "depot_quarantine", label)
 
 
 def prepare_depot_panel(spark, root):
@@ -70,6 +73,30 @@ def depot_simple_forecast(spark, root):
     return store(spark, run.summary(), "depot_summary", label)
 
 
+def hierarchy_totals(summary: DataFrame, hierarchy: DataFrame, levels: list[str]) -> DataFrame:
+    """Monthly totals of summary rows at every level of a hierarchy.
+
+    Level 0 is everything, level n groups by the first n of ``levels``. A NULL
+    part is a value of its own: ``level``, taken from the grouping itself,
+    tells it from a column that a level doesn't use. Months without any value
+    stay NULL.
+    """
+    values = ["actual_value", "fcst_best_raw_model_unadjusted", "fcst_best_raw_model_adjusted", "fcst_best_adj_model_adjusted"]
+    # summed to the lowest level first, so that the levels above expand few rows
+    lowest = summary.join(hierarchy.select("key", *levels), "key").groupBy("date", *levels).agg(*[F.sum(v).alias(v) for v in values], F.count(F.lit(1)).alias("n_keys"))
+    sets = [["date", *levels[:n]] for n in range(len(levels) + 1)]
+    return lowest.groupingSets(sets, "date", *levels).agg(
+        (len(levels) - F.bit_count(F.grouping_id())).cast("int").alias("level"), *[F.sum(v).alias(v) for v in [*values, "n_keys"]]
+    ).select("level", *levels, "date", *values, "n_keys")
+
+
+def depot_hierarchy_totals(spark, root):
+    """Actuals and champion forecasts from the whole business down to depot and category."""
+    summary = depot_simple_forecast(spark, root)
+    hierarchy = read_run(spark, table_path(spark, "depot_hierarchy"), run_label("depot-simple", root))
+    return hierarchy_totals(summary, hierarchy, pr.DEPOT_KEY_PARTS[:-1])
+
+
 def _root(spark):
     from monthwise.session import output_root
     return output_root(spark)

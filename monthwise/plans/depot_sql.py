@@ -63,3 +63,26 @@ DEPOT_PANEL_CTE = DEPOT_LINES_CTE + f"""
 PREPARE_DEPOT_PANEL_SQL = DEPOT_PANEL_CTE + "SELECT key, date, y AS unitssold, seasonal, hist_range FROM panel"
 
 DEPOT_SIMPLE_FORECAST_SQL = DEPOT_PANEL_CTE + SIMPLE_BACKTEST_BODY + f"SELECT {SUMMARY_COLUMNS_SQL} FROM summary"
+
+_LEVELS = ["Channel", "Chain", "Depot", "SubCat"]
+
+
+def _level_sql(n: int) -> str:
+    shown = ", ".join(c if k < n else f"CAST(NULL AS VARCHAR) AS {c}" for k, c in enumerate(_LEVELS))
+    groups = ", ".join([*_LEVELS[:n], "date"])
+    return f"""
+SELECT {n} AS level, {shown}, date, sum(actual_value) AS actual_value,
+  sum(fcst_best_raw_model_unadjusted) AS fcst_best_raw_model_unadjusted,
+  sum(fcst_best_raw_model_adjusted) AS fcst_best_raw_model_adjusted,
+  sum(fcst_best_adj_model_adjusted) AS fcst_best_adj_model_adjusted, count(*) AS n_keys
+FROM summary JOIN placed USING (key) GROUP BY {groups}"""
+
+
+# A key's parts are the smallest whole set that forms it, NULL before any text.
+DEPOT_HIERARCHY_TOTALS_SQL = DEPOT_PANEL_CTE + SIMPLE_BACKTEST_BODY + """
+, placed AS (
+  SELECT key, Channel, Chain, Depot, SubCat FROM lines WHERE sale_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY Channel NULLS FIRST, Chain NULLS FIRST, Depot NULLS FIRST,
+                                                       SubCat NULLS FIRST, SKU NULLS FIRST) = 1
+)
+""" + "\nUNION ALL".join(_level_sql(n) for n in range(5))

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.config import DEFAULT_WINDOW, SIMPLE_MODELS, RunWindow
+from monthwise.functions import month_index
 from monthwise.functions.labels import RANGE_13_24
 from monthwise.operators import backtest as bt
 from monthwise.operators import features as ft
 from monthwise.operators import panel as pn
 from monthwise.operators.prepare import prepare_supplied_panel as _prepare
-from monthwise.plans.common import run_label, store
+from monthwise.plans.common import run_label, store, table_path
 from monthwise.session import cut_lineage
-from monthwise.sources import read_table
+from monthwise.sources import KeyedTable, read_table
 
 W = DEFAULT_WINDOW
 
@@ -85,10 +86,14 @@ def series_seasonal_flags(spark, root):
 
 
 def latest_seasonal_flags(spark, root):
-    """Merge all planner notes into the flag table and return it."""
+    """Merge all planner notes into the stored flag table and return it;
+    only series whose flag is new or newer are written."""
     notes = read_table(spark, root, "series_flags")
-    flags = pn.merge_flag_notes(None, notes)
-    return store(spark, flags, "seasonal_flags", run_label("flags", root))
+    table = KeyedTable(spark, table_path(spark, f"seasonal_flags/{run_label('flags', root)}"), ["series_key"])
+    held = table.read()
+    flags = pn.merge_flag_notes(held, notes)
+    table.put(table.next_version(), flags if held is None else flags.exceptAll(held))
+    return table.read()
 
 
 def panel_with_latest_flags(spark, root):
@@ -224,6 +229,37 @@ def champion_error_summary(spark, root):
     return bt.champion_error_summary(run.summary(), run.state)
 
 
+#: Forecast cutoffs of the replayed runs: each month from December 2023 to November 2024.
+REPLAYED_CUTOFFS = [dt.date(2023 + m // 12, m % 12 + 1, 1) for m in range(11, 23)]
+#: The last month with all its sales; later ones don't count as outcomes.
+LAST_WHOLE_MONTH = dt.date(2024, 12, 1)
+
+
+def replay_accuracy(panel: DataFrame, cutoffs: list[dt.date], last_month: dt.date, horizon: int = 3) -> DataFrame:
+    """Errors of the champions that each of the ``cutoffs`` would have chosen,
+    on the months after it up to ``last_month``: one row per cutoff and step.
+
+    The validation and test windows of a replayed run are the three months
+    before each other. All runs share one exchange of the panel by key.
+    """
+    back = lambda d, n: F.add_months(F.lit(d), -n)
+    runs = F.array(*[F.struct(F.lit(c).alias("forecast_cutoff"), back(c, 6).alias("_vc"), back(c, 3).alias("_tc"), F.lit(c).alias("_fc"),
+                              F.lit(horizon).alias("_h")) for c in cutoffs])
+    rows = panel.select("*", F.explode(runs).alias("r")).select(*panel.columns, "r.*")
+    summary = SimpleRun(rows, scope=["forecast_cutoff"], with_run=False).summary()
+    y, raw, adjusted = (F.col(c) for c in ("actual_value", "fcst_best_raw_model_unadjusted", "fcst_best_adj_model_adjusted"))
+    scored = summary.where((F.col("period") == "forecasting") & (F.col("date") <= F.lit(last_month)) & y.isNotNull() & raw.isNotNull() & adjusted.isNotNull())
+    share = lambda f: F.try_divide(F.sum(F.abs(y - f)), F.sum(y))
+    return scored.groupBy("forecast_cutoff", (month_index("date") - month_index("forecast_cutoff")).cast("int").alias("h")).agg(
+        F.count(F.lit(1)).alias("n_points"), F.avg(F.abs(y - raw)).alias("mae_raw"), share(raw).alias("wape_raw"),
+        F.avg(F.abs(y - adjusted)).alias("mae_adjusted"), share(adjusted).alias("wape_adjusted"))
+
+
+def replayed_forecast_accuracy(spark, root):
+    """Replay the monthly run for each month of a past year and score its champions."""
+    return replay_accuracy(supplied_panel(spark, root), REPLAYED_CUTOFFS, LAST_WHOLE_MONTH)
+
+
 def naive_bias_adjusted_forecast(spark, root):
     run = SimpleRun(supplied_panel(spark, root))
     naive = run.preds.where((F.col("model") == "Naive") & (F.col("period") == "forecasting"))

@@ -453,3 +453,21 @@ SELECT key, fold, date,
   CASE WHEN pos <= n - (4 - fold) * t THEN 'train' ELSE 'validate' END AS role
 FROM f WHERE pos <= n - (3 - fold) * t
 """
+
+REPLAYED_FORECAST_ACCURACY_SQL = PREPARED_PANEL_CTE + """
+, runs AS (
+  SELECT c AS sc, c - INTERVAL 6 MONTH AS vc, c - INTERVAL 3 MONTH AS tc, c AS fc, 3 AS h
+  FROM (SELECT CAST(unnest(generate_series(DATE '2023-12-01', DATE '2024-11-01', INTERVAL 1 MONTH)) AS DATE) AS c)
+)
+, spanel AS (SELECT r.sc, p.* FROM panel p CROSS JOIN runs r)
+""" + SCOPED_BACKTEST_BODY + """
+SELECT sc AS forecast_cutoff, CAST(datediff('month', sc, date) AS INTEGER) AS h, count(*) AS n_points,
+  avg(abs(actual_value - fcst_best_raw_model_unadjusted)) AS mae_raw,
+  sum(abs(actual_value - fcst_best_raw_model_unadjusted)) / nullif(sum(actual_value), 0) AS wape_raw,
+  avg(abs(actual_value - fcst_best_adj_model_adjusted)) AS mae_adjusted,
+  sum(abs(actual_value - fcst_best_adj_model_adjusted)) / nullif(sum(actual_value), 0) AS wape_adjusted
+FROM summary
+WHERE period = 'forecasting' AND date <= DATE '2024-12-01' AND actual_value IS NOT NULL
+  AND fcst_best_raw_model_unadjusted IS NOT NULL AND fcst_best_adj_model_adjusted IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -41,3 +41,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as UTF-8 CSV with a header, so that ``read_sales_csv`` gives the same texts back."""
+    df.write.mode("overwrite").csv(path, header=True, escape='"', nullValue="", emptyValue="", encoding="UTF-8",
+                                   ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

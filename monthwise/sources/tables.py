@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Declared text columns of the depot export, in file order.
 DEPOT_COLUMNS = ["Date", "Channel", "Chain", "Depot", "SubCat", "SKU", "UnitsSold"]
@@ -28,8 +29,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an uploaded sales CSV with a header, every column as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Read an uploaded sales CSV with a header, every column as text.
+
+    Values in quotes may hold commas, line breaks and doubled quotes; white
+    space stays. An empty field is NULL.
+    """
+    rows = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"', encoding="UTF-8",
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return rows.select([F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
 
 
 def bind_columns(df: DataFrame, wanted: Sequence[str], required: Sequence[str] | None = None) -> DataFrame:
@@ -44,5 +51,5 @@ def bind_columns(df: DataFrame, wanted: Sequence[str], required: Sequence[str] |
     missing = [w for w in required if w.lower() not in by_lower]
     if missing:
         raise ValueError(f"missing required columns: {missing}")
-    cols = [df[by_lower[w.lower()]].alias(w) for w in wanted if w.lower() in by_lower]
+    cols = [df[f"`{by_lower[w.lower()]}`"].alias(w) for w in wanted if w.lower() in by_lower]
     return df.select(*cols)

@@ -3,21 +3,21 @@
 The stream groups rows by (node, month) with no watermark: a restatement
 that lands months late still updates its month, and the state holds one
 row per node and month, the size of the result table itself. Each
-micro-batch emits only the months it changed (update mode); the sink
-writes them as partition ``batch_id=N`` of a change log, overwriting that
-partition if the batch is replayed after a restart, so the sink is
-idempotent and the checkpoint gives exactly-once totals. The current table
-is the newest version of every (key, month): an upsert by batch order.
+micro-batch emits only the months it changed (update mode), which replace
+those months in the output table. A batch that is replayed after a restart
+replaces its own version, so the checkpoint gives exactly-once totals. After
+some batches the table is compacted, so reading it never scans a long log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthwise.functions import month_start, parse_iso_day
 from monthwise.functions.parsing import clean_measure
+from monthwise.sources import KeyedTable
 
 NODE_SALES_SCHEMA = T.StructType([
     T.StructField("date", T.StringType()),
@@ -55,13 +55,23 @@ def read_node_stream(spark: SparkSession, path: str, files_per_trigger: int | No
     return r.parquet(path)
 
 
-def start_node_monthly(stream: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True):
-    """Start the stream; returns the StreamingQuery."""
+#: Batches whose changes lie beside the snapshot before they are compacted into it.
+COMPACT_AFTER = 20
+
+
+def node_monthly_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["key", "date"])
+
+
+def start_node_monthly(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                       compact_after: int = COMPACT_AFTER):
+    """Start the stream into the table at ``path``; returns the StreamingQuery."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(changes_path))
+        table = node_monthly_table(batch.sparkSession, path)
+        table.put(int(batch_id), batch)
+        if len(table.tail()) >= compact_after:
+            table.compact()
 
     w = (monthly_node_totals(stream).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).foreachBatch(upsert))
@@ -70,9 +80,6 @@ def start_node_monthly(stream: DataFrame, changes_path: str, checkpoint: str, av
     return w.start()
 
 
-def current_node_monthly(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The output table: newest version of each (key, month)."""
-    c = spark.read.parquet(changes_path)
-    latest = Window.partitionBy("key", "date").orderBy(F.col("batch_id").desc())
-    return (c.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
-            .select("key", "date", "sales_actual", "n_rows", "last_loaded_at"))
+def current_node_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """The output table: one row for each key and month."""
+    return node_monthly_table(spark, path).read().select("key", "date", "sales_actual", "n_rows", "last_loaded_at")

@@ -42,6 +42,7 @@ CASES = [
     (S.simple_champions, Q.SIMPLE_CHAMPIONS_SQL, ["key"]),
     (S.simple_model_forecast, Q.SIMPLE_MODEL_FORECAST_SQL, ["key", "date"]),
     (S.simple_detail_table, Q.SIMPLE_DETAIL_TABLE_SQL, ["key", "date"]),
+    (S.replayed_forecast_accuracy, Q.REPLAYED_FORECAST_ACCURACY_SQL, ["forecast_cutoff", "h"]),
     (S.simple_monthly_totals, Q.SIMPLE_MONTHLY_TOTALS_SQL, ["date"]),
     (S.short_history_fallback, Q.SHORT_HISTORY_FALLBACK_SQL, ["key", "date"]),
     (S.series_run_status, Q.SERIES_RUN_STATUS_SQL, ["key"]),
