@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the request jobs in ``requests.py``."""
 
+from monthwise.plans.supplied_sql import SCOPED_BACKTEST_BODY, SUMMARY_COLUMNS_SQL
+
 _CUTOFF = r"""CASE WHEN regexp_matches(trim({c}), '^\d{{4}}-\d{{2}}-\d{{2}}$') THEN CAST(try_strptime(trim({c}), '%Y-%m-%d') AS DATE)
        WHEN regexp_matches(trim({c}), '^\d{{1,2}}/\d{{1,2}}/\d{{4}}$') THEN CAST(try_strptime(trim({c}), '%d/%m/%Y') AS DATE) END"""
 
@@ -100,33 +102,48 @@ _LABEL = ("CASE WHEN n >= 36 THEN '36+' WHEN n >= 25 THEN '25–36' WHEN n >= 13
           "WHEN n >= 7 THEN '7–12' ELSE '<6' END")
 
 
-def _node_request_simple_sql() -> str:
-    from monthwise.plans.supplied_sql import SCOPED_BACKTEST_BODY, SUMMARY_COLUMNS_SQL
-    return CHECKED_REQUESTS_CTE + """
-, ok AS (SELECT * FROM checked WHERE reason IS NULL AND source_table = 'node_sales')
-, node AS (SELECT map_from_entries([('date', date), ('platform', Platform), ('business_unit', business_unit),
-                                    ('small_c', small_c), ('brand', brand), ('basepack', CAST(basepack AS VARCHAR)),
-                                    ('sales_actual', CAST(sales_actual AS VARCHAR)), ('node', Node),
-                                    ('loaded_at', CAST(loaded_at AS VARCHAR))]) AS m FROM node_sales)
-, req_rows AS (
-  SELECT r.request_id AS sc, """ + _KEY + """ AS key,
-         CAST(date_trunc('month', """ + _DAY_ISO.format(t="s.m[lower(trim(r.date_col))]") + """) AS DATE) AS date,
-         TRY_CAST(s.m[lower(trim(r.target_col))] AS DOUBLE) AS v
-  FROM ok r CROSS JOIN node s
+_FLAG = "CASE WHEN starts_with(trim(upper(coalesce({flag}, 'NA'))), 'Y') THEN 'Y' ELSE 'N' END"
+
+# Each source's rows as a map of its columns' texts, its date parser and its numbers.
+_SERVED = {
+    "depot_sales": ("""map_from_entries([('date', Date), ('channel', Channel), ('chain', Chain), ('depot', Depot), ('subcat', SubCat),
+                                    ('sku', SKU), ('unitssold', UnitsSold)])""", _DAY_ANY,
+                    r"""CASE WHEN regexp_matches(trim({v}), '^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$') THEN TRY_CAST(trim({v}) AS DOUBLE) END""",
+                    "r.seasonal_default"),
+    "node_sales": ("""map_from_entries([('date', date), ('platform', Platform), ('business_unit', business_unit), ('small_c', small_c), ('brand', brand),
+                                   ('basepack', CAST(basepack AS VARCHAR)), ('sales_actual', CAST(sales_actual AS VARCHAR)), ('node', Node),
+                                   ('loaded_at', CAST(loaded_at AS VARCHAR))])""", _DAY_ISO, "TRY_CAST({v} AS DOUBLE)", "r.seasonal_default"),
+    "monthly_panel": ("""map_from_entries([('key', key), ('seasonal', seasonal), ('date', CAST(date AS VARCHAR)), ('y', CAST(y AS VARCHAR)),
+                                      ('hist_range', hist_range)])""", _DAY_ISO, "TRY_CAST({v} AS DOUBLE)", "coalesce(s.m['seasonal'], r.seasonal_default)"),
+}
+
+
+def served_requests_sql(sources: list[str]) -> str:
+    """Summary rows of every accepted request on the given sources."""
+    parts = []
+    for source in sources:
+        texts, day, number, flag = _SERVED[source]
+        parts.append(f"""
+  SELECT r.request_id AS sc, {_KEY} AS key, CAST(date_trunc('month', {day.format(t="s.m[lower(trim(r.date_col))]")}) AS DATE) AS date,
+         {number.format(v="s.m[lower(trim(r.target_col))]")} AS v, {_FLAG.format(flag=flag)} AS flag
+  FROM ok r JOIN (SELECT {texts} AS m FROM {source}) s ON r.source_table = '{source}'""")
+    named = ", ".join(f"'{s}'" for s in sources)
+    return CHECKED_REQUESTS_CTE + f"""
+, ok AS (SELECT * FROM checked WHERE reason IS NULL AND source_table IN ({named}))
+, req_rows AS (""" + "\n  UNION ALL".join(parts) + """
 )
 , req_monthly AS (
-  SELECT sc, key, date,
+  SELECT sc, key, date, min(flag) AS flag,
          coalesce(sum(CASE WHEN lower(CAST(v AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE v END), 0.0) AS y
   FROM req_rows WHERE key IS NOT NULL AND date IS NOT NULL GROUP BY sc, key, date
 )
 , req_counted AS (
-  SELECT *, count(*) OVER (PARTITION BY sc, key) AS n, min(date) OVER (PARTITION BY sc, key) AS first_seen
+  SELECT *, count(*) OVER (PARTITION BY sc, key) AS n, min(date) OVER (PARTITION BY sc, key) AS first_seen,
+         min(flag) OVER (PARTITION BY sc, key) AS seasonal
   FROM req_monthly
 )
 , spanel AS (
-  SELECT c.sc, c.key, c.date, c.y,
-         CASE WHEN starts_with(trim(upper(coalesce(r.seasonal_default, 'NA'))), 'Y') THEN 'Y' ELSE 'N' END AS seasonal,
-         """ + _LABEL + """ AS hist_range
+  SELECT c.sc, c.key, c.date, c.y, c.seasonal, """ + _LABEL + """ AS hist_range
   FROM req_counted c JOIN ok r ON r.request_id = c.sc
   WHERE c.first_seen <= r.fc
     AND (r.hist_filter IS NULL OR """ + _LABEL + """ = r.hist_filter)
@@ -136,4 +153,6 @@ def _node_request_simple_sql() -> str:
 """ + SCOPED_BACKTEST_BODY + f"SELECT sc AS request_id, {SUMMARY_COLUMNS_SQL} FROM summary"
 
 
-NODE_SIMPLE_REQUEST_SQL = _node_request_simple_sql()
+NODE_SIMPLE_REQUEST_SQL = served_requests_sql(["node_sales"])
+
+SERVE_REQUEST_QUEUE_SQL = served_requests_sql(list(_SERVED))
