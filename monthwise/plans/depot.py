@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.config import DEFAULT_WINDOW, SIMPLE_MODELS
+from monthwise.functions import composite_key, month_start
 from monthwise.operators import backtest as bt
 from monthwise.operators import prepare as pr
+from monthwise.operators.repair_keys import repaired_keys
 from monthwise.plans.common import run_label, store, table_path
 from monthwise.plans.supplied import SimpleRun
+from monthwise.session import cut_lineage
 from monthwise.sources import read_run, read_table, write_run
 
 
@@ -97,6 +100,47 @@ def depot_hierarchy_totals(spark, root):
     return hierarchy_totals(summary, hierarchy, pr.DEPOT_KEY_PARTS[:-1])
 
 
+def share_out(own: DataFrame, groups: DataFrame) -> DataFrame:
+    """Split each group's forecast among its keys in proportion to their own.
+
+    ``own`` has (key, grouping, date, own_forecast), ``groups`` (grouping, date,
+    group_forecast). Missing and negative own forecasts count 0; where all do,
+    the parts are equal.
+    """
+    weighed = own.withColumn("weight", F.greatest(F.coalesce("own_forecast", F.lit(0.0)), F.lit(0.0)))
+    totals = weighed.groupBy("grouping", "date").agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("keys")).join(groups, ["grouping", "date"], "left")
+    part = F.when(F.col("total") > 0, F.col("weight") / F.col("total")).otherwise(1 / F.col("keys"))
+    return weighed.join(totals, ["grouping", "date"]).select("key", "date", "own_forecast", "group_forecast", (F.col("group_forecast") * part).alias("forecast"))
+
+
+def depot_top_down_forecast(spark, root):
+    """Forecast sales by channel, chain and category, and share them out to the single series."""
+    own = depot_simple_forecast(spark, root).where("period = 'forecasting'").select("key", "date", F.col("fcst_best_adj_model_adjusted").alias("own_forecast"))
+    label = run_label("depot-simple", root)
+    panel, hierarchy = (read_run(spark, table_path(spark, f"depot_{t}"), label) for t in ("panel", "hierarchy"))
+    # JSON keeps a missing part apart from any text
+    grouping = hierarchy.select("key", F.to_json(F.array("Channel", "Chain", "SubCat")).alias("grouping"))
+    grouped = pr.monthly_panel(panel.join(grouping, "key"), F.col("grouping"), F.col("date"), F.col("unitssold"))
+    planned = SimpleRun(grouped).summary().where("period = 'forecasting'").select(
+        F.col("key").alias("grouping"), "date", F.col("fcst_best_adj_model_adjusted").alias("group_forecast"))
+    return share_out(own.join(grouping, "key"), planned)
+
+
+def repaired_depot_panel(spark, root):
+    """Monthly panel of the depot lines after differently spelled and missing
+    key parts are mended; writes which key became which."""
+    parts = pr.DEPOT_KEY_PARTS
+    lines = pr.depot_lines(depot_raw(spark, root)).where(F.col("sale_date").isNotNull())
+    monthly = cut_lineage(lines.groupBy(*parts, month_start("sale_date").alias("date")).agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("lines"))
+                          .withColumn("set", F.to_json(F.array(*parts))))
+    sets = monthly.groupBy("set", *parts).agg(F.sum("lines").alias("lines"), F.min(composite_key(*parts)).alias("raw_key"))
+    keys = repaired_keys(sets, parts).select("set", "raw_key", composite_key(*parts).alias("key"))
+    keys = store(spark, keys, "depot_repaired_keys", run_label("depot", root))
+    merged = keys.groupBy("key").agg(F.countDistinct("raw_key").alias("raw_keys"))
+    panel = pr.monthly_panel(monthly.join(keys, "set"), F.col("key"), F.col("date"), F.col("units"), target="unitssold")
+    return panel.join(merged, "key").select("key", "date", "unitssold", "hist_range", "raw_keys")
+
+
 def _root(spark):
     from monthwise.session import output_root
     return output_root(spark)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthwise.config import ALL_MODEL_NAMES, DEFAULT_WINDOW, FEATURE_COLUMNS, RunWindow
+from monthwise.config import ALL_MODEL_NAMES, DEFAULT_WINDOW, FEATURE_COLUMNS, SIMPLE_MODELS, RunWindow
 from monthwise.functions import routing_bucket
 from monthwise.operators import backtest as bt
 from monthwise.operators import features as ft
@@ -284,9 +284,8 @@ def detail_features(results_grid: DataFrame, panel_value: str = "actual_value",
 
     g = results_grid.select("key", "date", F.coalesce(F.col(panel_value), F.lit(0.0)).alias("y"))
     run = g.select("*", F.lit(window.forecast_cutoff).alias("_vc"), F.lit(window.forecast_cutoff).alias("_tc"),
-                   F.lit(window.forecast_cutoff).alias("_fc"), F.lit(0).alias("_h"))
-    ts = (tf.trend_season_rows(run).where(F.col("origin") == F.lit(window.forecast_cutoff))
-          .dropDuplicates(["key", "date"]).select("key", "date", "trend", "seasonality"))
+                   F.lit(window.forecast_cutoff).alias("_fc"), F.lit(int(window.horizon)).alias("_h"))
+    ts = tf.trend_season_rows(run, periods=["forecasting"]).select("key", "date", "trend", "seasonality")
     w = ft.by_key_date()
     base = g.select("key", "date", *[F.lag("y", k).over(w).alias(f"lag{k}") for k in (1, 2, 3)],
                     *ft.rolling_columns("y"), *ft.calendar_columns())
@@ -321,3 +320,17 @@ def depot_batch_forecast(spark, root):
     store(spark, run.detail().join(hierarchy, "key", "left"), "depot_batch_detail", label)
     store(spark, run.importances, "depot_batch_importances", label)
     return store(spark, run.summary(), "depot_batch_summary", label)
+
+
+def depot_detail_report(spark, root):
+    """Everything known about each depot series and month in one table: the
+    parts of its key, actuals, all simple forecasts, champions and features."""
+    raw = read_table(spark, root, "depot_sales")
+    panel = cut_lineage(pr.prepare_depot_panel(raw))
+    run = SimpleRun(panel, value="unitssold")
+    summary, detail = run.summary(), run.detail()
+    shares = ft.monthly_share_profile(panel, W.validation_cutoff, "unitssold")
+    feats = detail_features(detail.select("key", "date", "actual_value"), shares=shares)
+    report = (summary.join(pr.depot_hierarchy_map(raw), "key").join(detail.drop("period", "actual_value"), ["key", "date"]).join(feats, ["key", "date"])
+              .select(*bt.SUMMARY_COLUMNS, *pr.DEPOT_KEY_PARTS, *[f"{m}{kind}" for m in SIMPLE_MODELS for kind in ("_pred", "_adj_pred")], *FEATURE_COLUMNS))
+    return store(spark, report, "depot_detail_report", run_label("depot-report", root))

@@ -8,9 +8,11 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.config import DEFAULT_WINDOW
 from monthwise.functions import parse_iso_day
 from monthwise.operators import prepare as pr
 from monthwise.operators.backtest import SUMMARY_COLUMNS
+from monthwise.operators.season_test import detected_seasons
 from monthwise.plans.common import run_label, store, table_path
 from monthwise.plans.supplied import SimpleRun
 from monthwise.session import cut_lineage
@@ -30,6 +32,11 @@ def prepare_node_panel(spark, root):
     return store(spark, pr.prepare_node_panel(raw), "node_panel", label)
 
 
+def detected_node_seasonality(spark, root):
+    """Yearly seasons found in the sales themselves, as the feed has no flags."""
+    return detected_seasons(pr.prepare_node_panel(node_raw(spark, root)), DEFAULT_WINDOW.validation_cutoff, "sales_actual")
+
+
 def streaming_node_monthly(spark, root):
     """Run the node-monthly stream over the node sales table until every
     row that has arrived is processed, and return the current totals."""

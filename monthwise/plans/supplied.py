@@ -19,6 +19,7 @@ from monthwise.operators import backtest as bt
 from monthwise.operators import features as ft
 from monthwise.operators import panel as pn
 from monthwise.operators.prepare import prepare_supplied_panel as _prepare
+from monthwise.operators.ranges import sales_ranges
 from monthwise.plans.common import run_label, store, table_path
 from monthwise.session import cut_lineage
 from monthwise.sources import KeyedTable, read_table
@@ -260,6 +261,11 @@ def replayed_forecast_accuracy(spark, root):
     return replay_accuracy(supplied_panel(spark, root), REPLAYED_CUTOFFS, LAST_WHOLE_MONTH)
 
 
+def sales_range_forecast(spark, root):
+    """Range that each series' sales of the coming months fall into four times out of five."""
+    return sales_ranges(supplied_panel(spark, root), W)
+
+
 def naive_bias_adjusted_forecast(spark, root):
     run = SimpleRun(supplied_panel(spark, root))
     naive = run.preds.where((F.col("model") == "Naive") & (F.col("period") == "forecasting"))
