@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, ShortType, StructField, StructType
 
 from monthwise.llm import texts
-from monthwise.llm.stored import stored
+from monthwise.llm.stored import discard, stored
 
 #: Feature numbers; they fit into 16 bits.
 BINS = 1 << 15
@@ -196,14 +196,17 @@ def score(docs: DataFrame, labels: DataFrame, targets: list[str], metadata: list
     rows = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("id"), about.alias("about"))
     labels = labels.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("id")).agg(*(F.max(t).alias(t) for t in targets))
     held = stored(_features(rows.select("text", "id", "about", F.xxhash64("text").alias("digest"), F.xxhash64("text", "about").alias("key"))))
-    labelled = held.join(labels, "id").orderBy(F.xxhash64("id"), "digest").limit(fit_rows).select("words", "about", *targets).toArrow().to_pandas()
+    # each document's features are exchanged once; labels grow with the corpus, so they are never sent to every task
+    marked = stored(held.join(labels.withColumn("labelled", F.lit(True)).hint("merge"), "id", "left"))
+    discard(held)
+    labelled = marked.where("labelled").orderBy(F.xxhash64("id"), "digest").limit(fit_rows).select("words", "about", *targets).toArrow().to_pandas()
     known = {t: own for t in targets if len(own := labelled[labelled[t].notna()])}
     x = {t: [Rows.of(own[c].tolist()) for c in ("words", "about")] for t, own in known.items()}
     y = {t: own[t].to_numpy(float) for t, own in known.items()}
     taught = {t: [(Rows.of([]), np.zeros(0)) for _ in range(2)] for t in known}
     taken = {t: np.zeros(0, np.int64) for t in known}
     views = {t: fit_views(x[t], y[t], taught[t]) for t in known}
-    pool = stored(held.join(labels.select("id"), "id", "left_anti").select("key", "words", "about")) if known else None
+    pool = marked.where("labelled IS NULL").select("key", "words", "about")
     for _ in range(rounds if known else 0):
         found = surest(pool, list(views.values()), list(taken.values()), given)
         if not len(found):
@@ -223,4 +226,4 @@ def score(docs: DataFrame, labels: DataFrame, targets: list[str], metadata: list
             both = [Rows.read(part.column(c)) for c in ("words", "about")]
             yield pa.RecordBatch.from_arrays([part.column("id"), *(pa.array(views[t].chance(both)) if t in views else pa.nulls(part.num_rows, pa.float64()) for t in targets)], schema.names)
 
-    return held.select("id", "words", "about").mapInArrow(run, schema).withColumnRenamed("id", id_column)
+    return marked.select("id", "words", "about").mapInArrow(run, schema).withColumnRenamed("id", id_column)
