@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -29,8 +30,14 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def discard(written: DataFrame) -> None:
-    """Delete the rows of a table from ``stored`` that nothing reads any more."""
+    """Delete a table from ``stored`` that nothing reads any more.
+
+    Executors keep the exchanged rows of finished jobs until the driver has
+    forgotten them, so it is told to look for what it no longer needs.
+    """
     spark = written.sparkSession
+    gc.collect()
+    spark._jvm.System.gc()
     path = spark._jvm.org.apache.hadoop.fs.Path(written.stored_in)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
