@@ -15,7 +15,8 @@ again with another one while many of them are in different groups.
 Only what is then still apart is compared member by member. So a group of many
 near copies takes a few comparisons for each copy. Before whole sets are
 compared, the counts of their shingles by cell give an upper bound of what they
-share, which rules out most pairs.
+share, which rules out most pairs. Larger sets have more cells, so that the
+bound stays close.
 """
 
 from __future__ import annotations
@@ -27,17 +28,18 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from monthwise.llm import texts
-from monthwise.llm.stored import components, stored
+from monthwise.llm.stored import components, discard, free_exchanges, stored
 
 #: Sets from this size on never go through subsets.
 LARGEST_SMALL = 40
-#: Cells in which a set's shingles are counted.
-CELLS = 128
+#: Fewest and most cells in which a set's shingles are counted; between them a cell holds one or two.
+CELLS = 64, 4096
 #: Members of lists are compared with each other when that takes at most so many comparisons for each.
 FEW = 4
 #: At most so many frequent shingles are sent to every task.
@@ -121,19 +123,28 @@ def _each_chunk(docs: DataFrame, fields: list[StructField], make: Callable) -> D
     return docs.select("id", "text").mapInArrow(run, schema)
 
 
-def cell_counts(h: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Shingles of every set by cell, at most 65,535."""
-    n = len(ends) - 1
-    cells = np.repeat(np.arange(n), np.diff(ends)) * CELLS + (h % np.uint64(CELLS)).astype(np.int64)
-    return np.minimum(np.bincount(cells, minlength=n * CELLS), 65_535).astype("<u2").reshape(n, CELLS)
-
-
-def may_link(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether the cell counts of two sets leave it open that they link."""
-    full = ((a == 65_535) | (b == 65_535)).any(axis=1)
-    a, b = a.astype(np.int64), b.astype(np.int64)
-    shared = np.minimum(a, b).sum(axis=1)
-    return full | (100 * shared >= percent * (a.sum(axis=1) + b.sum(axis=1) - shared))
+def cell_counts(h: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Shingles of every set by cell, a byte each and at most 255. The number of cells is a power of two."""
+    n = np.diff(ends)
+    cells = np.clip(1 << np.ceil(np.log2(np.maximum(n, 2) / 2)).astype(np.int64), *CELLS)
+    starts = np.concatenate([[0], np.cumsum(cells)])
+    at = np.repeat(starts[:-1], n) + (h & np.repeat(cells - 1, n).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(at, minlength=starts[-1]), 255).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(counts)])
+
+
+def may_link(a: pa.Array, b: pa.Array, percent: int) -> np.ndarray:
+    """Whether the cell counts of the sets a and b, row by row, leave it open that they link."""
+    open_ = np.zeros(len(a), bool)
+    sizes = np.column_stack([pc.binary_length(a), pc.binary_length(b)])
+    for pair in np.unique(sizes, axis=0):
+        own = np.flatnonzero((sizes == pair).all(axis=1))
+        x, y = (np.frombuffer(b"".join(column.take(pa.array(own)).to_pylist()), np.uint8).reshape(len(own), -1, pair.min()) for column in (a, b))
+        full = (x == 255).any(axis=(1, 2)) | (y == 255).any(axis=(1, 2))
+        x, y = x.sum(axis=1, dtype=np.int64), y.sum(axis=1, dtype=np.int64)  # the finer counts by the coarser cells
+        shared = np.minimum(x, y).sum(axis=1)
+        open_[own] = full | (100 * shared >= percent * (x.sum(axis=1) + y.sum(axis=1) - shared))
+    return open_
 
 
 def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -144,17 +155,20 @@ def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
         first = ranks(h, ends, np.zeros(0, np.uint64)) < np.repeat(prefix_size(n, percent), n)
         first |= widespread(h, len(n))
         digests = [hashlib.blake2b(h[a:b].tobytes(), digest_size=16).digest() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        counts = pa.array([x.tobytes() for x in cell_counts(h, ends)], pa.binary())
-        return [pa.array(n), pa.array(digests, pa.binary()), counts, _long_lists(h[first], np.concatenate([[0], np.cumsum(first)])[ends])]
+        return [pa.array(n), pa.array(digests, pa.binary()), cell_counts(h, ends), _long_lists(h[first], np.concatenate([[0], np.cumsum(first)])[ends])]
 
     return _each_chunk(docs, [StructField("n_shingles", LongType()), StructField("digest", BinaryType()), StructField("cells", BinaryType()), StructField("keys", ArrayType(LongType()))], make)
 
 
 def _boundary(sizes: dict[int, int], list_length: float, percent: int) -> int:
-    """First set size for which inverted lists cost less than subsets."""
+    """First set size for which inverted lists cost less than subsets.
+
+    A subset costs a row. A listed shingle costs a row and its comparisons with
+    others of the list, which are at most ``FEW`` however long the list is.
+    """
     for n in range(1, LARGEST_SMALL):
         subsets = sum(comb(n, c) for c in subset_sizes(n, percent, LARGEST_SMALL))
-        if subsets > int(prefix_size(np.array(n), percent)) * (1 + list_length) and sizes.get(n):
+        if subsets > int(prefix_size(np.array(n), percent)) * (1 + min(list_length, FEW)) and sizes.get(n):
             return n
     return LARGEST_SMALL
 
@@ -196,8 +210,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, described: DataFrame, size: int,
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(x.as_buffer() for x in batch.column(k)), "<u2").reshape(-1, CELLS) for k in (2, 3))
-            yield batch.select(["a", "b"]).filter(pa.array(may_link(a, b, percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(may_link(batch.column(2), batch.column(3), percent)))
 
     def make(data: np.ndarray, borders: np.ndarray) -> list[pa.Array]:
         return [_long_lists(*shingle_sets(data, borders, size))]
@@ -232,15 +245,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     limit = max(30, (total or 0) // FREQUENT)
     frequent = np.array([r["key"] for r in lists.where(F.col("n") > limit).select("key").collect()], np.int64).view(np.uint64)
     sizes = {r["n"]: r["count"] for r in firsts.where(F.col("n") < LARGEST_SMALL).groupBy("n").count().collect()}
-    boundary = _boundary(sizes, min(limit, (squares or 0) / (total or 1)), percent)
+    boundary = _boundary(sizes, (squares or 0) / (total or 1), percent)
 
-    members = (_keys(known, size, percent, np.sort(frequent), boundary).join(firsts.select("id"), "id", "left_semi")
+    copies = stored(filled.select("digest", F.col("id").alias("b")).join(firsts.select("digest", F.col("id").alias("a")), "digest").where("a <> b").select("a", "b"))
+    # An id with several texts may be a copy by one and the first by another; it stays.
+    spared = stored(copies.select(F.col("b").alias("id")).distinct().join(firsts.select("id"), "id", "left_anti"))
+    free_exchanges(docs.sparkSession)
+    members = (_keys(known, size, percent, np.sort(frequent), boundary).join(spared, "id", "left_anti")
                .select("id", F.col("n").cast("int"), F.explode(F.arrays_zip("key", "room")).alias("at"))
                .select("at.key", "id", "n", F.col("at.room").cast("int").alias("room")))
-    members = stored(members)
+    every = stored(members)
+    # Most keys have one holder. Counting the bare keys first spares their rows all later steps.
+    repeated = every.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key")
+    members = stored(every.join(repeated, "key", "left_semi"))
+    discard(every)
     member = F.struct("id", "n", "room")
-    hubs = (members.groupBy("key").agg(F.min_by(member, F.struct(F.col("n") - F.col("room"), "id")).alias("hub"), F.min("n").alias("least"), F.count("*").alias("held"))
-            .where("held > 1"))
+    hubs = (members.groupBy("key").agg(F.min_by(member, F.struct(F.col("n") - F.col("room"), "id")).alias("hub"), F.min("n").alias("least")))
 
     def may_share(n: Column, room: Column, other_n: Column, other_room: Column) -> Column:
         return (100 + percent) * F.least(room, other_room) >= percent * (n + other_n)
@@ -273,7 +293,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
         if last:
             break
         members, before, turn = members.drop("group"), apart, turn + 1
-    copies = filled.select("digest", F.col("id").alias("b")).join(firsts.select("digest", F.col("id").alias("a")), "digest").where("a <> b").select("a", "b")
     groups = components(links.union(copies))
     return (described.join(groups, "id", "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id")))

@@ -31,15 +31,20 @@ def stored(df: DataFrame) -> DataFrame:
     return written
 
 
-def discard(written: DataFrame) -> None:
-    """Delete a table from ``stored`` that nothing reads any more.
+def free_exchanges(spark: SparkSession) -> None:
+    """Let executors delete the exchanged rows of finished jobs.
 
-    Executors keep the exchanged rows of finished jobs until the driver has
-    forgotten them, so it is told to look for what it no longer needs.
+    They keep them until the driver has forgotten the jobs, so it is told to
+    look for what it no longer needs.
     """
-    spark = written.sparkSession
     gc.collect()
     spark._jvm.System.gc()
+
+
+def discard(written: DataFrame) -> None:
+    """Delete a table from ``stored`` that nothing reads any more, and free finished exchanges."""
+    spark = written.sparkSession
+    free_exchanges(spark)
     path = spark._jvm.org.apache.hadoop.fs.Path(written.stored_in)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 

@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from monthwise.llm import (bit_mixing, co_training, language_evidence, near_duplicates, packing, paragraph_sketches,
+from monthwise.llm import (bit_mixing, byte_bpe, co_training, language_evidence, near_duplicates, packing, paragraph_sketches,
                            personal_data, quality_rules, repeated_text, tokens)
 
 SCHEMA = "doc_id bigint, text string, spans string, kept string, id string"
@@ -269,6 +269,28 @@ def test_quality_counts_and_verdicts(spark, held):
     assert not any(found[i].kept for i, _ in junk) and sum(found[i].kept for i, _ in fine) >= 199
 
 
+def test_every_code_point_has_the_class_that_the_library_gives_it():
+    kinds = byte_bpe.code_point_classes()
+    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for kind, pattern in ((byte_bpe.LETTER, r"\p{L}"), (byte_bpe.NUMBER, r"\p{N}"), (byte_bpe.SPACE, r"\s")):
+        one = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        ids = one.encode_ordinary("".join(map(chr, points)))
+        assert bytes(ids).decode() == "".join(chr(c) for c in points if kinds[c] == kind)
+
+
+def test_cells_never_rule_out_a_link():
+    rng = np.random.default_rng(5)
+    for n in (1, 3, 64, 129, 700, 9_000):
+        for gone in (0, 0.05, 0.1, 0.2, 0.4, 1):
+            pool = rng.integers(0, 1 << 63, 2 * n, np.uint64)
+            a, b = pool[:n], np.concatenate([pool[int(gone * n):n], pool[n:n + int(gone * n) // 3]])
+            shared, union = len(np.intersect1d(a, b)), len(np.union1d(a, b))
+            cells = [near_duplicates.cell_counts(np.sort(x), np.array([0, len(x)])) for x in (a, b)]
+            possible = near_duplicates.may_link(*cells, 80)[0]
+            assert possible or 100 * shared < 80 * union
+            assert not possible or n < 64 or 100 * shared > 60 * union
+
+
 def test_byte_pairs_as_the_library_and_back(spark, held):
     import base64
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
