@@ -29,8 +29,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
     Different texts under one id are documents of their own.
     """
-    own = docs.withColumn("own_id", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("digest"))))
-    firsts = near_duplicates.near_duplicates(own, id_column="own_id").where("own_id = component_id").select("own_id").distinct()
+    own = docs.withColumn("own_id", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = near_duplicates.near_duplicates(own, id_column="own_id").where("own_id IS NOT NULL").select("own_id", "component_id").distinct()
+    firsts = (own.select("own_id", "doc_id").join(groups, "own_id").groupBy("component_id")
+              .agg(F.min_by("own_id", F.struct("doc_id", "own_id")).alias("own_id")).select("own_id"))
     return own.join(firsts, "own_id", "left_semi").dropDuplicates(["own_id"]).select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
