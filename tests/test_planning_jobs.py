@@ -56,6 +56,12 @@ def test_detected_seasons_match_least_squares(spark):
     assert {"Y", "N"} == {v[2] for v in got.values()}
 
 
+def test_a_single_month_has_no_season(spark):
+    panel = spark.createDataFrame([("one", dt.date(2024, 1, 1), 5.0), ("two", dt.date(2024, 1, 1), 5.0), ("two", dt.date(2024, 2, 1), 7.0)], "key string, date date, y double")
+    got = {tuple(r) for r in detected_seasons(panel, W.validation_cutoff).collect()}
+    assert got == {("one", 1, None, "N"), ("two", 2, None, "N")}
+
+
 def test_keys_are_repaired_as_by_hand(spark):
     # made-up key parts with every kind of damage
     sets = [("Modern", "Big", "N1", 5), ("modern ", "Big", "N1", 2), ("MODERN", "big", "N2", 5), (None, "Big", "N2", 1), ("Modern", "Big", None, 1),
