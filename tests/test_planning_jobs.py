@@ -11,7 +11,7 @@ from monthwise.config import DEFAULT_WINDOW as W
 from monthwise.operators.ranges import sales_ranges
 from monthwise.operators.repair_keys import repaired_keys
 from monthwise.operators.season_test import detected_seasons
-from monthwise.plans import depot, full, supplied
+from monthwise.plans import depot, full, node, supplied
 from tests.conftest import data_dir
 
 
@@ -62,6 +62,14 @@ def test_a_single_month_has_no_season(spark):
     assert got == {("one", 1, None, "N"), ("two", 2, None, "N")}
 
 
+def test_every_node_with_sales_is_tested_for_a_season(spark):
+    root = data_dir("sf0.01")
+    months = node.prepare_node_panel(spark, root).where(F.col("date") <= F.lit(W.validation_cutoff)).groupBy("key").count()
+    got = node.detected_node_seasonality(spark, root).toPandas()
+    assert dict(zip(got.key, got.n_months)) == {r["key"]: r["count"] for r in months.collect()}
+    assert got.wave_share[got.n_months < 24].isna().all() and set(got.seasonal[got.n_months < 24]) <= {"N"}
+
+
 def test_keys_are_repaired_as_by_hand(spark):
     # made-up key parts with every kind of damage
     sets = [("Modern", "Big", "N1", 5), ("modern ", "Big", "N1", 2), ("MODERN", "big", "N2", 5), (None, "Big", "N2", 1), ("Modern", "Big", None, 1),
