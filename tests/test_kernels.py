@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from monthwise.operators import kernels as K
-from monthwise.operators.fitted import FORECASTERS
+from monthwise.operators.fitted import FORECASTERS, TOGETHER, forecast_each, register
 from monthwise.operators.trend_season import trend_and_season
 
 # Monthly units of one saved series, 36 months from 2022-01.
@@ -126,3 +126,31 @@ def test_holt_winters_forms_track_a_season():
         f = K.holt_winters_forecast(y, np.array([1, 2, 3]), seasonal=form)
         assert np.max(np.abs(f - truth)) < 15.0
     assert K.holt_winters_forecast(y[:20], np.array([1])) is None
+
+
+def _some_series(count=40):
+    rng = np.random.default_rng(3)
+    months = [np.sort(rng.choice(36, n, replace=False)) + 2021 * 12 for n in rng.integers(2, 36, count)]
+    return months, [rng.gamma(2, 100, len(m)) * (k % 5 > 0 or np.arange(len(m)) != 1) for k, m in enumerate(months)]
+
+
+@pytest.mark.parametrize("model", sorted(TOGETHER))
+def test_series_fitted_together_get_what_each_gets_alone(model):
+    months, ys = _some_series()
+    targets = [m[-1] + np.arange(1, 4) for m in months]
+    for m, y, t, got in zip(months, ys, targets, TOGETHER[model](months, ys, targets)):
+        try:
+            alone = FORECASTERS[model](m, y, t, {})
+        except ValueError:
+            assert isinstance(got, ValueError)
+            continue
+        assert (got is None) == (alone is None) and (got is None or got == pytest.approx(alone, rel=1e-9, nan_ok=True))
+
+
+def test_a_series_that_fails_leaves_the_others_their_forecasts():
+    register("Picky", lambda months, y, targets, ctx: targets * 0.0 + 1 / int(y[0]))
+    try:
+        got = forecast_each("Picky", [np.arange(2)] * 3, [np.array([v, 1.0]) for v in (1, 0, 2)], [np.arange(2, 4)] * 3, [{}] * 3)
+    finally:
+        del FORECASTERS["Picky"]
+    assert list(got[0]) == [1.0, 1.0] and isinstance(got[1], ZeroDivisionError) and list(got[2]) == [0.5, 0.5]
