@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from monthwise.config import ALL_MODEL_NAMES, DEFAULT_WINDOW, FEATURE_COLUMNS, SIMPLE_MODELS, RunWindow
 from monthwise.functions import routing_bucket
@@ -24,9 +23,10 @@ from monthwise.operators import kernels as K
 from monthwise.operators import pooled
 from monthwise.operators import prepare as pr
 from monthwise.operators import tree_features as tf
+from monthwise.operators.series import fit_series_batches, months_of
 from monthwise.plans.common import input_version, is_stored, run_label, store, table_path
 from monthwise.plans.supplied import SimpleRun, supplied_panel
-from monthwise.session import cut_lineage, spread_by_key
+from monthwise.session import cut_lineage
 from monthwise.sources import read_table, run_path
 
 W = DEFAULT_WINDOW
@@ -199,48 +199,39 @@ def ly_trend_forecast(spark, root):
 
 # ------------------------------------------------------------ decompositions
 
-LOWESS_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("date", T.DateType()),
-                              T.StructField("lowess_trend", T.DoubleType())])
-
-
 def lowess_trend_rows(panel: DataFrame, value: str = "y", frac: float = 0.3) -> DataFrame:
     """Robust LOWESS trend of every series against day numbers (trailing
     3-row mean for series under 12 rows), one row per panel row."""
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        x = np.array([K.day_number(d) for d in pdf["date"]], dtype=float)
-        t = K.lowess_or_mean(x, pdf[value].astype(float).to_numpy(), frac)
-        return pd.DataFrame({"key": pdf["key"].to_numpy(), "date": pdf["date"].to_numpy(), "lowess_trend": t})
-    return spread_by_key(panel.select("key", "date", value), "key").groupBy("key").applyInPandas(fit, LOWESS_SCHEMA)
+    def fit(batch: pd.DataFrame) -> pd.DataFrame:
+        days = [np.asarray(d) + dt.date(1970, 1, 1).toordinal() for d in batch["days"]]
+        return pd.DataFrame({"key": batch["key"], "days": batch["days"], "trend": K.lowess_or_means(days, list(batch["y"]), frac)})
+    fits = fit_series_batches(panel.select("key", "date", value), fit, "key string, days array<int>, trend array<double>", value)
+    return fits.select("key", F.explode(F.arrays_zip("days", "trend")).alias("r")).select(
+        "key", F.date_from_unix_date("r.days").alias("date"), F.col("r.trend").alias("lowess_trend"))
 
 
 def lowess_trend(spark, root):
     return lowess_trend_rows(supplied_panel(spark, root))
 
 
-LEVEL_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("period", T.StringType()),
-                             T.StructField("origin", T.DateType()), T.StructField("level", T.DoubleType()),
-                             T.StructField("n_rows", T.IntegerType())])
-
-
 def smoothed_levels(panel: DataFrame, window: RunWindow = W, value: str = "y") -> DataFrame:
     """Per series and origin, the smoothed level of the share-based model:
     the last one-step fitted value of Holt's method on the trailing
     nine-month mean of the rows up to the origin."""
     origins = window.origins
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        months = np.array([K.month_number(d) for d in pdf["date"]])
-        y = pdf[value].astype(float).to_numpy()
-        rows = []
-        for period, o in origins:
-            sel = months <= K.month_number(o)
-            if sel.sum() == 0:
-                continue
-            rows.append((pdf["key"].iloc[0], period, o, K.smoothed_level(months[sel], y[sel]), int(sel.sum())))
-        return pd.DataFrame(rows, columns=[f.name for f in LEVEL_SCHEMA.fields])
-    return spread_by_key(panel.select("key", "date", value), "key").groupBy("key").applyInPandas(fit, LEVEL_SCHEMA)
+    def fit(batch: pd.DataFrame) -> pd.DataFrame:
+        rows, months, ys = [], [], []
+        for key, m, y in zip(batch["key"], map(months_of, batch["days"]), batch["y"]):
+            for period, o in origins:
+                if n := int(np.searchsorted(m, K.month_number(o), side="right")):
+                    rows.append((key, period, o, n))
+                    months.append(m[:n])
+                    ys.append(y[:n])
+        found = pd.DataFrame(rows, columns=["key", "period", "origin", "n_rows"])
+        found.insert(3, "level", K.smoothed_levels(months, ys))
+        return found
+    return fit_series_batches(panel.select("key", "date", value), fit, "key string, period string, origin date, level double, n_rows int", value)
 
 
 def smoothed_level(spark, root):
