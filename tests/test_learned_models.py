@@ -33,6 +33,13 @@ def test_one_model_beats_the_last_value(spark):
     assert own < naive
 
 
+def test_boosting_little_data_takes_few_tasks(spark):
+    rows = spark.range(1_000).repartition(40, "id").sortWithinPartitions("id").cache()
+    packed, at_once = pooled.in_long_tasks(rows)
+    assert packed.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism and at_once > 1
+    assert sorted(packed.collect()) == sorted(rows.collect())
+
+
 def test_what_comes_after_an_origin_changes_nothing(spark, root):
     panel, exog = supplied.supplied_panel(spark, root), read_table(spark, root, "exog_monthly")
     later = F.col("date") > F.lit(W.validation_cutoff)
