@@ -12,6 +12,10 @@ comparing where the known common prefix ends. The suffixes are sorted twice, by
 the bytes after the anchor and by those before it, so that neighbours show how
 far a repeat reaches to the right and to the left. Where no single neighbour
 settles both, the strings around the anchor are counted exactly.
+
+Most anchors in copied passages have the same bytes around them as far as a
+repeat can reach. All these bytes are repeats then, so only one anchor of each
+such group is sorted, for others to be compared with.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm import texts
-from monthwise.llm.stored import discard, stored
+from monthwise.llm.stored import discard, free_exchanges, stored
 
 #: Bytes that pick an anchor.
 GRAM = 32
@@ -181,8 +185,8 @@ def _with_places(docs: DataFrame, places: DataFrame) -> DataFrame:
     return docs.select("row", "text").join(places, "row")
 
 
-def _sorted_runs(docs: DataFrame, picked: DataFrame, cuts: list[np.ndarray], length: int) -> DataFrame:
-    """Front-coded runs of all picked suffixes, one for each task, order and key range.
+def _sorted_runs(docs: DataFrame, picked: DataFrame, cuts: list[np.ndarray], length: int, way: int) -> DataFrame:
+    """Front-coded runs of all picked suffixes in one of the two orders, one for each task and key range.
 
     A run also has the suffix before and after its range, so that receivers know all neighbours.
     """
@@ -199,28 +203,28 @@ def _sorted_runs(docs: DataFrame, picked: DataFrame, cuts: list[np.ndarray], len
 
     def send(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         row, place, gram, after, before = (np.concatenate(x) for x in zip(*held, strict=True))
-        for way, keys in enumerate(orders(after, before, texts.mix(texts.mix(row.view(np.uint64)) + place.astype(np.uint64)))):
-            text = as_strings(keys)
-            order = np.argsort(text, kind="stable")
-            borders = np.concatenate([[0], np.searchsorted(text[order], cuts[way]), [len(order)]])
-            for part in np.flatnonzero(np.diff(borders)):
-                a, b = borders[part], borders[part + 1]
-                own = order[max(a - 1, 0):b + 1]
-                inside = np.zeros(len(own), bool)
-                inside[a - max(a - 1, 0):][:b - a] = True
+        keys = orders(after, before, texts.mix(texts.mix(row.view(np.uint64)) + place.astype(np.uint64)))[way]
+        text = as_strings(keys)
+        order = np.argsort(text, kind="stable")
+        borders = np.concatenate([[0], np.searchsorted(text[order], cuts[way]), [len(order)]])
+        for part in np.flatnonzero(np.diff(borders)):
+            a, b = borders[part], borders[part + 1]
+            own = order[max(a - 1, 0):b + 1]
+            inside = np.zeros(len(own), bool)
+            inside[a - max(a - 1, 0):][:b - a] = True
+            common, rest = front_coded(keys[own])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([2 * int(part) + way], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (common, rest, row[own], place[own], gram[own], inside))],
+                ["range", "common", "rest", "row", "place", "gram", "inside"])
+        empty = np.flatnonzero(np.diff(borders) == 0)
+        for part in empty:  # neighbours of other tasks' suffixes
+            a = borders[part]
+            own = order[max(a - 1, 0):a + 1]
+            if len(own):
                 common, rest = front_coded(keys[own])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([2 * int(part) + way], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (common, rest, row[own], place[own], gram[own], inside))],
+                    [pa.array([2 * int(part) + way], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (common, rest, row[own], place[own], gram[own], np.zeros(len(own), bool)))],
                     ["range", "common", "rest", "row", "place", "gram", "inside"])
-            empty = np.flatnonzero(np.diff(borders) == 0)
-            for part in empty:  # neighbours of other tasks' suffixes
-                a = borders[part]
-                own = order[max(a - 1, 0):a + 1]
-                if len(own):
-                    common, rest = front_coded(keys[own])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([2 * int(part) + way], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (common, rest, row[own], place[own], gram[own], np.zeros(len(own), bool)))],
-                        ["range", "common", "rest", "row", "place", "gram", "inside"])
 
     return _with_places(docs, picked).mapInArrow(run, "range int, common binary, rest binary, row binary, place binary, gram binary, inside binary")
 
@@ -295,7 +299,9 @@ def _exact(docs: DataFrame, found: DataFrame, length: int) -> DataFrame:
                     pa.array(texts.signed(texts.hashes(data, begin[new], begin[new] + length))), pa.array(partner[new])],
                     ["row", "start", "string", "partner"])
 
+    found = stored(found)  # its size is known then, and a small one spares the exchange of all texts
     strings = stored(_with_places(docs, found).mapInArrow(run, "row long, start long, string long, partner boolean"))
+    discard(found)
     where = F.xxhash64("row", "start")
     again = strings.groupBy("string").agg(F.min(where).alias("one"), F.max(where).alias("other"), F.min("partner").alias("partner")).where("one <> other AND NOT partner").select("string")
     return strings.where("NOT partner").join(again, "string", "left_semi").select("row", F.col("start").alias("begin"), (F.col("start") + length).alias("end")).distinct()
@@ -307,12 +313,21 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         for rows, data, borders in texts.chunks(batches):
             places, gram = anchors(data, borders, length)
             owner = texts.owners(places, borders)
-            yield pa.RecordBatch.from_arrays([pa.array(rows.column(0).to_numpy()[owner]), pa.array(places - borders[owner]), pa.array(texts.signed(gram))], ["row", "place", "gram"])
+            begin, end = np.maximum(borders[owner], places - length + GRAM), np.minimum(borders[owner + 1], places + length)
+            around = texts.mix(texts.hashes(data, begin, end) + (places - begin).astype(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows.column(0).to_numpy()[owner]), pa.array(places - borders[owner]), pa.array(texts.signed(gram)), pa.array(texts.signed(around)),
+                 pa.array((places - begin).astype(np.int32)), pa.array((end - places).astype(np.int32))], ["row", "place", "gram", "around", "left", "right"])
 
-    found = stored(docs.select("row", "text").mapInArrow(run, "row long, place long, gram long"))
+    found = stored(docs.select("row", "text").mapInArrow(run, "row long, place long, gram long, around long, left int, right int"))
     again = found.groupBy("gram").count().where("count > 1").select("gram")
-    picked = stored(found.join(again, "gram", "left_semi").groupBy("row").agg(F.collect_set("place").alias("places")))
+    repeated = stored(found.join(again, "gram", "left_semi"))
     discard(found)
+    first = repeated.groupBy("around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place")).alias("first")).where("n > 1").select("around", "first")
+    marked = stored(repeated.join(first, "around", "left").select(
+        "row", "place", "gram", "left", "right", F.col("first").isNotNull().alias("copied"), F.coalesce(F.col("first") == F.struct("row", "place"), F.lit(True)).alias("sorted")))
+    discard(repeated)
+    picked = stored(marked.where("sorted").groupBy("row").agg(F.collect_set("place").alias("places")))
     n = picked.agg(F.sum(F.size("places"))).first()[0] or 0
     sample = (picked.select("row", F.explode("places").alias("place")).orderBy(F.xxhash64("row", "place")).limit(RANGE_SAMPLE)
               .groupBy("row").agg(F.collect_list("place").alias("places")))
@@ -331,19 +346,29 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         for way in (0, 1):
             held = np.sort(np.frombuffer(b"".join(x.as_py() for x in seen.column(way)), f"S{width}"))
             cuts[way] = np.unique(held[np.arange(1, ranges) * len(held) // ranges])
-    matches = _merged(_sorted_runs(docs, picked, cuts, length), length)
+    # one order after the other, so that only one is on disk at a time
+    merged = []
+    for way in (0, 1):
+        merged.append(stored(_merged(_sorted_runs(docs, picked, cuts, length, way), length)))
+        free_exchanges(docs.sparkSession)
+    matches = merged[0].union(merged[1])
+    # what copies show about the one that was sorted for them
+    for way, most, other in ((0, "right", "left"), (1, "left", "right")):
+        matches = matches.union(marked.where("sorted AND copied").select("row", "place", "gram", F.lit(way), most, other))
     at = lambda way, column: F.max(F.when(F.col("way") == way, F.col(column)))
     matches = stored(matches.groupBy("row", "place", "gram").agg(
         at(0, "most").alias("right"), at(0, "other").alias("right_left"), at(1, "most").alias("left"), at(1, "other").alias("left_right"))
         .where(f"right + left >= {length}"))
-    discard(picked)
+    for done in (picked, *merged):
+        discard(done)
     settled = f"right + right_left >= {length} AND left + left_right >= {length}"
     spans = matches.where(settled).select("row", (F.col("place") - F.col("left")).alias("begin"), (F.col("place") + F.col("right")).alias("end"))
     open_ = matches.where(f"NOT ({settled})").select("gram").distinct()
     around = (matches.join(open_, "gram", "left_semi")
               .select("row", F.struct("place", F.greatest(F.lit(0), length - F.col("right")).cast("long").alias("low"), F.col("left").cast("long").alias("high"), F.expr(settled).alias("settled")).alias("around"))
               .groupBy("row").agg(F.collect_list("around").alias("around")))
-    return spans.union(_exact(docs, around, length)).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    copies = marked.where("copied AND NOT sorted").select("row", (F.col("place") - F.col("left")).alias("begin"), (F.col("place") + F.col("right")).alias("end"))
+    return spans.union(copies).union(_exact(docs, around, length)).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, length: int = 200, text_column: str = "text", whole_characters: bool = False) -> DataFrame:

@@ -58,6 +58,24 @@ def test_repeated_strings_are_removed(spark, held):
     assert all(bytes(r.kept).decode() is not None and len(r.kept) <= len(expected[r.doc_id][3]) for r in whole)
 
 
+def test_copied_passages_are_sorted_once(spark, monkeypatch):
+    """Forty copies of a passage give hardly more suffixes to sort than two."""
+    sort, counts = repeated_text._sorted_runs, []
+
+    def counted(docs, picked, *rest):
+        counts.append(picked.selectExpr("sum(size(places))").first()[0])
+        return sort(docs, picked, *rest)
+    monkeypatch.setattr(repeated_text, "_sorted_runs", counted)
+    passage = prose(1, 600)
+    size = len(passage.encode())
+    for n in (2, 40):
+        rows = [(k, f"{prose(10 + k, 60)} {passage} {prose(100 + k, 60)}") for k in range(n)]
+        found = repeated_text.without_repeats(documents(spark, rows)).agg(F.min("n_removed"), F.max("n_removed")).first()
+        assert size <= found[0] <= found[1] <= size + 20
+    # the anchors near both ends of the passage have other bytes around them in each text
+    assert counts[-1] < 10 * counts[0]
+
+
 def test_merge_of_runs_never_loses_order():
     rng = np.random.default_rng(3)
     rows = [np.sort(repeated_text.as_strings(rng.integers(97, 99, (n, 12)).astype(np.uint8))) for n in (7, 1, 0, 30, 12)]
