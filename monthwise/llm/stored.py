@@ -35,8 +35,10 @@ def free_exchanges(spark: SparkSession) -> None:
     """Let executors delete the exchanged rows of finished jobs.
 
     They keep them until the driver has forgotten the jobs, so it is told to
-    look for what it no longer needs.
+    look for what it no longer needs. Listeners hold the plan of the last query
+    until they hear of another one, so a tiny one is run first.
     """
+    spark.range(1).collect()
     gc.collect()
     spark._jvm.System.gc()
 
