@@ -216,8 +216,10 @@ def _linked(pairs: DataFrame, docs: DataFrame, described: DataFrame, size: int,
         return [_long_lists(*shingle_sets(data, borders, size))]
 
     pairs = stored(both(pairs, described, "cells").mapInArrow(possible, pairs.schema).distinct())
+    free_exchanges(docs.sparkSession)
     near = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = stored(_each_chunk(docs.join(near, "id", "left_semi"), [StructField("shingles", ArrayType(LongType()))], make))
+    free_exchanges(docs.sparkSession)
     pairs = both(pairs, sets, "shingles")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b").distinct()
@@ -265,11 +267,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     def may_share(n: Column, room: Column, other_n: Column, other_room: Column) -> Column:
         return (100 + percent) * F.least(room, other_room) >= percent * (n + other_n)
 
-    members = stored(members.join(hubs.select("key", "hub", "least"), "key")
-                     .where(f"(100 + {percent}) * room >= {percent} * (n + greatest(least, {percent} * n / 100))").drop("least"))
+    shared, members = members, stored(members.join(hubs.select("key", "hub", "least"), "key")
+                                      .where(f"(100 + {percent}) * room >= {percent} * (n + greatest(least, {percent} * n / 100))").drop("least"))
+    discard(shared)
     first = (members.where((F.col("id") != F.col("hub.id")) & may_share(F.col("n"), F.col("room"), F.col("hub.n"), F.col("hub.room")))
              .select(F.least("hub.id", "id").alias("a"), F.greatest("hub.id", "id").alias("b")).distinct())
     links = stored(_linked(first, known, filled, size, percent))
+    free_exchanges(docs.sparkSession)
     members, before, turn = members.drop("hub"), None, 0
     while True:
         placed = members.join(components(links), "id", "left").select("key", "id", "n", "room", F.coalesce("component", "id").alias("group"))
@@ -280,6 +284,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
         if not held:
             break
         members = stored(placed.join(mixed.select("key"), "key", "left_semi"))
+        free_exchanges(docs.sparkSession)
         last = apart <= FEW * held or before is not None and apart > 0.7 * before
         if last:
             other = members.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "room", "group")))
@@ -294,5 +299,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
             break
         members, before, turn = members.drop("group"), apart, turn + 1
     groups = components(links.union(copies))
+    free_exchanges(docs.sparkSession)
     return (described.join(groups, "id", "left")
             .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id")))
