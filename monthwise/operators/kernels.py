@@ -148,38 +148,71 @@ def _grid(step: float, lo_a=0.0, hi_a=1.0, lo_b_frac=0.0):
     return np.array(pairs)
 
 
-def _holt_sse(y: np.ndarray, params: np.ndarray):
-    """Least-squares initial level and trend and the resulting one-step SSE
-    for each series (rows of ``y``) and each of its (alpha, beta), which
-    ``params`` holds for all series or for every single one. The errors are
-    affine in (l0, b0), so each pair needs one pass and a 2x2 solve."""
-    a, ab = params[..., 0], params[..., 0] * params[..., 1]
-    n, g = y.shape[1], params.shape[-2]
-
-    def errors(values: np.ndarray, l0: float, b0: float, rows: int) -> np.ndarray:
-        level, trend = np.full((rows, g), l0), np.full((rows, g), b0)
-        out, step = np.empty((n, rows, g)), np.empty((rows, g))
-        for t in range(n):
-            level += trend
-            e = np.subtract(values[:, t, None], level, out=out[t])
-            level += np.multiply(a, e, out=step)
-            trend += np.multiply(ab, e, out=step)
-        return out
+def _line(y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Level before the first value and slope of the least-squares line through each row of ``y``."""
+    n = y.shape[1]
+    at = np.arange(n) - (n - 1) / 2
+    slope = y @ at / max(at @ at, 1.0)
+    return y.mean(1) - slope * (n + 1) / 2, slope
 
-    alike = 1 if params.ndim == 2 else len(y)
-    nothing = np.zeros((alike, n))
-    c, u, v = errors(y, 0.0, 0.0, len(y)), -errors(nothing, 1.0, 0.0, alike), -errors(nothing, 0.0, 1.0, alike)
-    dot = lambda p, q: np.einsum("tsg,tsg->sg", p, q)
-    uu, uv, vv = dot(u, u), dot(u, v), dot(v, v)
-    u, v = (np.broadcast_to(w, c.shape) for w in (u, v))
-    cu, cv = dot(c, u), dot(c, v)
+
+def _least_squares_state(uu, uv, vv, cu, cv):
+    """Initial level and trend with the smallest squared errors, from the sums
+    of products of the errors without them (c) and of their effects (u, v)."""
     det = uu * vv - uv * uv
     ok = np.abs(det) > EPS * np.maximum(1.0, uu * vv)
     l0 = np.where(ok, (cu * vv - cv * uv) / np.where(ok, det, 1.0), np.where(uu > EPS, cu / np.maximum(uu, EPS), 0.0))
-    b0 = np.where(ok, (uu * cv - uv * cu) / np.where(ok, det, 1.0), 0.0)
-    c -= u * l0
-    c -= v * b0
-    return dot(c, c), l0, b0
+    return l0, np.where(ok, (uu * cv - uv * cu) / np.where(ok, det, 1.0), 0.0)
+
+
+def _holt_sse(y: np.ndarray, params: np.ndarray) -> np.ndarray:
+    """One-step SSE with the least-squares initial state for each (alpha, beta)
+    of ``params`` (rows) and each series (rows of ``y``, here columns).
+
+    The errors are linear in the values and in the initial state, in the same
+    way for all series. So each pair's effects are computed once, the errors of
+    all series are one matrix product, and a 2x2 solve finds the state. The
+    values are taken from the series' straight line, which the method fits
+    without error: the sums to subtract are then no larger than they need be."""
+    a, ab = params[:, 0], params[:, 0] * params[:, 1]
+    n = y.shape[1]
+    # how much each later error falls with a unit of the initial level (first row) or trend
+    fall = np.empty((n, 2, len(params)))
+    level, trend = np.zeros((2, 2, len(params)))
+    level[0] = trend[1] = 1.0
+    for t in range(n):
+        level = np.add(level, trend, out=fall[t])
+        level, trend = level - a * level, trend - ab * level
+    u, v = np.ascontiguousarray(fall.transpose(1, 2, 0))
+    # an error moves the state that follows it
+    moved = np.hstack([np.ones((len(params), 1)), -(a[:, None] * u + ab[:, None] * v)[:, :-1]])
+    start, slope = _line(y)
+    rest = np.hstack([np.zeros((len(y), n - 1)), y - start[:, None] - slope[:, None] * np.arange(1, n + 1)])
+    earlier = np.lib.stride_tricks.sliding_window_view(rest, n, axis=1)[:, :, ::-1]
+    e = (moved @ earlier.reshape(-1, n).T).reshape(len(params), *y.shape)
+    cc, cu, cv = np.einsum("gst,gst->gs", e, e), np.einsum("gst,gt->gs", e, u), np.einsum("gst,gt->gs", e, v)
+    uu, uv, vv = (np.einsum("gt,gt->g", p, q)[:, None] for p, q in ((u, u), (u, v), (v, v)))
+    l0, b0 = _least_squares_state(uu, uv, vv, cu, cv)
+    return np.maximum(cc - l0 * cu - b0 * cv, 0.0)
+
+
+def _initial_states(y: np.ndarray, params: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least-squares initial level and trend of each series with its own (alpha, beta)."""
+    # in two equal columns, so that sums run over the months in order for a single series too
+    a, ab = (np.repeat(p[:, None], 2, axis=1) for p in (params[:, 0], params[:, 0] * params[:, 1]))
+
+    def errors(values: np.ndarray, l0: float, b0: float) -> np.ndarray:
+        level, trend, out = np.full(a.shape, l0), np.full(a.shape, b0), np.empty((y.shape[1], *a.shape))
+        for t in range(y.shape[1]):
+            level += trend
+            e = np.subtract(values[:, t, None], level, out=out[t])
+            level += a * e
+            trend += ab * e
+        return out
+
+    c, u, v = errors(y, 0.0, 0.0), -errors(np.zeros(y.shape), 1.0, 0.0), -errors(np.zeros(y.shape), 0.0, 1.0)
+    l0, b0 = _least_squares_state(*[np.einsum("tsg,tsg->sg", p, q) for p, q in ((u, u), (u, v), (v, v), (c, u), (c, v))])
+    return l0[:, 0], b0[:, 0]
 
 
 @lru_cache(maxsize=1)
@@ -190,12 +223,12 @@ def _holt_grids() -> tuple[np.ndarray, np.ndarray]:
     for a0, b0 in params:
         fine = []
         for a in np.arange(max(0.0, a0 - 0.05), min(1.0, a0 + 0.05) + 1e-9, 0.005):
-            for b in np.arange(max(0.0, b0 - 0.05), min(a, b0 + 0.05) + 1e-9, 0.005):
-                fine.append((round(a, 6), round(min(b, a), 6)))
-        around.append(fine + [(a0, b0)])
+            b = np.arange(max(0.0, b0 - 0.05), min(a, b0 + 0.05) + 1e-9, 0.005)
+            fine.append(np.column_stack([np.full(len(b), a), np.minimum(b, a)]))
+        around.append(np.vstack([np.round(np.vstack(fine), 6), [(a0, b0)]]))
     size = max(map(len, around))
     # filled up with the middle, which changes no search
-    return params, np.array([fine + fine[-1:] * (size - len(fine)) for fine in around])
+    return params, np.stack([np.vstack([fine, np.repeat(fine[-1:], size - len(fine), axis=0)]) for fine in around])
 
 
 def holt_fits(y: np.ndarray) -> np.ndarray:
@@ -204,14 +237,15 @@ def holt_fits(y: np.ndarray) -> np.ndarray:
     point) with least-squares initial state. Rows (alpha, beta, l0, b0)."""
     y = np.asarray(y, dtype=float)
     coarse, around = _holt_grids()
-    found = np.empty((len(y), 4))
-    for own in portions(range(len(y)), AT_ONCE / around.shape[1]):
-        rows, each = y[own.start:own.stop], np.arange(len(own))
-        fine = around[np.argmin(np.round(_holt_sse(rows, coarse)[0], 9), axis=1)]
-        sse, l0, b0 = _holt_sse(rows, fine)
-        best = np.argmin(np.round(sse, 9), axis=1)
-        found[own.start:own.stop] = np.column_stack([fine[each, best], l0[each, best], b0[each, best]])
-    return found
+    middle, best = np.empty(len(y), dtype=int), np.empty((len(y), 2))
+    at_once = 32 * AT_ONCE / max(y.shape[1], 1)
+    for own in portions(range(len(y)), at_once / len(coarse)):
+        middle[own.start:own.stop] = np.argmin(np.round(_holt_sse(y[own.start:own.stop], coarse), 9), axis=0)
+    # series with the same middle share its fine grid
+    for m in np.unique(middle):
+        for own in portions(np.flatnonzero(middle == m), at_once / around.shape[1]):
+            best[own] = around[m, np.argmin(np.round(_holt_sse(y[own], around[m]), 9), axis=0)]
+    return np.column_stack([best, *_initial_states(y, best)])
 
 
 def holt_fit(y: np.ndarray):
@@ -278,7 +312,8 @@ def without_gaps(months: np.ndarray, y: np.ndarray):
 def moving_average(values: np.ndarray, window: int) -> np.ndarray:
     """Trailing mean over ``window`` positions, NaNs skipped, NaN when none."""
     known = ~np.isnan(values)
-    within = lambda v: np.lib.stride_tricks.sliding_window_view(np.concatenate([np.zeros(window - 1), v]), window).sum(1)
+    near = np.arange(len(values))[:, None] + np.arange(window)
+    within = lambda v: np.concatenate([np.zeros(window - 1), v])[near].sum(1)
     n = within(known.astype(float))
     return np.where(n > 0, within(np.where(known, values, 0.0)) / np.maximum(n, 1.0), np.nan)
 

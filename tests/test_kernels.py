@@ -1,6 +1,8 @@
 """Per-series kernels against hand-derived values of two saved series and
 against properties of the methods."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -154,3 +156,24 @@ def test_a_series_that_fails_leaves_the_others_their_forecasts():
     finally:
         del FORECASTERS["Picky"]
     assert list(got[0]) == [1.0, 1.0] and isinstance(got[1], ZeroDivisionError) and list(got[2]) == [0.5, 0.5]
+
+
+def test_a_search_costs_less_than_half_of_trying_each_setting_once():
+    y = np.random.default_rng(7).gamma(3.0, 30.0, (1_000, 36))
+    coarse, around = K._holt_grids()
+    found = K.holt_fits(y)
+    settings = np.vstack([coarse, around[100]])
+
+    def seconds(work) -> float:
+        began = time.perf_counter()
+        work()
+        return time.perf_counter() - began
+    search = min(seconds(lambda: K.holt_fits(y)) for _ in range(5))
+    each = min(seconds(lambda: [K.holt_states(y, a, b, y[:, 0], 0.0) for a, b in settings]) for _ in range(2))
+    assert 2 * search < each
+    # no other setting of the grid and no other initial state fits better
+    error = lambda a, b, l0, b0: ((y - K.holt_states(y, a, b, l0, b0)[0]) ** 2).sum(1)
+    least = error(*found.T)
+    assert all((error(a, b, *found.T[2:]) >= least * (1 - 1e-9)).all() for a, b in coarse[::10])
+    for state in (1.0, -1.0):
+        assert (error(*found.T[:2], found[:, 2] + state, found[:, 3]) > least).all() and (error(*found.T[:3], found[:, 3] + state) > least).all()
